@@ -1,0 +1,27 @@
+"""Joins against a side that is usually small, broadcast only after a size check."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be broadcast by join_small.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_small(
+    big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when it is proven small.
+
+    ``small`` is counted first (one cheap job over an already-aggregated
+    table).  At or under ``max_rows`` it is broadcast, so ``big`` is joined
+    where it lies with no shuffle; above that the join falls back to a
+    regular shuffled join planned by Spark.
+    """
+    rows = small.count()
+    side = F.broadcast(small) if rows <= max_rows else small
+    return big.join(side, on, how)

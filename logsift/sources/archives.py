@@ -11,12 +11,18 @@ task per group of archives: a zip member cannot be split.
 from __future__ import annotations
 
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+# Ship this module's code with the task, so executors need not have the
+# library installed; it depends only on the standard library and pyarrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LINE_SCHEMA = "path string, member string, line_no bigint, value string"
 _ARROW_SCHEMA = pa.schema([
     ("path", pa.string()), ("member", pa.string()), ("line_no", pa.int64()), ("value", pa.string()),

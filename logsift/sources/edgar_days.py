@@ -25,7 +25,7 @@ SOURCE_COLUMNS = ("server", "day", "source", "line_no", "value")
 
 
 def _day(digits: Column) -> Column:
-    return F.try_to_date(digits, F.lit("yyyyMMdd"))
+    return F.try_to_date(digits, "yyyyMMdd")
 
 
 def _in_range(day: Column, first: dt.date | str | None, last: dt.date | str | None) -> Column:

@@ -101,3 +101,78 @@ def edgar_parse(line, strict=False):
     return True, dict(ip=g[0], date=date, time=g[2], zone=g[3], cik=g[4], accession=g[5], filename=g[6],
                       response_code=code, content_size=size, idx=g[9].startswith("1"),
                       browser=g[14] if g[14] else "not_found")
+
+
+# ---------------------------------------------------------------- EDGAR day sources
+
+def _read(data_dir, name):
+    import pyarrow.parquet as pq
+
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def unzip_rows(data_dir):
+    """(path, member, line_no, value) of every .csv member line of every archive."""
+    import io
+    import zipfile
+
+    out = []
+    for a in _read(data_dir, "edgar_archives"):
+        with zipfile.ZipFile(io.BytesIO(a["content"])) as zf:
+            for info in zf.infolist():
+                if not info.filename.endswith(".csv"):
+                    continue
+                data = zf.read(info)
+                parts = data.split(b"\n")
+                if data.endswith(b"\n"):
+                    parts = parts[:-1]
+                for n, raw in enumerate(parts, start=1):
+                    if raw.endswith(b"\r") and (n < len(parts) or data.endswith(b"\n")):
+                        raw = raw[:-1]
+                    out.append((a["path"], info.filename, n, raw.decode("utf-8", errors="replace")))
+    return out
+
+
+def day_source_rows(data_dir):
+    """(server, day, source, line_no, value) by the unzipped-file-first rule."""
+    csv_re = re.compile(r"^([^/]+)/log([0-9]{8})\.csv$")
+    zip_re = re.compile(r"^([^/]+)/([0-9]{4})/Qtr([1-4])/log([0-9]{8})\.zip$")
+
+    def day(s):
+        try:
+            return dt.datetime.strptime(s, "%Y%m%d").date()
+        except ValueError:
+            return None
+
+    out, csv_days = [], set()
+    for r in _read(data_dir, "edgar_lines"):
+        m = csv_re.match(r["path"])
+        if m and day(m.group(2)):
+            d = day(m.group(2))
+            csv_days.add((m.group(1), d))
+            out.append((m.group(1), d, "csv", r["line_no"], r["value"]))
+    use = {}
+    for a in _read(data_dir, "edgar_archives"):
+        m = zip_re.match(a["path"])
+        if not m or not day(m.group(4)):
+            continue
+        d = day(m.group(4))
+        if int(m.group(2)) == d.year and int(m.group(3)) == (d.month - 1) // 3 + 1 and (m.group(1), d) not in csv_days:
+            use[a["path"]] = (m.group(1), d)
+    for path, _member, n, value in unzip_rows(data_dir):
+        if path in use:
+            out.append((*use[path], "zip", n, value))
+    return out
+
+
+def edgar_parsed(data_dir):
+    """(server, day, source, line_no, raw, ok, fields) of non-header day-source lines."""
+    from logsift.functions.edgar import HEADER
+
+    out = []
+    for server, day, source, n, value in day_source_rows(data_dir):
+        if value == HEADER:
+            continue
+        ok, f = edgar_parse(value)
+        out.append((server, day, source, n, value, ok, f))
+    return out

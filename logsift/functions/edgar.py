@@ -86,17 +86,32 @@ def _clock_ok(t: Column) -> Column:
     return (h <= 23) & (m <= 59) & (s <= 59)
 
 
-def edgar_record(line: Column, strict: bool = False) -> Column:
+def edgar_match(line: Column, strict: bool = False) -> Column:
+    """Whether a line matches the whole-line grammar (false for null)."""
+    return F.coalesce(line.rlike(line_pattern(strict)), F.lit(False))
+
+
+def edgar_split(line: Column) -> Column:
+    """The comma-separated fields of a line."""
+    return F.split(line, ",")
+
+
+def edgar_record(line: Column, strict: bool = False, matched: Column | None = None,
+                 fields: Column | None = None) -> Column:
     """Struct ``ok`` plus the 11 typed EDGAR columns (null when ``ok`` is false).
 
+    ``matched`` and ``fields`` may be given as columns computed earlier with
+    :func:`edgar_match` and :func:`edgar_split`, so that the regex and the
+    split run once per line.
+
     Conversions: ``date`` must be a real date; ``time`` a real clock time,
     kept as text; ``response_code`` is the integer part of the code and must
     fit an int; ``content_size`` is a double, an empty size being 0.0;
     ``idx`` is true when the field starts with ``1``; an empty browser is
     ``not_found``.  Zone, cik, accession and file name stay text.
     """
-    matched = F.coalesce(line.rlike(line_pattern(strict)), F.lit(False))
-    f = F.split(line, ",")
+    matched = edgar_match(line, strict) if matched is None else matched
+    f = edgar_split(line) if fields is None else fields
 
     def field(i: int) -> Column:
         return F.get(f, i)

@@ -26,10 +26,12 @@ def unpack(df: DataFrame, keep: list[str], record: Column) -> DataFrame:
 
     The generator is a plan boundary for filter push-down: a later
     ``where(ok)`` stays above it instead of being rewritten, field by field,
-    into copies of the regular expressions that compute ``ok``.  Each line's
-    regex therefore runs once, however the result is filtered.
+    into copies of the regular expressions that compute ``ok``.  The struct
+    itself is computed in a projection below the generator, where generated
+    code evaluates shared subexpressions (such as ``ok``) once per row.
     """
-    return df.select(*keep, F.inline(F.array(record)))
+    staged = df.select(*keep, record.alias("_record"))
+    return staged.select(*keep, F.inline(F.array(F.col("_record"))))
 
 
 def parse_clf(lines: DataFrame, grammar: str, value_col: str = "value") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.functions.edgar import HEADER, RECORD_FIELDS, edgar_record
+from logsift.functions.edgar import HEADER, RECORD_FIELDS, edgar_match, edgar_record, edgar_split
 from logsift.operators.clf import unpack
 
 
@@ -28,7 +28,12 @@ def parse_edgar(
     ``keep_raw`` the line itself is kept as ``raw`` before ``ok``.
     """
     keep = [c for c in lines.columns if c != value_col]
-    rec = edgar_record(F.col(value_col), strict)
+    # The regex and the split are columns of their own, evaluated once per line.
+    staged = lines.select(
+        *keep, F.col(value_col).alias("_line"),
+        edgar_match(F.col(value_col), strict).alias("_m"), edgar_split(F.col(value_col)).alias("_f"),
+    )
+    rec = edgar_record(F.col("_line"), strict, matched=F.col("_m"), fields=F.col("_f"))
     if keep_raw:
-        rec = F.struct(F.col(value_col).alias("raw"), *[rec.getField(n) for n in ("ok", *RECORD_FIELDS)])
-    return unpack(lines, keep, rec)
+        rec = F.struct(F.col("_line").alias("raw"), *[rec.getField(n) for n in ("ok", *RECORD_FIELDS)])
+    return unpack(staged, keep, rec)

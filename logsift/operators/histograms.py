@@ -55,31 +55,33 @@ def edge_histogram(values: DataFrame, column: str, edges: Sequence[float]) -> Da
 def equal_width_histogram(values: DataFrame, column: str, bins: int = 100) -> DataFrame:
     """Counts in ``bins`` equal bins between the observed minimum and maximum.
 
-    The bounds come from scalar subqueries; a value falls in
-    ``least(floor((x - lo0) / w), bins - 1)``.  If all values are equal there
-    is a single bin; with no values there are no rows.
+    The bounds are one aggregate (two numbers) computed first, as
+    ``RDD.histogram`` does; a value then falls in
+    ``least(floor((x - lo0) / w), bins - 1)``, a partial aggregate on at most
+    ``bins`` groups.  If all values are equal there is a single bin; with no
+    values there are no rows.
     """
     if bins < 1:
         raise ValueError("bins must be positive")
     spark: SparkSession = values.sparkSession
     x = F.col(column).cast("double")
     present = values.select(x.alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
-    bounds = present.agg(F.min("x").alias("lo0"), F.max("x").alias("hi0"), F.count(F.lit(1)).alias("cnt"))
-    lo0 = bounds.select("lo0").scalar()
-    hi0 = bounds.select("hi0").scalar()
-    width = (hi0 - lo0) / F.lit(float(bins))
-    degenerate = lo0 == hi0
-    b = F.when(degenerate, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("x") - lo0) / width), F.lit(bins - 1)).cast("int")
-    )
-    counts = present.select(b.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
+    lo0, hi0 = present.agg(F.min("x"), F.max("x")).first()
     table = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    table = table.where(lo0.isNotNull() & (~degenerate | (F.col("bin") == 0)))
-    lo = F.when(degenerate, lo0).otherwise(lo0 + F.col("bin") * width)
-    hi = F.when(degenerate | (F.col("bin") == bins - 1), hi0).otherwise(lo0 + (F.col("bin") + 1) * width)
-    table = table.select("bin", lo.alias("lo"), hi.alias("hi"))
+    if lo0 is None:
+        return table.select("bin", F.lit(None).cast("double").alias("lo"), F.lit(None).cast("double").alias("hi"),
+                            F.lit(0).cast("bigint").alias("n")).limit(0)
+    if lo0 == hi0:
+        return present.agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(0).alias("bin"), F.lit(lo0).alias("lo"), F.lit(hi0).alias("hi"), "n")
+    width = (hi0 - lo0) / bins
+    b = F.least(F.floor((F.col("x") - F.lit(lo0)) / F.lit(width)), F.lit(bins - 1)).cast("int")
+    counts = present.select(b.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
+    lo = F.lit(lo0) + F.col("bin") * F.lit(width)
+    hi = F.when(F.col("bin") == bins - 1, F.lit(hi0)).otherwise(F.lit(lo0) + (F.col("bin") + 1) * F.lit(width))
+    # The bin table has ``bins`` rows: a bounded, parameter-sized broadcast.
     return (
         F.broadcast(table).join(counts, "bin", "left")
-        .select("bin", "lo", "hi", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+        .select("bin", lo.alias("lo"), hi.alias("hi"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
         .orderBy("bin")
     )

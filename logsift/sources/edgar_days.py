@@ -78,6 +78,11 @@ def read_day_sources(lines: DataFrame, archives: DataFrame, first=None, last=Non
     use_zip = listing.join(csv_days, ["server", "day"], "left_anti")
     # One row per archive to open: bounded by the archive listing.
     chosen = join_small(archives.select("path", "content"), use_zip, "path", how="inner")
+    # Archives are opened in parallel, one task per archive up to the core
+    # count: compressed bytes are the cheapest form of the data to move, and a
+    # zip member cannot be split.  Each archive's lines are parsed in the task
+    # that unzips them.
+    chosen = chosen.repartition(archives.sparkSession.sparkContext.defaultParallelism, "path")
     zipped = unzip_archives(chosen.select("path", "content")).select(
         F.regexp_extract("path", ZIP_PATH, 1).alias("server"),
         _day(F.regexp_extract("path", ZIP_PATH, 4)).alias("day"),

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsift.operators.joins import join_small
 
 
 def late_lines(
@@ -32,12 +31,19 @@ def late_lines(
     the job.  No task holds more than one block of one file.
     """
     r = records.select(group, order, ts).withColumn("_blk", F.floor(F.col(order) / F.lit(block_size)))
-    per_block = r.groupBy(group, "_blk").agg(F.max(ts).alias("_blk_max"))
+    block = Window.partitionBy(group, "_blk")
+    within = block.orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    # Both windows share one partitioning: the records are shuffled once.
+    r = r.withColumn("_above", F.max(ts).over(within)).withColumn("_blk_max", F.max(ts).over(block))
+    # One row per block.  Like any parallel prefix computation this is a
+    # second pass over the records (block maxima first, then their running
+    # maximum is applied), the price of never windowing a whole file at once.
+    per_block = r.groupBy(group, "_blk").agg(F.max("_blk_max").alias("_blk_max"))
     before = Window.partitionBy(group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     per_block = per_block.select(group, "_blk", F.max("_blk_max").over(before).alias("_prior"))
-    within = Window.partitionBy(group, "_blk").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-    r = r.withColumn("_above", F.max(ts).over(within))
-    r = join_small(r, per_block, [group, "_blk"], how="left")
+    # The records are already partitioned by (group, block), so only the
+    # per-block rows move; adaptive execution broadcasts them when small.
+    r = r.join(per_block, [group, "_blk"], "left")
     latest = F.greatest("_above", "_prior")
     lag = F.timestamp_diff("SECOND", F.col(ts), latest)
     return r.where(latest > F.col(ts)).select(group, order, ts, lag.cast("bigint").alias("lag_seconds"))

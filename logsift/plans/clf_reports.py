@@ -142,6 +142,15 @@ def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.weekday_profile(daily_status_counts(spark, data_dir))
 
 
+def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily load curve: records and 404 records per hour of day (0-23) of the stamp, over all days."""
+    r = clf_records(spark, data_dir)
+    return r.groupBy(F.hour("date_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("response_code") == 404).cast("bigint").alias("not_found"),
+    ).orderBy("hour")
+
+
 def hits_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.value_counts(clf_records(spark, data_dir), "host")
 

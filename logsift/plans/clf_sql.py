@@ -159,6 +159,12 @@ SELECT CAST(isodow(day) AS INTEGER) AS weekday, count(*)::BIGINT AS days, sum(to
 FROM d GROUP BY 1 ORDER BY 1"""
 
 
+HOURLY_PROFILE_SQL = PARSED_CTE + """
+SELECT CAST(hour(date_time) AS INTEGER) AS hour, count(*)::BIGINT AS n,
+       count_if(response_code = 404)::BIGINT AS not_found
+FROM records GROUP BY 1 ORDER BY 1"""
+
+
 def _value_counts(col: str) -> str:
     return PARSED_CTE + f"\nSELECT {col}, count(*)::BIGINT AS n FROM records GROUP BY {col}"
 
@@ -247,6 +253,7 @@ CLF_SQL = {
     "clf_daily_status_counts": DAILY_STATUS_COUNTS_SQL,
     "clf_daily_status_shares": DAILY_STATUS_SHARES_SQL,
     "clf_weekday_profile": WEEKDAY_PROFILE_SQL,
+    "clf_hourly_profile": HOURLY_PROFILE_SQL,
     "clf_hits_per_host": HITS_PER_HOST_SQL,
     "clf_distinct_clients": DISTINCT_CLIENTS_SQL,
     "clf_hits_per_user": HITS_PER_USER_SQL,

@@ -73,6 +73,15 @@ def rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.where(~F.col("ok")).select(*KEY_COLUMNS, "raw")
 
 
+def server_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per server and file day: source, non-header lines, accepted and rejected."""
+    p = parsed_lines(spark, data_dir)
+    out = p.groupBy("server", "day", "source").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("ok")).cast("bigint").alias("accepted"),
+    )
+    return out.withColumn("rejected", F.col("lines") - F.col("accepted")).orderBy("server", "day")
+
+
 def parse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: non-header lines, accepted and rejected, over all staged days."""
     return reports.line_summary(parsed_lines(spark, data_dir))

@@ -84,4 +84,4 @@ def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
         "checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True)
     q = w.start()
     q.awaitTermination()
-    return spark.read.parquet(f"{base}/out")
+    return es.read_previews(spark, f"{base}/out")

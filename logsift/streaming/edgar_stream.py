@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import os
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -215,32 +216,61 @@ def run_to_files(stream: DataFrame, path: str, checkpoint_dir: str, available_no
     _run([_trigger(w, available_now, interval).start()], available_now, run_seconds)
 
 
+# ---------------------------------------------------------------- committed micro-batch outputs
+
+def _committed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``batch, attempt`` of every committed micro-batch output under ``out_dir``."""
+    path = f"{out_dir}/_commits"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "batch bigint, attempt string")
+    return spark.read.schema("batch bigint, attempt string").option("recursiveFileLookup", "true").parquet(path)
+
+
+def _write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Write one micro-batch's rows once, whatever happened to earlier attempts.
+
+    Rows go to a fresh ``data/batch=N/attempt=ID`` folder; a one-row commit
+    record is written after them.  A replayed batch that is already committed
+    is skipped; an attempt that died before its commit is never read.
+    """
+    spark = df.sparkSession
+    if _committed(spark, out_dir).where(F.col("batch") == batch_id).limit(1).count():
+        return
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{out_dir}/data/batch={batch_id}/attempt={attempt}")
+    spark.createDataFrame([(batch_id, attempt)], "batch bigint, attempt string").coalesce(1).write.mode(
+        "errorifexists").parquet(f"{out_dir}/_commits/{batch_id}-{attempt}")
+
+
+def read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """Rows of every committed micro-batch, with their ``batch`` number."""
+    if not path_exists(spark, f"{out_dir}/data"):
+        return spark.createDataFrame([], f"{schema}, batch bigint")
+    data = spark.read.schema(f"{schema}, batch bigint, attempt string").option(
+        "basePath", f"{out_dir}/data").parquet(f"{out_dir}/data")
+    # One commit row per micro-batch: a small side, broadcast by Spark when small.
+    return data.join(_committed(spark, out_dir), ["batch", "attempt"], "left_semi").drop("attempt")
+
+
 # ---------------------------------------------------------------- de-duplication
 
 def dedup_batch_writer(out_dir: str, header: str = HEADER):
     """A ``foreachBatch`` function keeping the first arrival of each distinct line.
 
     Within a micro-batch the copy with the smallest ``seq`` is chosen with a
-    partial aggregate; lines already written by earlier batches are removed
-    with an anti-join against the output.  Each batch lands in its own
-    ``batch=N`` folder, and a replayed batch whose folder is complete is
-    skipped, so restarts neither repeat nor lose lines.
+    partial aggregate; lines written by earlier micro-batches are removed with
+    an anti-join against the output.  Outputs are committed per micro-batch,
+    so restarts neither repeat nor lose lines.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        target = f"{out_dir}/batch={batch_id}"
-        if path_exists(spark, f"{target}/_SUCCESS"):
-            return
         first = (
             batch.where(~F.col("value").eqNullSafe(F.lit(header)))
             .groupBy("value").agg(F.min(F.struct("seq", "received_at")).alias("f"))
             .select("f.seq", "f.received_at", "value")
         )
-        if path_exists(spark, out_dir):
-            seen = spark.read.schema(f"{FEED_SCHEMA}, batch bigint").parquet(out_dir).where(
-                F.col("batch") < batch_id).select("value")
-            first = first.join(seen, "value", "left_anti")
-        first.select("seq", "received_at", "value").write.mode("errorifexists").parquet(target)
+        seen = read_batches(spark, out_dir, FEED_SCHEMA).where(F.col("batch") < batch_id).select("value")
+        _write_batch(first.join(seen, "value", "left_anti").select("seq", "received_at", "value"), out_dir, batch_id)
 
     return write
 
@@ -253,25 +283,25 @@ def dedup_stream(feed: DataFrame, out_dir: str, checkpoint_dir: str, available_n
 
 
 def read_deduplicated(spark: SparkSession, out_dir: str) -> DataFrame:
-    if not path_exists(spark, out_dir):
-        return spark.createDataFrame([], FEED_SCHEMA)
-    return spark.read.schema(f"{FEED_SCHEMA}, batch bigint").parquet(out_dir).select("seq", "received_at", "value")
+    return read_batches(spark, out_dir, FEED_SCHEMA).select("seq", "received_at", "value")
 
 
 # ---------------------------------------------------------------- preview
 
+PREVIEW_SCHEMA = (
+    "kind string, seq bigint, received_at timestamp_ntz, ok boolean, raw string, ip string, date date, "
+    "time string, zone string, cik string, accession string, filename string, response_code int, "
+    "content_size double, idx boolean, browser string"
+)
+
+
 def preview_batch_writer(out_dir: str, n: int = 3):
     """A ``foreachBatch`` function showing the first ``n`` parsed, accepted and rejected rows.
 
-    The rows are printed to the console, as a live preview, and kept under
-    ``out_dir/batch=N`` so that they can be read back.
+    The rows are printed to the console, as a live preview, and kept per
+    micro-batch so that they can be read back.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        target = f"{out_dir}/batch={batch_id}"
-        if path_exists(spark, f"{target}/_SUCCESS"):
-            return
-        order = [F.col("seq")]
         views = {
             "parsed": batch,
             "accepted": batch.where(F.col("ok")),
@@ -279,10 +309,14 @@ def preview_batch_writer(out_dir: str, n: int = 3):
         }
         rows = None
         for kind, df in views.items():
-            first = df.orderBy(*order).limit(n).select(F.lit(kind).alias("kind"), *PARSED_COLUMNS)
+            first = df.orderBy("seq").limit(n).select(F.lit(kind).alias("kind"), *PARSED_COLUMNS)
             log.info("batch %s, first %s %s rows", batch_id, n, kind)
             first.show(n, truncate=False)
             rows = first if rows is None else rows.unionByName(first)
-        rows.write.mode("errorifexists").parquet(target)
+        _write_batch(rows, out_dir, batch_id)
 
     return write
+
+
+def read_previews(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_batches(spark, out_dir, PREVIEW_SCHEMA)

@@ -26,6 +26,7 @@ JOBS = {
     "clf_daily_status_counts": clf_reports.daily_status_counts,
     "clf_daily_status_shares": clf_reports.daily_status_shares,
     "clf_weekday_profile": clf_reports.weekday_profile,
+    "clf_hourly_profile": clf_reports.hourly_profile,
     "clf_hits_per_host": clf_reports.hits_per_host,
     "clf_distinct_clients": clf_reports.distinct_clients,
     "clf_hits_per_user": clf_reports.hits_per_user,
@@ -50,7 +51,7 @@ JOBS = {
 ORDERED = {"clf_reject_sample", "clf_field_domains", "clf_daily_status_counts", "clf_hits_per_status",
            "clf_top_requests", "clf_size_histogram", "clf_not_found_ratio_histogram", "clf_top_not_found",
            "clf_most_failing_requests", "clf_least_failing_requests", "clf_weekday_profile",
-           "clf_daily_status_shares"}
+           "clf_daily_status_shares", "clf_hourly_profile"}
 
 
 def test_every_sql_has_a_job():

@@ -49,6 +49,21 @@ def test_records_and_rejects(spark, data_dir, py):
     assert tuple(summ) == (len(parsed), len(records), len(parsed) - len(records))
 
 
+def test_server_day_summary(spark, data_dir, py):
+    parsed, _ = py(data_dir)
+    want = Counter()
+    for s, d, src, n, raw, ok, _ in parsed:
+        want[(s, d, src, "lines")] += 1
+        want[(s, d, src, "accepted")] += ok
+    rows = E.server_day_summary(spark, data_dir).collect()
+    assert len(rows) == len({k[:3] for k in want})
+    for r in rows:
+        key = (r["server"], r["day"], r["source"])
+        assert (r["lines"], r["accepted"]) == (want[(*key, "lines")], want[(*key, "accepted")])
+        assert r["rejected"] == r["lines"] - r["accepted"]
+    assert [(r["server"], r["day"]) for r in rows] == sorted((r["server"], r["day"]) for r in rows)
+
+
 def test_reject_sample_and_preview(spark, data_dir, py):
     parsed, records = py(data_dir)
     want = sorted(((s, d, n, raw) for s, d, src, n, raw, ok, _ in parsed if not ok), key=lambda r: r[:3])[:20]

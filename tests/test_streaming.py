@@ -96,3 +96,16 @@ def test_dedup_keeps_first_arrival_across_batches(spark, feed_rows, tmp_path):
         if r["value"] not in first or r["seq"] < first[r["value"]][0]:
             first[r["value"]] = (r["seq"], r["received_at"], r["value"])
     assert got == sorted(first.values())
+
+
+def test_uncommitted_attempt_is_ignored_and_replay_skipped(spark, tmp_path):
+    out = str(tmp_path / "out")
+    schema = "seq bigint, received_at timestamp_ntz, value string"
+    rows = spark.createDataFrame([(1, None, "a"), (2, None, "b")], schema)
+    # An attempt that died before its commit record: data files but no commit.
+    rows.write.parquet(f"{out}/data/batch=0/attempt=deadbeef")
+    es._write_batch(rows.where("seq = 1"), out, 0)
+    es._write_batch(rows, out, 0)  # replay of a committed batch: skipped
+    es._write_batch(rows.where("seq = 2"), out, 1)
+    got = sorted((r["batch"], r["seq"]) for r in es.read_batches(spark, out, schema).collect())
+    assert got == [(0, 1), (1, 2)]

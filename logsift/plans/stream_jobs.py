@@ -9,8 +9,6 @@ trigger through :mod:`logsift.streaming.edgar_stream`.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from logsift.session import fresh_dir
@@ -26,10 +24,6 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return es.parse_feed(_feed(spark, data_dir))
 
 
-def _name(prefix: str) -> str:
-    return f"{prefix}_{uuid.uuid4().hex[:10]}"
-
-
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the feed as it arrives, save accepted and rejected lines, read both back."""
     base = fresh_dir(spark, "edgar-stream")
@@ -37,22 +31,25 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return es.read_ingested_stream(spark, f"{base}/out")
 
 
+def _snapshots(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
+    base = fresh_dir(spark, name)
+    es.run_to_snapshots(stream, f"{base}/out", f"{base}/checkpoint")
+    return es.read_latest_snapshot(spark, f"{base}/out", stream.schema)
+
+
 def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals of lines received, accepted and rejected."""
-    return es.run_to_table(es.line_counts(_parsed(spark, data_dir)), _name("line_counts"),
-                           fresh_dir(spark, "stream-counts"))
+    return _snapshots(spark, es.line_counts(_parsed(spark, data_dir)), "stream-counts")
 
 
 def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of accepted lines per response code."""
-    return es.run_to_table(es.status_counts(_parsed(spark, data_dir)), _name("status_counts"),
-                           fresh_dir(spark, "stream-status"))
+    return _snapshots(spark, es.status_counts(_parsed(spark, data_dir)), "stream-status")
 
 
 def stream_minute_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted lines per minute of their own time, late lines included."""
-    return es.run_to_table(es.minute_hits(_parsed(spark, data_dir)), _name("minute_hits"),
-                           fresh_dir(spark, "stream-minutes"))
+    return _snapshots(spark, es.minute_hits(_parsed(spark, data_dir)), "stream-minutes")
 
 
 def stream_windowed_hits_watermark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from logsift.functions.edgar import HEADER, RECORD_FIELDS, edgar_instant
 from logsift.operators import edgar as edgar_ops
@@ -194,18 +195,26 @@ def late_lines(parsed: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS)
     return out.where(F.col("delay_seconds") > late_after_seconds)
 
 
-def run_to_table(stream: DataFrame, name: str, checkpoint_dir: str, mode: str = "complete",
-                 available_now: bool = True, interval: str = DEFAULT_INTERVAL,
-                 run_seconds: float = DEFAULT_RUN_SECONDS) -> DataFrame:
-    """Run a small-result streaming query into an in-memory table and return it.
+def run_to_snapshots(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True,
+                     interval: str = DEFAULT_INTERVAL, run_seconds: float = DEFAULT_RUN_SECONDS) -> None:
+    """Run a running-count query, saving its whole result after every micro-batch.
 
-    For dashboards of running counts: complete mode rebuilds the whole table
-    after a restart from the checkpointed state.
+    Complete mode: the aggregate state lives in the checkpoint, and each
+    micro-batch's full result is committed under ``out_dir``, so the latest
+    counts survive restarts and stay readable between them.
     """
-    w = stream.writeStream.format("memory").queryName(name).outputMode(mode).option(
-        "checkpointLocation", checkpoint_dir)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, out_dir, batch_id)
+
+    w = stream.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     _run([_trigger(w, available_now, interval).start()], available_now, run_seconds)
-    return stream.sparkSession.table(name)
+
+
+def read_latest_snapshot(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
+    """The result saved by the latest committed micro-batch of :func:`run_to_snapshots`."""
+    data = read_batches(spark, out_dir, schema)
+    latest = data.agg(F.max("batch")).scalar()
+    return data.where(F.col("batch") == latest).select(*schema.fieldNames())
 
 
 def run_to_files(stream: DataFrame, path: str, checkpoint_dir: str, available_now: bool = True,
@@ -242,8 +251,10 @@ def _write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
         "errorifexists").parquet(f"{out_dir}/_commits/{batch_id}-{attempt}")
 
 
-def read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+def read_batches(spark: SparkSession, out_dir: str, schema: str | StructType) -> DataFrame:
     """Rows of every committed micro-batch, with their ``batch`` number."""
+    if isinstance(schema, StructType):
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     if not path_exists(spark, f"{out_dir}/data"):
         return spark.createDataFrame([], f"{schema}, batch bigint")
     data = spark.read.schema(f"{schema}, batch bigint, attempt string").option(

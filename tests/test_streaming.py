@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -65,15 +64,16 @@ def test_running_counts_survive_restart(spark, feed_rows, tmp_path):
     src = tmp_path / "feed"
     files = _stage(feed_rows, tmp_path / "all", 3)
     src.mkdir()
-    ck = str(tmp_path / "ck")
+    ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
     (src / files[0].name).write_bytes(files[0].read_bytes())
-    es.run_to_table(es.line_counts(es.parse_feed(es.read_feed_stream(spark, str(src)))),
-                    f"c_{uuid.uuid4().hex[:8]}", ck)
+    stream = es.line_counts(es.parse_feed(es.read_feed_stream(spark, str(src))))
+    es.run_to_snapshots(stream, out, ck)
     for f in files[1:]:
         (src / f.name).write_bytes(f.read_bytes())
-    table = es.run_to_table(es.line_counts(es.parse_feed(es.read_feed_stream(spark, str(src)))),
-                            f"c_{uuid.uuid4().hex[:8]}", ck)
-    r = table.first()
+    stream = es.line_counts(es.parse_feed(es.read_feed_stream(spark, str(src), max_files_per_trigger=1)))
+    es.run_to_snapshots(stream, out, ck)
+    es.run_to_snapshots(stream, out, ck)  # restart with nothing new: the latest counts stay readable
+    r = es.read_latest_snapshot(spark, out, stream.schema).first()
     exp = _expected(spark, feed_rows)
     assert (r["lines"], r["accepted"]) == (len(feed_rows), exp.where("ok").count())
     assert r["rejected"] == r["lines"] - r["accepted"]

@@ -31,25 +31,25 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return es.read_ingested_stream(spark, f"{base}/out")
 
 
-def _snapshots(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
+def _running(spark: SparkSession, stream: DataFrame, name: str, keys: list[str]) -> DataFrame:
     base = fresh_dir(spark, name)
-    es.run_to_snapshots(stream, f"{base}/out", f"{base}/checkpoint")
-    return es.read_latest_snapshot(spark, f"{base}/out", stream.schema)
+    es.run_to_updates(stream, f"{base}/out", f"{base}/checkpoint")
+    return es.read_latest(spark, f"{base}/out", stream.schema, keys)
 
 
 def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals of lines received, accepted and rejected."""
-    return _snapshots(spark, es.line_counts(_parsed(spark, data_dir)), "stream-counts")
+    return _running(spark, es.line_counts(_parsed(spark, data_dir)), "stream-counts", [])
 
 
 def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of accepted lines per response code."""
-    return _snapshots(spark, es.status_counts(_parsed(spark, data_dir)), "stream-status")
+    return _running(spark, es.status_counts(_parsed(spark, data_dir)), "stream-status", ["response_code"])
 
 
 def stream_minute_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted lines per minute of their own time, late lines included."""
-    return _snapshots(spark, es.minute_hits(_parsed(spark, data_dir)), "stream-minutes")
+    return _running(spark, es.minute_hits(_parsed(spark, data_dir)), "stream-minutes", ["window_start"])
 
 
 def stream_windowed_hits_watermark(spark: SparkSession, data_dir: str) -> DataFrame:

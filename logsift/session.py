@@ -7,13 +7,21 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are written for: adaptive execution re-plans shuffles at
-# run time (coalescing small partitions, splitting skewed ones), and the UI
-# stays off.
+# Settings the jobs are written for.  Adaptive execution re-plans shuffles at
+# run time: it starts from many shuffle partitions and coalesces them to about
+# the advisory size (by bytes, not by core count), splits skewed join
+# partitions, and broadcasts a join side only when its measured size is under
+# the threshold.  Input splits of 128 MB keep one task's parse work bounded.
+# The UI stays off.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.shuffle.partitions": "2000",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
 }

@@ -195,26 +195,32 @@ def late_lines(parsed: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS)
     return out.where(F.col("delay_seconds") > late_after_seconds)
 
 
-def run_to_snapshots(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True,
-                     interval: str = DEFAULT_INTERVAL, run_seconds: float = DEFAULT_RUN_SECONDS) -> None:
-    """Run a running-count query, saving its whole result after every micro-batch.
-
-    Complete mode: the aggregate state lives in the checkpoint, and each
-    micro-batch's full result is committed under ``out_dir``, so the latest
-    counts survive restarts and stay readable between them.
+def run_to_updates(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True,
+                   interval: str = DEFAULT_INTERVAL, run_seconds: float = DEFAULT_RUN_SECONDS) -> None:
+    """Run a running-count query, committing the rows each micro-batch changed.
+
+    Update mode: the aggregate state lives in the checkpoint, and each
+    micro-batch commits only the keys it touched, with their current values,
+    so storage grows with the updates rather than with the whole result per
+    batch.  :func:`read_latest` rebuilds the current result at any time,
+    across restarts.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, out_dir, batch_id)
 
-    w = stream.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    w = stream.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     _run([_trigger(w, available_now, interval).start()], available_now, run_seconds)
 
 
-def read_latest_snapshot(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
-    """The result saved by the latest committed micro-batch of :func:`run_to_snapshots`."""
+def read_latest(spark: SparkSession, out_dir: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """The current result of :func:`run_to_updates`: each key's row from its latest micro-batch."""
     data = read_batches(spark, out_dir, schema)
-    latest = data.agg(F.max("batch")).scalar()
-    return data.where(F.col("batch") == latest).select(*schema.fieldNames())
+    values = [n for n in schema.fieldNames() if n not in keys]
+    if not keys:
+        latest = data.agg(F.max("batch")).scalar()
+        return data.where(F.col("batch") == latest).select(*schema.fieldNames())
+    out = data.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
+    return out.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
 def run_to_files(stream: DataFrame, path: str, checkpoint_dir: str, available_now: bool = True,

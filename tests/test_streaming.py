@@ -67,18 +67,29 @@ def test_running_counts_survive_restart(spark, feed_rows, tmp_path):
     ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
     (src / files[0].name).write_bytes(files[0].read_bytes())
     stream = es.line_counts(es.parse_feed(es.read_feed_stream(spark, str(src))))
-    es.run_to_snapshots(stream, out, ck)
+    es.run_to_updates(stream, out, ck)
     for f in files[1:]:
         (src / f.name).write_bytes(f.read_bytes())
     stream = es.line_counts(es.parse_feed(es.read_feed_stream(spark, str(src), max_files_per_trigger=1)))
-    es.run_to_snapshots(stream, out, ck)
-    es.run_to_snapshots(stream, out, ck)  # restart with nothing new: the latest counts stay readable
-    r = es.read_latest_snapshot(spark, out, stream.schema).first()
+    es.run_to_updates(stream, out, ck)
+    es.run_to_updates(stream, out, ck)  # restart with nothing new: the latest counts stay readable
+    r = es.read_latest(spark, out, stream.schema, []).first()
     exp = _expected(spark, feed_rows)
     assert (r["lines"], r["accepted"]) == (len(feed_rows), exp.where("ok").count())
     assert r["rejected"] == r["lines"] - r["accepted"]
 
 
+def test_keyed_running_counts_across_batches(spark, feed_rows, tmp_path):
+    src = tmp_path / "feed"
+    _stage(feed_rows, src, 4)
+    ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
+    stream = es.status_counts(es.parse_feed(es.read_feed_stream(spark, str(src), max_files_per_trigger=1)))
+    es.run_to_updates(stream, out, ck)
+    got = {r["response_code"]: r["n"] for r in es.read_latest(spark, out, stream.schema, ["response_code"]).collect()}
+    exp = _expected(spark, feed_rows).where("ok").groupBy("response_code").count().collect()
+    assert got == {r["response_code"]: r["count"] for r in exp}
+
+
 def test_dedup_keeps_first_arrival_across_batches(spark, feed_rows, tmp_path):
     # Made-up resends: the first rows are sent again after the last one, with new sequence numbers.
     last = max(r["seq"] for r in feed_rows)

@@ -110,11 +110,16 @@ def merge_tiers(*record_sets: DataFrame) -> DataFrame:
     return out
 
 
+def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(records, rejects)`` of a parse: rows with ``ok`` true, and the others."""
+    return records(parsed), rejects(parsed)
+
+
 def records(parsed: DataFrame) -> DataFrame:
-    """Accepted rows of a tiered parse (tiers ``with_protocol`` and ``no_protocol``)."""
+    """Accepted rows of a parse (for the tiered parse, tiers ``with_protocol`` and ``no_protocol``)."""
     return parsed.where(F.col("ok"))
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
-    """Rejected rows of a tiered parse, kept raw with the tier they reached."""
+    """Rejected rows of a parse, kept raw (with the tier reached, for the tiered parse)."""
     return parsed.where(~F.col("ok"))

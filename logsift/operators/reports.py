@@ -57,6 +57,29 @@ def distinct_count(records: DataFrame, column: str, name: str = "n") -> DataFram
     return records.agg(F.count_distinct(column).alias(name))
 
 
+SIZE_SUBSETS = ("non_ok", "ok", "ok_nonzero")
+
+
+def content_sizes(records: DataFrame, subset: str, code: str = "response_code",
+                  size: str = "content_size") -> DataFrame:
+    """Content sizes of non-200 (``non_ok``), 200 (``ok``) or positive 200 (``ok_nonzero``) responses."""
+    c, s = F.col(code), F.col(size)
+    conds = {"non_ok": c != 200, "ok": c == 200, "ok_nonzero": (c == 200) & (s > 0)}
+    if subset not in conds:
+        raise ValueError(f"subset must be one of {SIZE_SUBSETS}")
+    return records.where(conds[subset]).select(size)
+
+
+def not_found_requests(records: DataFrame, key: str = "request", code: str = "response_code") -> DataFrame:
+    """The ``key`` of every 404 record, repeats kept."""
+    return records.where(F.col(code) == 404).select(key)
+
+
+def preview(df: DataFrame, n: int = 5, order_by: Sequence[str | Column] | None = None) -> DataFrame:
+    """The first ``n`` rows, repeatable when ``order_by`` is given (a bounded top-k)."""
+    return df.orderBy(*[_col(c) for c in order_by]).limit(n) if order_by else df.limit(n)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int = 10) -> DataFrame:
     """The first ``k`` rows by ``order``; planned as a bounded top-k, not a full sort."""
     return df.orderBy(*order).limit(k)

@@ -198,10 +198,7 @@ def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- sizes
 
 def _sizes(spark: SparkSession, data_dir: str, subset: str) -> DataFrame:
-    r = clf_records(spark, data_dir)
-    code, size = F.col("response_code"), F.col("content_size")
-    cond = {"non_ok": code != 200, "ok": code == 200, "ok_nonzero": (code == 200) & (size > 0)}[subset]
-    return r.where(cond).select("content_size")
+    return reports.content_sizes(clf_records(spark, data_dir), subset)
 
 
 def size_stats_non_ok(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,7 +232,7 @@ def approx_unique_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def not_found_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """404 records and distinct missing resources."""
-    nf = clf_records(spark, data_dir).where(F.col("response_code") == 404)
+    nf = reports.not_found_requests(clf_records(spark, data_dir))
     return nf.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("request").alias("distinct_requests"))
 
 
@@ -250,10 +247,16 @@ def not_found_ratio_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_not_found(spark: SparkSession, data_dir: str) -> DataFrame:
-    nf = clf_records(spark, data_dir).where(F.col("response_code") == 404)
+    nf = reports.not_found_requests(clf_records(spark, data_dir))
     return reports.top_k(reports.value_counts(nf, "request"), [F.col("n").desc(), F.col("request")], TOP_K)
 
 
+def top_hosts_not_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten hosts drawing the most 404 responses, ties by host: crawlers probing for missing pages."""
+    nf = reports.not_found_requests(clf_records(spark, data_dir), key="host")
+    return reports.top_k(reports.value_counts(nf, "host"), [F.col("n").desc(), F.col("host")], TOP_K)
+
+
 def most_failing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_k(not_found_ratio(spark, data_dir), [F.col("ratio").desc(), F.col("request")], TOP_K)
 

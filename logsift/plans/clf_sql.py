@@ -221,6 +221,10 @@ TOP_NOT_FOUND_SQL = PARSED_CTE + """
 SELECT request, count(*)::BIGINT AS n FROM records WHERE response_code = 404 GROUP BY request
 ORDER BY n DESC, request LIMIT 10"""
 
+TOP_HOSTS_NOT_FOUND_SQL = PARSED_CTE + """
+SELECT host, count(*)::BIGINT AS n FROM records WHERE response_code = 404 GROUP BY host
+ORDER BY n DESC, host LIMIT 10"""
+
 NOT_FOUND_RATIO_HISTOGRAM_SQL = _RATIO + """
 , s AS (SELECT min(ratio) AS lo0, max(ratio) AS hi0, (max(ratio) - min(ratio)) / 100 AS w FROM r),
 b AS (SELECT CASE WHEN s.lo0 = s.hi0 THEN 0 ELSE LEAST(CAST(floor((r.ratio - s.lo0) / s.w) AS INTEGER), 99) END AS bin
@@ -272,6 +276,7 @@ CLF_SQL = {
     "clf_not_found_ratio": NOT_FOUND_RATIO_SQL,
     "clf_not_found_ratio_histogram": NOT_FOUND_RATIO_HISTOGRAM_SQL,
     "clf_top_not_found": TOP_NOT_FOUND_SQL,
+    "clf_top_hosts_not_found": TOP_HOSTS_NOT_FOUND_SQL,
     "clf_most_failing_requests": MOST_FAILING_REQUESTS_SQL,
     "clf_least_failing_requests": LEAST_FAILING_REQUESTS_SQL,
 }

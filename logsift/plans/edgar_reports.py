@@ -94,8 +94,7 @@ def reject_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first accepted records in file order, repeatable."""
-    order = [F.col("server"), F.col("day"), F.col("line_no")]
-    return reports.top_k(edgar_records(spark, data_dir), order, PREVIEW_N)
+    return reports.preview(edgar_records(spark, data_dir), PREVIEW_N, ["server", "day", "line_no"])
 
 
 def field_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,8 +170,7 @@ def top_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ok_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = edgar_records(spark, data_dir)
-    return r.where((F.col("response_code") == 200) & (F.col("content_size") > 0)).select("content_size")
+    return reports.content_sizes(edgar_records(spark, data_dir), "ok_nonzero")
 
 
 def size_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,13 +32,19 @@ _ARROW_SCHEMA = pa.schema([
 def member_lines(stream: io.BufferedIOBase) -> Iterator[str]:
     """Lines of a byte stream split at LF or CRLF, terminators removed.
 
-    No line follows a final terminator; a lone CR stays in its line.  Bytes
-    are decoded as UTF-8, undecodable bytes replaced.
+    No line follows a final terminator; a lone CR stays in its line.  The
+    line count is the number of terminators, plus one when the data does not
+    end with one (so empty data is one empty line).  Bytes are decoded as
+    UTF-8, undecodable bytes replaced.
     """
+    empty = True
     for raw in stream:
+        empty = False
         if raw.endswith(b"\n"):
             raw = raw[:-2] if raw.endswith(b"\r\n") else raw[:-1]
         yield raw.decode("utf-8", errors="replace")
+    if empty:
+        yield ""
 
 
 def _unzip_batches(batches: Iterator[pa.RecordBatch], suffix: str, batch_rows: int) -> Iterator[pa.RecordBatch]:

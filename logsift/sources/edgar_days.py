@@ -37,9 +37,19 @@ def _in_range(day: Column, first: dt.date | str | None, last: dt.date | str | No
     return cond
 
 
+def _one_day(first, last) -> dt.date | None:
+    if first is not None and last is not None and str(first) == str(last):
+        return dt.date.fromisoformat(str(first))
+    return None
+
+
 def csv_lines(lines: DataFrame, first=None, last=None) -> DataFrame:
     """Lines of unzipped daily files with ``server`` and ``day`` from the file name."""
     p = F.col("path")
+    day = _one_day(first, last)
+    if day is not None:
+        # A plain suffix test on the file name reaches the scan as a pushed filter.
+        lines = lines.where(p.endswith(f"/log{day:%Y%m%d}.csv"))
     out = lines.select(
         F.regexp_extract(p, CSV_PATH, 1).alias("server"),
         _day(F.regexp_extract(p, CSV_PATH, 2)).alias("day"),
@@ -51,6 +61,9 @@ def csv_lines(lines: DataFrame, first=None, last=None) -> DataFrame:
 def archive_days(archives: DataFrame, first=None, last=None) -> DataFrame:
     """Archive listing (no content): ``path``, ``server``, ``day`` of well-named archives."""
     p = F.col("path")
+    day = _one_day(first, last)
+    if day is not None:
+        archives = archives.where(p.endswith(f"/log{day:%Y%m%d}.zip"))
     out = archives.select(
         "path",
         F.regexp_extract(p, ZIP_PATH, 1).alias("server"),

@@ -45,13 +45,14 @@ JOBS = {
     "clf_not_found_ratio": clf_reports.not_found_ratio,
     "clf_not_found_ratio_histogram": clf_reports.not_found_ratio_histogram,
     "clf_top_not_found": clf_reports.top_not_found,
+    "clf_top_hosts_not_found": clf_reports.top_hosts_not_found,
     "clf_most_failing_requests": clf_reports.most_failing_requests,
     "clf_least_failing_requests": clf_reports.least_failing_requests,
 }
 ORDERED = {"clf_reject_sample", "clf_field_domains", "clf_daily_status_counts", "clf_hits_per_status",
            "clf_top_requests", "clf_size_histogram", "clf_not_found_ratio_histogram", "clf_top_not_found",
            "clf_most_failing_requests", "clf_least_failing_requests", "clf_weekday_profile",
-           "clf_daily_status_shares", "clf_hourly_profile"}
+           "clf_daily_status_shares", "clf_hourly_profile", "clf_top_hosts_not_found"}
 
 
 def test_every_sql_has_a_job():

@@ -137,3 +137,36 @@ def test_field_domains_numeric_order(spark):
     df = spark.createDataFrame([("GET", 404), ("get", 200), ("GET", 1000)], "method string, code int")
     got = [tuple(r) for r in reports.field_domains(df, ["method", "code"], numeric=["code"]).collect()]
     assert got == [("code", "200"), ("code", "404"), ("code", "1000"), ("method", "GET"), ("method", "get")]
+
+
+def test_member_lines_terminators():
+    import io
+
+    from logsift.sources.archives import member_lines
+
+    def lines(data: bytes):
+        return list(member_lines(io.BytesIO(data)))
+
+    assert lines(b"") == [""]
+    assert lines(b"a\r\nb\n") == ["a", "b"]
+    assert lines(b"a\nb") == ["a", "b"]
+    assert lines(b"a\r\n\r\n") == ["a", ""]
+    assert lines(b"a\rb\r") == ["a\rb\r"]
+    assert lines("é\n".encode()) == ["é"]
+
+
+def test_unzip_skips_notes_and_keeps_empty_members(spark, tmp_path):
+    import io
+    import zipfile
+
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("log20240101.csv", "h\r\nx,1\r\n")
+        zf.writestr("empty.csv", "")
+        zf.writestr("README.txt", "a note\n")
+    df = spark.createDataFrame([("s/a.zip", buf.getvalue())], "path string, content binary")
+    from logsift.sources.archives import unzip_archives
+
+    got = sorted(tuple(r) for r in unzip_archives(df).collect())
+    assert got == [("s/a.zip", "empty.csv", 1, ""), ("s/a.zip", "log20240101.csv", 1, "h"),
+                   ("s/a.zip", "log20240101.csv", 2, "x,1")]

@@ -152,30 +152,37 @@ def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hits_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per client host, repeats counted."""
     return reports.value_counts(clf_records(spark, data_dir), "host")
 
 
 def distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct client identities (the ident field), '-' included."""
     return reports.distinct_values(clf_records(spark, data_dir), "client_id")
 
 
 def hits_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per authenticated user; '-' and the empty user are values too."""
     return reports.value_counts(clf_records(spark, data_dir), "user_id")
 
 
 def hits_per_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per HTTP method, case kept ('get' differs from 'GET')."""
     return reports.value_counts(clf_records(spark, data_dir), "method")
 
 
 def hits_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per requested resource, compared exactly (not decoded)."""
     return reports.value_counts(clf_records(spark, data_dir), "request")
 
 
 def unique_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct requested resources."""
     return reports.distinct_count(clf_records(spark, data_dir), "request")
 
 
 def hits_per_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per protocol: 'HTTP', '1350' or the empty protocol of tier 2."""
     return reports.value_counts(clf_records(spark, data_dir), "protocol")
 
 
@@ -187,6 +194,7 @@ def hits_per_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most requested resources, ties by resource."""
     return reports.top_k(hits_per_request(spark, data_dir), [F.col("n").desc(), F.col("request")], TOP_K)
 
 
@@ -202,14 +210,17 @@ def _sizes(spark: SparkSession, data_dir: str, subset: str) -> DataFrame:
 
 
 def size_stats_non_ok(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size statistics of non-200 responses: do they carry content?"""
     return reports.size_stats(_sizes(spark, data_dir, "non_ok"), "content_size", "bigint")
 
 
 def size_stats_ok(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size statistics of status-200 responses, zero and missing sizes included."""
     return reports.size_stats(_sizes(spark, data_dir, "ok"), "content_size", "bigint")
 
 
 def size_stats_ok_nonzero(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size statistics of status-200 responses with a positive size."""
     return reports.size_stats(_sizes(spark, data_dir, "ok_nonzero"), "content_size", "bigint")
 
 
@@ -247,6 +258,7 @@ def not_found_ratio_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_not_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten resources with the most 404 records, ties by resource."""
     nf = reports.not_found_requests(clf_records(spark, data_dir))
     return reports.top_k(reports.value_counts(nf, "request"), [F.col("n").desc(), F.col("request")], TOP_K)
 
@@ -258,9 +270,11 @@ def top_hosts_not_found(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_failing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten resources with the highest 404 ratio, ties by resource."""
     return reports.top_k(not_found_ratio(spark, data_dir), [F.col("ratio").desc(), F.col("request")], TOP_K)
 
 
 def least_failing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten resources with the lowest 404 ratio (zero included), ties by resource."""
     return reports.top_k(not_found_ratio(spark, data_dir), [F.col("ratio"), F.col("request")], TOP_K)
 

@@ -56,6 +56,7 @@ def _record_select(m: str, g: str) -> tuple[str, dict[str, str]]:
 
 
 def single_grammar_sql(grammar: str) -> str:
+    """SQL for one record grammar applied on its own: path, line_no, ok and the nine fields."""
     ok, cols = _record_select("r.m", "r.g")
     body = ",\n       ".join(f"CASE WHEN {ok} THEN {c} END AS {n}" for n, c in cols.items())
     return f"""WITH r AS ({_record_cte(grammar)})

@@ -88,6 +88,7 @@ def parse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first rejected lines in file order (server, day, line number), for diagnosis."""
     order = [F.col("server"), F.col("day"), F.col("line_no")]
     return reports.top_k(rejects(spark, data_dir), order, REJECT_SAMPLE_N).select("server", "day", "line_no", "raw")
 
@@ -98,6 +99,7 @@ def preview_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted distinct status codes (numerically) and browsers of the accepted records."""
     return reports.field_domains(edgar_records(spark, data_dir), ["response_code", "browser"],
                                  numeric=["response_code"])
 
@@ -143,14 +145,17 @@ def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hits_per_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per masked client address; one address may hold a large share, combined map-side."""
     return reports.value_counts(edgar_records(spark, data_dir), "ip")
 
 
 def daily_unique_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct client addresses per record date."""
     return edgar_records(spark, data_dir).groupBy("date").agg(F.count_distinct("ip").alias("ips"))
 
 
 def approx_daily_unique_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct client addresses per record date (HyperLogLog++, about 1% error)."""
     return sketches.approx_distinct(edgar_records(spark, data_dir), "ip", by=["date"], name="ips_estimate")
 
 
@@ -160,11 +165,13 @@ def approx_top_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_ciks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most requested companies (CIK text), ties by CIK."""
     counts = reports.value_counts(edgar_records(spark, data_dir), "cik")
     return reports.top_k(counts, [F.col("n").desc(), F.col("cik")], TOP_K)
 
 
 def top_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most requested documents (accession number with file name), ties by both."""
     counts = edgar_records(spark, data_dir).groupBy("accession", "filename").agg(F.count(F.lit(1)).alias("n"))
     return reports.top_k(counts, [F.col("n").desc(), F.col("accession"), F.col("filename")], TOP_K)
 
@@ -174,18 +181,22 @@ def _ok_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, population deviation, min and max of positive status-200 sizes."""
     return reports.size_stats(_ok_sizes(spark, data_dir), "content_size", "double")
 
 
 def size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive status-200 sizes in eight powers-of-ten bins, empty bins included."""
     return histograms.edge_histogram(_ok_sizes(spark, data_dir), "content_size", SIZE_EDGES)
 
 
 def not_found_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company (CIK): 404 records, all records and their ratio."""
     return reports.not_found_ratio(edgar_records(spark, data_dir), "cik")
 
 
 def browser_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per browser code, 'not_found' for a missing browser."""
     return reports.value_counts(edgar_records(spark, data_dir), "browser")
 
 
@@ -198,6 +209,7 @@ def index_page_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per record date and hour of day; hours without records are absent."""
     r = edgar_records(spark, data_dir)
     return r.groupBy("date", F.substring("time", 1, 2).cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("n")

@@ -68,6 +68,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain local path; other paths unchanged."""
     return path[len("file:"):] if path.startswith("file:") else path
 
 

@@ -22,6 +22,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of one staged table in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -47,14 +48,17 @@ def read_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_edgar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged lines of unzipped EDGAR daily files: ``path``, ``line_no``, ``value``."""
     return spread(read_table(spark, data_dir, "edgar_lines").select("path", "line_no", "value"))
 
 
 def read_edgar_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged EDGAR zip archives: ``path``, ``modification_time``, ``length``, ``content``."""
     return read_table(spark, data_dir, "edgar_archives")
 
 
 def read_edgar_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines captured from the live EDGAR feed, as a batch: ``seq``, ``received_at``, ``value``."""
     return spread(read_table(spark, data_dir, "edgar_feed").select("seq", "received_at", "value"))
 
 

@@ -300,6 +300,7 @@ def dedup_stream(feed: DataFrame, out_dir: str, checkpoint_dir: str, available_n
 
 
 def read_deduplicated(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The de-duplicated feed written by :func:`dedup_stream`."""
     return read_batches(spark, out_dir, FEED_SCHEMA).select("seq", "received_at", "value")
 
 
@@ -336,4 +337,5 @@ def preview_batch_writer(out_dir: str, n: int = 3):
 
 
 def read_previews(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The preview rows written by :func:`preview_batch_writer`, with their batch number."""
     return read_batches(spark, out_dir, PREVIEW_SCHEMA)

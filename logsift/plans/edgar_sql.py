@@ -58,6 +58,10 @@ FROM {_FEED} WHERE ok GROUP BY 1"""
 FEED_LATE_LINES_SQL = f"""SELECT seq, received_at, {_INSTANT} AS instant,
        (epoch_us(received_at) - epoch_us({_INSTANT})) / 1e6 AS delay_seconds
 FROM {_FEED} WHERE ok AND received_at - {_INSTANT} > INTERVAL 10 MINUTE"""
+STREAM_LATE_SHARE_SQL = f"""SELECT date_trunc('minute', received_at) AS minute, count(*)::BIGINT AS lines,
+       count_if(coalesce(ok AND received_at - {_INSTANT} > INTERVAL 10 MINUTE, false))::BIGINT AS late,
+       count_if(coalesce(ok AND received_at - {_INSTANT} > INTERVAL 10 MINUTE, false)) / count(*) AS late_share
+FROM {_FEED} GROUP BY 1"""
 STREAM_DEDUP_SQL = f"""SELECT min(seq) AS seq, arg_min(received_at, seq) AS received_at, value
 FROM edgar_feed WHERE value IS DISTINCT FROM '{_HEADER}' GROUP BY value"""
 
@@ -72,4 +76,5 @@ EDGAR_SQL = {
     "edgar_stream_minute_hits": STREAM_MINUTE_HITS_SQL,
     "edgar_feed_late_lines": FEED_LATE_LINES_SQL,
     "edgar_stream_dedup": STREAM_DEDUP_SQL,
+    "edgar_stream_late_share": STREAM_LATE_SHARE_SQL,
 }

@@ -59,6 +59,11 @@ def stream_windowed_hits_watermark(spark: SparkSession, data_dir: str) -> DataFr
     return spark.read.schema("window_start timestamp, window_end timestamp, n bigint").parquet(f"{base}/out")
 
 
+def stream_late_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per minute of arrival: feed lines, late accepted lines and their share."""
+    return _running(spark, es.late_share(_parsed(spark, data_dir)), "stream-late-share", ["minute"])
+
+
 def feed_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted feed lines that arrived more than ten minutes after their own time."""
     base = fresh_dir(spark, "stream-late")

@@ -13,7 +13,7 @@ import os
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -185,6 +185,46 @@ def windowed_hits(parsed: DataFrame, window: str = "5 minutes", lateness: str =
     )
 
 
+def _as_utc_instant(ntz: Column) -> Column:
+    """A naive wall clock as an event-time ``timestamp``, read in UTC (zone-independent)."""
+    return F.try_make_timestamp(
+        years=F.year(ntz), months=F.month(ntz), days=F.dayofmonth(ntz), hours=F.hour(ntz), mins=F.minute(ntz),
+        secs=F.date_part(F.lit("SECOND"), ntz), timezone=F.lit("UTC"),
+    )
+
+
+def _utc_wall_clock(ts: Column) -> Column:
+    """Back from :func:`_as_utc_instant`: the UTC wall clock of a ``timestamp`` as ``timestamp_ntz``."""
+    micros = F.unix_micros(ts)
+    day = F.floor(micros / F.lit(86_400_000_000))
+    date = F.date_from_unix_date(day.cast("int"))
+    rest = (micros - day * F.lit(86_400_000_000)) / F.lit(1_000_000)
+    return F.make_timestamp_ntz(
+        F.year(date), F.month(date), F.dayofmonth(date), F.floor(rest / 3600).cast("int"),
+        F.floor((rest % 3600) / 60).cast("int"), (rest % 60).cast("decimal(8,6)"),
+    )
+
+
+def late_share(parsed: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS,
+               lateness: str = "5 minutes") -> DataFrame:
+    """Per minute of arrival: feed lines, accepted lines that arrived late, and their share.
+
+    Arrival time only moves forward, so a short watermark on it closes each
+    minute soon after it ends and keeps the state to a few minutes.
+    """
+    instant = edgar_instant(F.col("date"), F.col("time"))
+    late = F.col("ok") & (
+        F.timestamp_diff("MICROSECOND", instant, F.col("received_at")) > F.lit(late_after_seconds * 1_000_000))
+    return (
+        parsed.select(_as_utc_instant(F.col("received_at")).alias("arrival"), F.coalesce(late, F.lit(False)).alias("late"))
+        .withWatermark("arrival", lateness)
+        .groupBy(F.window("arrival", "1 minute").alias("w"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.count_if("late").cast("bigint").alias("late"))
+        .select(_utc_wall_clock(F.col("w.start")).alias("minute"), "lines", "late",
+                (F.col("late") / F.col("lines")).alias("late_share"))
+    )
+
+
 def late_lines(parsed: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Accepted lines that arrived more than ``late_after_seconds`` after their own time."""
     instant = edgar_instant(F.col("date"), F.col("time"))

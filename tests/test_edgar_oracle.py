@@ -18,6 +18,7 @@ JOBS = {
     "edgar_stream_minute_hits": stream_jobs.stream_minute_hits,
     "edgar_feed_late_lines": stream_jobs.feed_late_lines,
     "edgar_stream_dedup": stream_jobs.stream_dedup,
+    "edgar_stream_late_share": stream_jobs.stream_late_share,
 }
 
 

@@ -54,6 +54,18 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return r.parquet(feed_location(path))
 
 
+def read_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw log lines from text files as they land in a folder: ``value``.
+
+    The replayable, parallel counterpart of a socket: each new file is read
+    once, tracked by the checkpoint, so restarts neither repeat nor lose lines.
+    """
+    r = spark.readStream
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    return r.text(path)
+
+
 def read_socket_lines(spark: SparkSession, host: str = "localhost", port: int = 8890) -> DataFrame:
     """Lines from a TCP server as ``value`` (not replayable; for interactive use)."""
     return spark.readStream.format("socket").option("host", host).option("port", port).load()

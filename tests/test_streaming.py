@@ -120,3 +120,20 @@ def test_uncommitted_attempt_is_ignored_and_replay_skipped(spark, tmp_path):
     es._write_batch(rows.where("seq = 2"), out, 1)
     got = sorted((r["batch"], r["seq"]) for r in es.read_batches(spark, out, schema).collect())
     assert got == [(0, 1), (1, 2)]
+
+
+def test_text_files_stream_through_the_parse(spark, tmp_path):
+    from logsift.functions.edgar import HEADER
+
+    src = tmp_path / "landing"
+    src.mkdir()
+    # Made-up EDGAR lines for the test.
+    good = "1.2.3.abc,2024-04-15,10:00:00,500.0,1.0,0001-24-1,a.htm,200.0,10.0,0.0,0.0,0.0,1.0,0.0,"
+    (src / "a.log").write_text(HEADER + "\n" + good + "\n")
+    (src / "b.log").write_text(good.replace("200.0", "404.0") + "\nnot a log line\n")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    parsed = edgar_ops.parse_edgar(es.read_text_stream(spark, str(src), max_files_per_trigger=1), keep_raw=True)
+    es.run_to_files(parsed.select("raw", "ok", "response_code"), out, ck)
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got == sorted([(HEADER, False, None), (good, True, 200),
+                          (good.replace("200.0", "404.0"), True, 404), ("not a log line", False, None)])

@@ -56,7 +56,7 @@ def stream_windowed_hits_watermark(spark: SparkSession, data_dir: str) -> DataFr
     """Five-minute counts finalised under a ten-minute lateness limit."""
     base = fresh_dir(spark, "stream-windows")
     es.run_to_files(es.windowed_hits(_parsed(spark, data_dir)), f"{base}/out", f"{base}/checkpoint")
-    return spark.read.schema("window_start timestamp, window_end timestamp, n bigint").parquet(f"{base}/out")
+    return spark.read.schema("window_start timestamp_ntz, window_end timestamp_ntz, n bigint").parquet(f"{base}/out")
 
 
 def stream_late_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,15 +185,21 @@ def event_time(date_col: str = "date", time_col: str = "time"):
 def windowed_hits(parsed: DataFrame, window: str = "5 minutes", lateness: str = "10 minutes") -> DataFrame:
     """Counts of accepted lines per event-time window, final once the watermark passes.
 
-    Lines later than ``lateness`` behind the latest event time seen are
-    dropped, which keeps the state bounded; each window is emitted once.
+    The watermark trails the latest event time by ``lateness``.  A window is
+    emitted once, when the watermark passes its end, and its state is then
+    dropped, which keeps the state bounded; lines arriving later for it are
+    dropped (Spark filters incoming rows with the watermark reached by the
+    previous micro-batch, so a line is never dropped while it is within
+    ``lateness``).  Window bounds are wall-clock ``timestamp_ntz`` values, like the lines' own
+    times (the watermark itself runs on the same clock read in UTC).
     """
     return (
         parsed.where(F.col("ok")).select(event_time().alias("event_time"))
         .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", window).alias("w"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
+        .select(_utc_wall_clock(F.col("w.start")).alias("window_start"),
+                _utc_wall_clock(F.col("w.end")).alias("window_end"), "n")
     )
 
 

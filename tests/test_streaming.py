@@ -137,3 +137,35 @@ def test_text_files_stream_through_the_parse(spark, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == sorted([(HEADER, False, None), (good, True, 200),
                           (good.replace("200.0", "404.0"), True, 404), ("not a log line", False, None)])
+
+
+def test_watermark_finalises_windows_and_drops_very_late_lines(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    def line(t):
+        # Made-up EDGAR line stamped at time t.
+        return f"1.2.3.abc,2024-04-15,{t},500.0,1.0,0001-24-1,a.htm,200.0,10.0,0.0,0.0,0.0,1.0,0.0,"
+
+    src = tmp_path / "feed"
+    src.mkdir()
+    schema = pa.schema([("seq", pa.int64()), ("received_at", pa.timestamp("us")), ("value", pa.string())])
+    at = dt.datetime(2024, 4, 15, 12, 0)
+    batches = [
+        ["10:00:00", "10:02:00", "10:21:00"],      # the watermark moves to 10:11
+        ["10:12:00", "10:40:00"],                  # [10:00, 10:05) is final; the watermark moves to 10:30
+        ["10:03:00"],                              # too late for a final window: dropped
+    ]
+    seq = 0
+    for i, times in enumerate(batches):
+        rows = []
+        for t in times:
+            rows.append({"seq": seq, "received_at": at, "value": line(t)})
+            seq += 1
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), src / f"part-{i}.parquet")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    stream = es.windowed_hits(es.parse_feed(es.read_feed_stream(spark, str(src), max_files_per_trigger=1)))
+    es.run_to_files(stream, out, ck)
+    got = {r["window_start"].time().isoformat(): r["n"] for r in spark.read.parquet(out).collect()}
+    assert got == {"10:00:00": 2, "10:10:00": 1, "10:20:00": 1}

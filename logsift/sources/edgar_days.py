@@ -12,6 +12,7 @@ content, so archives that are not used are never read or shipped.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,6 +79,32 @@ def archive_days(archives: DataFrame, first=None, last=None) -> DataFrame:
     return out.where(ok).select("path", "server", "day")
 
 
+def read_raw_tree(spark, root: str) -> tuple[DataFrame, DataFrame]:
+    """A folder of raw EDGAR logs as ``(lines, archives)`` in the staged-table shapes.
+
+    ``root/S/logYYYYMMDD.csv`` files become ``path, line_no, value`` rows
+    (numbered with the splittable text reader), and ``root/S/YYYY/QtrQ/*.zip``
+    archives a binary-file listing ``path, modification_time, length,
+    content``.  Paths are relative to ``root``, so :func:`read_day_sources`
+    applies unchanged.  Only the listing is read eagerly; archive bytes are
+    read when an archive is chosen.
+    """
+    from logsift.sources.tables import read_lines
+
+    base = root.rstrip("/")
+    lines = read_lines(spark, f"{base}/*/log*.csv", base=base)
+    archives = (
+        spark.read.format("binaryFile").option("pathGlobFilter", "log*.zip").option("recursiveFileLookup", "true")
+        .load(base)
+    )
+    prefix = F.regexp_replace(F.col("path"), "^.*?" + re.escape(base) + "/", "")
+    archives = archives.select(
+        prefix.alias("path"), F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
+        "length", "content",
+    )
+    return lines, archives
+
+
 def read_day_sources(lines: DataFrame, archives: DataFrame, first=None, last=None) -> DataFrame:
     """Every line of every server-day in ``[first, last]``: ``server, day, source, line_no, value``.
 

@@ -8,6 +8,7 @@ listing) and ``edgar_feed`` (lines captured from a live feed).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -89,8 +90,9 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], base: str | None
     out = join_small(raw, splits, ["_file", "_start"])
     path = F.col("_file")
     if base is not None:
-        prefix = base.rstrip("/") + "/"
-        path = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
+        # Spark reports files as URIs (``file:/...``, ``s3a://...``): cut
+        # everything up to and including the base folder.
+        path = F.regexp_replace(path, "^.*?" + re.escape(base.rstrip("/")) + "/", "")
     return out.select(
         path.alias("path"),
         (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("line_no"),

@@ -244,3 +244,29 @@ def test_write_records_round_trip(spark, data_dir, tmp_path, fmt):
     assert E.edgar_records(spark, data_dir).exceptAll(back).count() == 0
     with pytest.raises(FileExistsError):
         batch.edgar_write_records(spark, data_dir, path, fmt)
+
+
+def test_raw_tree_reads_like_the_staged_tables(spark, tmp_path):
+    import io
+    import zipfile
+
+    from logsift.functions.edgar import HEADER
+    from logsift.sources.edgar_days import read_day_sources, read_raw_tree
+
+    # Made-up EDGAR lines for the test.
+    a = "1.2.3.abc,2024-04-01,10:00:00,500.0,1.0,0001-24-1,a.htm,200.0,10.0,0.0,0.0,0.0,1.0,0.0,"
+    b = a.replace("a.htm", "b.htm")
+    root = tmp_path / "raw"
+    (root / "n0001" / "2024" / "Qtr2").mkdir(parents=True)
+    (root / "n0001" / "log20240401.csv").write_text(HEADER + "\n" + a + "\n")
+    for day, text in (("20240401", b), ("20240402", b)):
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as zf:
+            zf.writestr(f"log{day}.csv", HEADER + "\r\n" + text + "\r\n")
+            zf.writestr("README.txt", "note")
+        (root / "n0001" / "2024" / "Qtr2" / f"log{day}.zip").write_bytes(buf.getvalue())
+    lines, archives = read_raw_tree(spark, str(root))
+    got = sorted((r["day"].isoformat(), r["source"], r["line_no"], r["value"])
+                 for r in read_day_sources(lines, archives).collect())
+    assert got == [("2024-04-01", "csv", 1, HEADER), ("2024-04-01", "csv", 2, a),
+                   ("2024-04-02", "zip", 1, HEADER), ("2024-04-02", "zip", 2, b)]

@@ -125,11 +125,11 @@ def test_read_lines_numbers_lines_in_text_and_gzip(spark, tmp_path):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
         df = read_lines(spark, str(tmp_path / "logs"), base=str(tmp_path))
-        got = {(r["path"].split("/")[-1], r["line_no"]): r["value"] for r in df.collect()}
+        got = {(r["path"], r["line_no"]): r["value"] for r in df.collect()}
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    want = {("a.log", i + 1): v for i, v in enumerate(lines_a)}
-    want.update({("b.log.gz", 1): "first", ("b.log.gz", 2): "second"})
+    want = {("logs/a.log", i + 1): v for i, v in enumerate(lines_a)}
+    want.update({("logs/b.log.gz", 1): "first", ("logs/b.log.gz", 2): "second"})
     assert got == want
 
 

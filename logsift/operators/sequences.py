@@ -81,3 +81,27 @@ def sessions(
         F.max("_end").alias("session_end"),
         F.sum("_hits").cast("bigint").alias("hits"),
     ).drop("_gid")
+
+
+def session_lengths(sessions_df: DataFrame, hits: str = "hits", start: str = "session_start",
+                    end: str = "session_end") -> DataFrame:
+    """Sessions by size: one row per power-of-two bucket of hits per session.
+
+    ``bucket`` k holds sessions with 2^k to 2^(k+1) - 1 hits (``lo``, ``hi``);
+    per bucket: ``sessions``, their ``hits`` and ``mean_seconds``, the mean
+    time from first to last request.  Long, busy sessions are crawlers; short
+    ones are people.  The bucket is the number of binary digits of the hit
+    count minus one, exact for any count, and the aggregate has at most 64
+    groups.
+    """
+    k = (F.length(F.conv(F.col(hits).cast("string"), 10, 2)) - 1).cast("int")
+    seconds = F.timestamp_diff("SECOND", F.col(start), F.col(end))
+    out = sessions_df.groupBy(k.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum(hits).cast("bigint").alias("hits"),
+        F.avg(seconds).alias("mean_seconds"),
+    )
+    return out.select(
+        "bucket", F.expr("shiftleft(1L, bucket)").alias("lo"), F.expr("shiftleft(1L, bucket + 1) - 1").alias("hi"),
+        "sessions", "hits", "mean_seconds",
+    ).orderBy("bucket")

@@ -220,3 +220,8 @@ def ip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's requests in sessions split by more than 30 idle minutes."""
     r = edgar_records(spark, data_dir).select("ip", edgar_instant(F.col("date"), F.col("time")).alias("instant"))
     return sequences.sessions(r, "ip", "instant", SESSION_GAP_SECONDS)
+
+
+def session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of sessions by hits per session (power-of-two buckets), with mean duration."""
+    return sequences.session_lengths(ip_sessions(spark, data_dir))

@@ -174,6 +174,15 @@ def test_sessions(spark, data_dir, py):
             prev = t
         want[(ip, start, prev, hits)] += 1
     assert Counter(tuple(r) for r in E.ip_sessions(spark, data_dir).collect()) == want
+    buckets = defaultdict(lambda: [0, 0, 0.0])
+    for (ip, start, end, hits), times in want.items():
+        b = buckets[hits.bit_length() - 1]
+        b[0] += times
+        b[1] += hits * times
+        b[2] += (end - start).total_seconds() * times
+    got = [tuple(r) for r in E.session_lengths(spark, data_dir).collect()]
+    assert [g[:5] for g in got] == [(k, 2 ** k, 2 ** (k + 1) - 1, n, h) for k, (n, h, _) in sorted(buckets.items())]
+    assert all(math.isclose(g[5], buckets[g[0]][2] / buckets[g[0]][0]) for g in got)
 
 
 def test_heavy_hitters(spark, data_dir, py):

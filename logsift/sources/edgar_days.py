@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from logsift.operators.joins import join_small
 from logsift.sources.archives import unzip_archives
+from logsift.sources.tables import spread
 
 CSV_PATH = r"^([^/]+)/log([0-9]{8})\.csv$"
 ZIP_PATH = r"^([^/]+)/([0-9]{4})/Qtr([1-4])/log([0-9]{8})\.zip$"
@@ -128,4 +129,7 @@ def read_day_sources(lines: DataFrame, archives: DataFrame, first=None, last=Non
         _day(F.regexp_extract("path", ZIP_PATH, 4)).alias("day"),
         F.lit("zip").alias("source"), "line_no", "value",
     )
-    return csv.select("server", "day", F.lit("csv").alias("source"), "line_no", "value").unionByName(zipped)
+    # Only the lines that go on to be parsed are spread over the cores; the
+    # day listing above aggregates file names where they were read.
+    csv = spread(csv.select("server", "day", F.lit("csv").alias("source"), "line_no", "value"))
+    return csv.unionByName(zipped)

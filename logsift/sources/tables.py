@@ -48,9 +48,10 @@ def read_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "access_lines").select("path", "line_no", "value"))
 
 
-def read_edgar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_edgar_lines(spark: SparkSession, data_dir: str, spread_input: bool = True) -> DataFrame:
     """Staged lines of unzipped EDGAR daily files: ``path``, ``line_no``, ``value``."""
-    return spread(read_table(spark, data_dir, "edgar_lines").select("path", "line_no", "value"))
+    lines = read_table(spark, data_dir, "edgar_lines").select("path", "line_no", "value")
+    return spread(lines) if spread_input else lines
 
 
 def read_edgar_archives(spark: SparkSession, data_dir: str) -> DataFrame:

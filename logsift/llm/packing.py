@@ -95,8 +95,9 @@ def plan_patterns(counts: dict[int, int], capacity: int) -> list[tuple[dict[int,
     demand = np.array([counts[k] for k in lengths], np.int64)
     uneven = demand + np.random.default_rng(0).uniform(0, 1e-3, len(demand))
     columns = np.diag(capacity // lengths).astype(float)
-    for _ in range(50 * len(lengths)):
-        inverse = np.linalg.inv(columns)
+    for turn in range(50 * len(lengths)):
+        if turn % 500 == 0:  # afresh, before small errors add up
+            inverse = np.linalg.inv(columns)
         prices, uses = inverse.sum(axis=0), np.maximum(inverse @ uneven, 0)
         column = _best_filling(lengths, prices, capacity)
         if uses.sum() <= (1 + GAP) * (prices @ uneven) / max(1.0, prices @ column):
@@ -104,7 +105,11 @@ def plan_patterns(counts: dict[int, int], capacity: int) -> list[tuple[dict[int,
         change = inverse @ column
         ratio = np.full(len(uses), np.inf)
         np.divide(uses, change, out=ratio, where=change > 1e-9)
-        columns[:, int(ratio.argmin())] = column
+        out = int(ratio.argmin())
+        columns[:, out] = column
+        row = inverse[out] / change[out]
+        inverse -= change[:, None] * row
+        inverse[out] = row
     uses = np.floor(np.maximum(np.linalg.solve(columns, demand), 0) + 1e-6).astype(np.int64)
     left = demand - columns.astype(np.int64) @ uses
     while (left < 0).any():  # a column whose use was rounded up to nothing left too few

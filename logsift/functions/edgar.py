@@ -78,6 +78,16 @@ def line_pattern(strict: bool = False) -> str:
     return "(?d)^" + ",".join(_java_field(p) for p in fields) + "$"
 
 
+# Decimal digits of other scripts, which the grammar accepts, and their values.
+_OTHER_DIGITS = "".join(c for c in map(chr, range(128, 0x20000)) if c.isdecimal())
+_THEIR_VALUES = "".join(str(int(c)) for c in _OTHER_DIGITS)
+
+
+def _ascii_digits(text: Column) -> Column:
+    """The text with decimal digits of any script as 0-9."""
+    return F.when(text.rlike(r"[^\x00-\x7F]"), F.translate(text, _OTHER_DIGITS, _THEIR_VALUES)).otherwise(text)
+
+
 def _clock_ok(t: Column) -> Column:
     """``HH:mm:ss`` within 00:00:00-23:59:59."""
     h = F.substring(t, 1, 2).try_cast("int")
@@ -116,11 +126,12 @@ def edgar_record(line: Column, strict: bool = False, matched: Column | None = No
     def field(i: int) -> Column:
         return F.get(f, i)
 
-    date = field(1).try_cast("date")
-    code = F.substring_index(field(7), ".", 1).try_cast("int")
-    size_text = field(8)
+    date = _ascii_digits(field(1)).try_cast("date")
+    date = F.when(F.year(date) >= 1, date)
+    code = F.substring_index(_ascii_digits(field(7)), ".", 1).try_cast("int")
+    size_text = _ascii_digits(field(8))
     size = F.when(size_text == "", F.lit(0.0)).otherwise(size_text.try_cast("double"))
-    converted = date.isNotNull() & _clock_ok(field(2)) & code.isNotNull() & size.isNotNull()
+    converted = date.isNotNull() & _clock_ok(_ascii_digits(field(2))) & code.isNotNull() & size.isNotNull()
     ok = matched & F.coalesce(converted, F.lit(False))
     browser = field(14)
     values = {
@@ -141,6 +152,7 @@ def edgar_record(line: Column, strict: bool = False, matched: Column | None = No
 
 def edgar_instant(date: Column, time: Column) -> Column:
     """Wall-clock ``timestamp_ntz`` of a record's own date and time."""
+    time = _ascii_digits(time)
     return F.try_make_timestamp_ntz(
         years=F.year(date), months=F.month(date), days=F.dayofmonth(date),
         hours=F.substring(time, 1, 2).try_cast("int"),

@@ -53,7 +53,7 @@ def unzip_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_sources(spark: SparkSession, data_dir: str, first=None, last=None) -> DataFrame:
     """Lines of each server-day's log, unzipped file preferred over the archive."""
-    return read_day_sources(read_edgar_lines(spark, data_dir, spread_input=False), read_edgar_archives(spark, data_dir),
+    return read_day_sources(read_edgar_lines(spark, data_dir, deal=False), read_edgar_archives(spark, data_dir),
                             first, last)
 
 

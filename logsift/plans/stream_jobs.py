@@ -31,6 +31,13 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return es.read_ingested_stream(spark, f"{base}/out")
 
 
+def stream_text_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse plain text lines as they arrive, save accepted and rejected ones, read both back."""
+    base = fresh_dir(spark, "edgar-text-stream")
+    es.ingest_stream(es.parse_feed(_feed(spark, data_dir).select("value")), f"{base}/out", f"{base}/checkpoint", available_now=True)
+    return es.read_ingested_stream(spark, f"{base}/out", numbered=False)
+
+
 def _running(spark: SparkSession, stream: DataFrame, name: str, keys: list[str]) -> DataFrame:
     base = fresh_dir(spark, name)
     es.run_to_updates(stream, f"{base}/out", f"{base}/checkpoint")

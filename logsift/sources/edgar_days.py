@@ -17,9 +17,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsift.operators.joins import join_small
 from logsift.sources.archives import unzip_archives
-from logsift.sources.tables import spread
+from logsift.sources.tables import dealt
 
 CSV_PATH = r"^([^/]+)/log([0-9]{8})\.csv$"
 ZIP_PATH = r"^([^/]+)/([0-9]{4})/Qtr([1-4])/log([0-9]{8})\.zip$"
@@ -87,23 +86,29 @@ def read_raw_tree(spark, root: str) -> tuple[DataFrame, DataFrame]:
     (numbered with the splittable text reader), and ``root/S/YYYY/QtrQ/*.zip``
     archives a binary-file listing ``path, modification_time, length,
     content``.  Paths are relative to ``root``, so :func:`read_day_sources`
-    applies unchanged.  Only the listing is read eagerly; archive bytes are
+    applies unchanged.  Files and quarter folders that lie in ``root`` itself
+    belong to a server named like ``root``.  Only the listing is read eagerly; archive bytes are
     read when an archive is chosen.
     """
     from logsift.sources.tables import read_lines
 
     base = root.rstrip("/")
-    lines = read_lines(spark, f"{base}/*/log*.csv", base=base)
+    lines = read_lines(spark, base, base=base, names="log*.csv")
     archives = (
         spark.read.format("binaryFile").option("pathGlobFilter", "log*.zip").option("recursiveFileLookup", "true")
         .load(base)
     )
     prefix = F.regexp_replace(F.col("path"), "^.*?" + re.escape(base) + "/", "")
     archives = archives.select(
-        prefix.alias("path"), F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
+        _with_server(prefix, base).alias("path"), F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
         "length", "content",
     )
-    return lines, archives
+    return lines.withColumn("path", _with_server(F.col("path"), base)), archives
+
+
+def _with_server(path: Column, base: str) -> Column:
+    inside = path.rlike(r"^(log[0-9]{8}\.csv|[0-9]{4}/Qtr[1-4]/[^/]+)$")
+    return F.when(inside, F.concat(F.lit(base.rsplit("/", 1)[-1] + "/"), path)).otherwise(path)
 
 
 def read_day_sources(lines: DataFrame, archives: DataFrame, first=None, last=None) -> DataFrame:
@@ -117,13 +122,12 @@ def read_day_sources(lines: DataFrame, archives: DataFrame, first=None, last=Non
     csv_days = csv.select("server", "day").distinct()
     listing = archive_days(archives, first, last)
     use_zip = listing.join(csv_days, ["server", "day"], "left_anti")
-    # One row per archive to open: bounded by the archive listing.
-    chosen = join_small(archives.select("path", "content"), use_zip, "path", how="inner")
-    # Archives are opened in parallel, one task per archive up to the core
-    # count: compressed bytes are the cheapest form of the data to move, and a
+    chosen = archives.select("path", "content").join(use_zip, "path")
+    # Archives are dealt over as many tasks as the session shuffles to, which
+    # Spark then leaves as they are: compressed bytes are the cheapest form of the data to move, and a
     # zip member cannot be split.  Each archive's lines are parsed in the task
     # that unzips them.
-    chosen = chosen.repartition(archives.sparkSession.sparkContext.defaultParallelism, "path")
+    chosen = chosen.repartition(int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
     zipped = unzip_archives(chosen.select("path", "content")).select(
         F.regexp_extract("path", ZIP_PATH, 1).alias("server"),
         _day(F.regexp_extract("path", ZIP_PATH, 4)).alias("day"),
@@ -131,5 +135,5 @@ def read_day_sources(lines: DataFrame, archives: DataFrame, first=None, last=Non
     )
     # Only the lines that go on to be parsed are spread over the cores; the
     # day listing above aggregates file names where they were read.
-    csv = spread(csv.select("server", "day", F.lit("csv").alias("source"), "line_no", "value"))
+    csv = dealt(csv.select("server", "day", F.lit("csv").alias("source"), "line_no", "value"))
     return csv.unionByName(zipped)

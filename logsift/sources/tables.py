@@ -27,15 +27,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a thinly split input at least one partition per core.
+def dealt(df: DataFrame) -> DataFrame:
+    """Deal lines over as many tasks as the session setting ``logsift.input.partitions`` says.
 
-    Parsing is CPU-bound.  A large table already arrives in many splits and
-    is left alone; a table held in a few row groups is dealt round-robin to
-    every core first, which costs one small shuffle.
+    Parsing is CPU-bound, so this helps where a table lies in fewer row groups
+    than there are cores.  Unset, lines are parsed where they are read.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    tasks = df.sparkSession.conf.get("logsift.input.partitions", None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,13 +44,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """CLF lines: ``path``, ``line_no``, ``value``, every row as stored."""
-    return spread(read_table(spark, data_dir, "access_lines").select("path", "line_no", "value"))
+    return dealt(read_table(spark, data_dir, "access_lines").select("path", "line_no", "value"))
 
 
-def read_edgar_lines(spark: SparkSession, data_dir: str, spread_input: bool = True) -> DataFrame:
+def read_edgar_lines(spark: SparkSession, data_dir: str, deal: bool = True) -> DataFrame:
     """Staged lines of unzipped EDGAR daily files: ``path``, ``line_no``, ``value``."""
     lines = read_table(spark, data_dir, "edgar_lines").select("path", "line_no", "value")
-    return spread(lines) if spread_input else lines
+    return dealt(lines) if deal else lines
 
 
 def read_edgar_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +60,10 @@ def read_edgar_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_edgar_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines captured from the live EDGAR feed, as a batch: ``seq``, ``received_at``, ``value``."""
-    return spread(read_table(spark, data_dir, "edgar_feed").select("seq", "received_at", "value"))
+    return dealt(read_table(spark, data_dir, "edgar_feed").select("seq", "received_at", "value"))
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str], base: str | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, paths: str | Sequence[str], base: str | None = None, names: str | None = None) -> DataFrame:
     """Raw text log files as ``path``, ``line_no``, ``value`` (gzip read too).
 
     Lines are read with Spark's splittable text source.  Line numbers are
@@ -73,11 +72,13 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], base: str | None
     file's earlier splits.  The per-split counts are one row per split,
     summed with a small window; no file is ever read by a single task unless
     its compression forbids splitting.  ``path`` is the file's location,
-    relative to ``base`` when given.
+    relative to ``base`` when given.  With ``names``, a pattern, files of
+    that name are read from all folders below ``paths``, maybe none.
     """
     if isinstance(paths, str):
         paths = [paths]
-    raw = spark.read.text(list(paths)).select(
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", names) if names else spark.read
+    raw = reader.text(list(paths)).select(
         "value",
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_start"),
@@ -86,9 +87,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], base: str | None
     splits = raw.groupBy("_file", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("_file", "_start", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
-    from logsift.operators.joins import join_small
-
-    out = join_small(raw, splits, ["_file", "_start"])
+    out = raw.join(splits, ["_file", "_start"])
     path = F.col("_file")
     if base is not None:
         # Spark reports files as URIs (``file:/...``, ``s3a://...``): cut

@@ -10,10 +10,9 @@ from __future__ import annotations
 
 import logging
 import os
-import time
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -26,6 +25,10 @@ log = logging.getLogger(__name__)
 
 FEED_SCHEMA = "seq bigint, received_at timestamp_ntz, value string"
 PARSED_COLUMNS = ("seq", "received_at", "ok", "raw", *RECORD_FIELDS)
+PARSED_SCHEMA = (
+    "ok boolean, raw string, ip string, date date, time string, zone string, cik string, accession string, "
+    "filename string, response_code int, content_size double, idx boolean, browser string"
+)
 DEFAULT_INTERVAL = "30 seconds"
 DEFAULT_RUN_SECONDS = 120
 LATE_AFTER_SECONDS = 600
@@ -74,50 +77,38 @@ def read_socket_lines(spark: SparkSession, host: str = "localhost", port: int =
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Parse each arriving line with the production grammar; headers are rejected.
 
-    ``seq, received_at, ok, raw`` and the 11 record columns.
+    ``feed`` needs only ``value``.  Returns ``seq`` and ``received_at`` where
+    the feed has them, then ``ok, raw`` and the 11 record columns.
     """
-    return edgar_ops.parse_edgar(feed, keep_raw=True).select(*PARSED_COLUMNS)
+    parsed = edgar_ops.parse_edgar(feed, keep_raw=True)
+    return parsed.select(*[c for c in PARSED_COLUMNS if c in parsed.columns])
 
 
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def _run(queries: list[StreamingQuery], available_now: bool, run_seconds: float) -> None:
-    """Wait for the feed to drain (``available_now``) or for ``run_seconds``, then stop."""
-    if available_now:
-        for q in queries:
-            q.awaitTermination()
-    else:
-        deadline = time.monotonic() + run_seconds
-        for q in queries:
-            q.awaitTermination(max(0.0, deadline - time.monotonic()))
-        for q in queries:
-            q.stop()
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
+def _run(query: StreamingQuery, available_now: bool, run_seconds: float) -> None:
+    """Wait for the feed to drain (``available_now``) or for ``run_seconds``; nothing keeps running."""
+    try:
+        query.awaitTermination(None if available_now else run_seconds)
+    finally:
+        query.stop()
 
 
 # ---------------------------------------------------------------- ingest
 
 def start_ingest(parsed: DataFrame, out_dir: str, checkpoint_dir: str, interval: str = DEFAULT_INTERVAL,
-                 available_now: bool = False) -> list[StreamingQuery]:
+                 available_now: bool = False) -> StreamingQuery:
     """Continuously save accepted records and rejected lines to two outputs.
 
-    Each output is its own checkpointed Parquet file sink, so each is
-    exactly-once and restarts resume where they stopped.  The source is
-    replayable, so the two queries read it independently; the rejected
-    output needs only the validation part of the parse.
+    One query parses each line once and writes it to ``out_dir/ok=true`` or
+    ``out_dir/ok=false``.  The checkpointed file sink is exactly-once, so a
+    restart on a replayable source neither loses nor repeats lines.
     """
-    accepted = parsed.where(F.col("ok")).select("seq", "received_at", "raw", *RECORD_FIELDS)
-    rejected = parsed.where(~F.col("ok")).select("seq", "received_at", "raw")
-    queries = []
-    for name, df in (("accepted", accepted), ("rejected", rejected)):
-        w = df.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/{name}").option(
-            "checkpointLocation", f"{checkpoint_dir}/{name}")
-        queries.append(_trigger(w, available_now, interval).start())
-    return queries
+    w = parsed.writeStream.format("parquet").outputMode("append").partitionBy("ok").option("path", out_dir).option(
+        "checkpointLocation", checkpoint_dir)
+    return _trigger(w, available_now, interval).start()
 
 
 def ingest_stream(parsed: DataFrame, out_dir: str, checkpoint_dir: str, interval: str = DEFAULT_INTERVAL,
@@ -126,23 +117,16 @@ def ingest_stream(parsed: DataFrame, out_dir: str, checkpoint_dir: str, interval
     _run(start_ingest(parsed, out_dir, checkpoint_dir, interval, available_now), available_now, run_seconds)
 
 
-def read_ingested_stream(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Both outputs of the stream ingest read back: one row per feed row."""
-    acc_schema = "seq bigint, received_at timestamp_ntz, raw string, ip string, date date, time string, " \
-                 "zone string, cik string, accession string, filename string, response_code int, " \
-                 "content_size double, idx boolean, browser string"
-    parts = []
-    if path_exists(spark, f"{out_dir}/accepted"):
-        parts.append(spark.read.schema(acc_schema).parquet(f"{out_dir}/accepted").withColumn("ok", F.lit(True)))
-    if path_exists(spark, f"{out_dir}/rejected"):
-        rej = spark.read.schema("seq bigint, received_at timestamp_ntz, raw string").parquet(f"{out_dir}/rejected")
-        parts.append(rej.withColumn("ok", F.lit(False)))
-    if not parts:
-        return spark.createDataFrame([], f"{acc_schema}, ok boolean").select(*PARSED_COLUMNS)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out.select(*PARSED_COLUMNS)
+def read_ingested_stream(spark: SparkSession, out_dir: str, numbered: bool = True) -> DataFrame:
+    """Both outputs of the stream ingest read back: one row per feed row.
+
+    ``numbered``: the feed had ``seq`` and ``received_at``.
+    """
+    schema = ("seq bigint, received_at timestamp_ntz, " if numbered else "") + PARSED_SCHEMA
+    if not path_exists(spark, out_dir):
+        return spark.createDataFrame([], schema)
+    columns = PARSED_COLUMNS if numbered else PARSED_COLUMNS[2:]
+    return spark.read.schema(schema).parquet(out_dir).select(*columns)
 
 
 # ---------------------------------------------------------------- running counts
@@ -267,7 +251,7 @@ def run_to_updates(stream: DataFrame, out_dir: str, checkpoint_dir: str, availab
         _write_batch(batch, out_dir, batch_id)
 
     w = stream.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
-    _run([_trigger(w, available_now, interval).start()], available_now, run_seconds)
+    _run(_trigger(w, available_now, interval).start(), available_now, run_seconds)
 
 
 def read_latest(spark: SparkSession, out_dir: str, schema: StructType, keys: list[str]) -> DataFrame:
@@ -286,7 +270,7 @@ def run_to_files(stream: DataFrame, path: str, checkpoint_dir: str, available_no
     """Run an append-mode streaming query into an exactly-once Parquet file sink."""
     w = stream.writeStream.format("parquet").outputMode("append").option("path", path).option(
         "checkpointLocation", checkpoint_dir)
-    _run([_trigger(w, available_now, interval).start()], available_now, run_seconds)
+    _run(_trigger(w, available_now, interval).start(), available_now, run_seconds)
 
 
 # ---------------------------------------------------------------- committed micro-batch outputs
@@ -307,12 +291,13 @@ def _write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
     is skipped; an attempt that died before its commit is never read.
     """
     spark = df.sparkSession
-    if _committed(spark, out_dir).where(F.col("batch") == batch_id).limit(1).count():
+    commit = f"{out_dir}/_commits/{batch_id}"
+    if path_exists(spark, f"{commit}/_SUCCESS"):
         return
     attempt = uuid.uuid4().hex
     df.write.mode("errorifexists").parquet(f"{out_dir}/data/batch={batch_id}/attempt={attempt}")
-    spark.createDataFrame([(batch_id, attempt)], "batch bigint, attempt string").coalesce(1).write.mode(
-        "errorifexists").parquet(f"{out_dir}/_commits/{batch_id}-{attempt}")
+    spark.createDataFrame([(batch_id, attempt)], "batch bigint, attempt string").coalesce(1).write.mode("append").option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(commit)
 
 
 def read_batches(spark: SparkSession, out_dir: str, schema: str | StructType) -> DataFrame:
@@ -329,37 +314,30 @@ def read_batches(spark: SparkSession, out_dir: str, schema: str | StructType) ->
 
 # ---------------------------------------------------------------- de-duplication
 
-def dedup_batch_writer(out_dir: str, header: str = HEADER):
-    """A ``foreachBatch`` function keeping the first arrival of each distinct line.
+def first_arrivals(feed: DataFrame, header: str = HEADER) -> DataFrame:
+    """Each distinct line with the smallest ``seq`` it arrived under, header lines left out.
 
-    Within a micro-batch the copy with the smallest ``seq`` is chosen with a
-    partial aggregate; lines written by earlier micro-batches are removed with
-    an anti-join against the output.  Outputs are committed per micro-batch,
-    so restarts neither repeat nor lose lines.
+    A running minimum, so batch boundaries and the order of arrival don't
+    matter.  The state holds every distinct line; the session's state store
+    keeps it on disk.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = (
-            batch.where(~F.col("value").eqNullSafe(F.lit(header)))
-            .groupBy("value").agg(F.min(F.struct("seq", "received_at")).alias("f"))
-            .select("f.seq", "f.received_at", "value")
-        )
-        seen = read_batches(spark, out_dir, FEED_SCHEMA).where(F.col("batch") < batch_id).select("value")
-        _write_batch(first.join(seen, "value", "left_anti").select("seq", "received_at", "value"), out_dir, batch_id)
-
-    return write
+    return (
+        feed.where(~F.col("value").eqNullSafe(F.lit(header)))
+        .groupBy("value").agg(F.min(F.struct("seq", "received_at")).alias("first"))
+        .select("first.seq", "first.received_at", "value")
+    )
 
 
 def dedup_stream(feed: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True,
                  interval: str = DEFAULT_INTERVAL, run_seconds: float = DEFAULT_RUN_SECONDS) -> None:
     """Continuously write the feed without lines resent after a feeder restart."""
-    w = feed.writeStream.foreachBatch(dedup_batch_writer(out_dir)).option("checkpointLocation", checkpoint_dir)
-    _run([_trigger(w, available_now, interval).start()], available_now, run_seconds)
+    run_to_updates(first_arrivals(feed), out_dir, checkpoint_dir, available_now, interval, run_seconds)
 
 
 def read_deduplicated(spark: SparkSession, out_dir: str) -> DataFrame:
     """The de-duplicated feed written by :func:`dedup_stream`."""
-    return read_batches(spark, out_dir, FEED_SCHEMA).select("seq", "received_at", "value")
+    schema = spark.createDataFrame([], FEED_SCHEMA).schema
+    return read_latest(spark, out_dir, schema, ["value"]).select("seq", "received_at", "value")
 
 
 # ---------------------------------------------------------------- preview
@@ -378,18 +356,15 @@ def preview_batch_writer(out_dir: str, n: int = 3):
     micro-batch so that they can be read back.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        views = {
-            "parsed": batch,
-            "accepted": batch.where(F.col("ok")),
-            "rejected": batch.where(~F.col("ok")),
-        }
-        rows = None
-        for kind, df in views.items():
-            first = df.orderBy("seq").limit(n).select(F.lit(kind).alias("kind"), *PARSED_COLUMNS)
-            log.info("batch %s, first %s %s rows", batch_id, n, kind)
-            first.show(n, truncate=False)
-            rows = first if rows is None else rows.unionByName(first)
-        _write_batch(rows, out_dir, batch_id)
+        place = F.row_number().over(Window.partitionBy("ok").orderBy("seq"))
+        heads = batch.withColumn("place", place).where(F.col("place") <= n).drop("place").orderBy("seq").collect()
+        # The first rows of all are among the first of each kind.
+        views = {"parsed": heads, "accepted": [r for r in heads if r["ok"]], "rejected": [r for r in heads if not r["ok"]]}
+        rows = [(kind, *(r[c] for c in PARSED_COLUMNS)) for kind, found in views.items() for r in found[:n]]
+        shown = batch.sparkSession.createDataFrame(rows, PREVIEW_SCHEMA)
+        log.info("batch %s, first %s rows of each kind", batch_id, n)
+        shown.show(3 * n, truncate=False)
+        _write_batch(shown, out_dir, batch_id)
 
     return write
 

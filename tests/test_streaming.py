@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -163,7 +164,9 @@ def test_watermark_finalises_windows_and_drops_very_late_lines(spark, tmp_path):
         for t in times:
             rows.append({"seq": seq, "received_at": at, "value": line(t)})
             seq += 1
-        pq.write_table(pa.Table.from_pylist(rows, schema=schema), src / f"part-{i}.parquet")
+        part = src / f"part-{i}.parquet"
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), part)
+        os.utime(part, (1_700_000_000 + i, 1_700_000_000 + i))  # the stream takes files in the order of these times
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     stream = es.windowed_hits(es.parse_feed(es.read_feed_stream(spark, str(src), max_files_per_trigger=1)))
     es.run_to_files(stream, out, ck)

@@ -63,18 +63,17 @@ def schedule(shares: dict[str | None, int]) -> list[tuple[str | None, int, int]]
 def mix_sources(docs: DataFrame, weights: dict[str | None, float], block: int = 8, cycle: int = CYCLE) -> DataFrame:
     """Give each document a slot, so that sources interleave by their weights.
 
-    ``docs`` needs ``doc_id`` and ``source``; a null source is a source like
-    others. Adds ``mix_slot``, the place of the document's block of ``block``
+    ``docs`` needs ``doc_id`` and ``source``; other columns are ignored, and a
+    null source is a source like others. Returns both for every row, with
+    ``mix_slot``, the place of the document's block of ``block``
     documents in the mix, and ``in_mix``: whether every source still has
     blocks for its slots up to there. Documents with ``in_mix`` hold the
     target weights; later ones wait for another epoch. Sources without a
-    positive weight have a null slot and aren't in the mix. All rows and
-    columns are returned; columns of ``docs`` with the new names are replaced.
+    positive weight have a null slot and aren't in the mix.
 
     The schedule of one cycle is made on the driver; its length is
     ``cycle``, or the number of sources if there are more. Documents are
-    ranked within their source in the order of a hash of ``doc_id``. All
-    columns are stored once on the way, so pass only those that are needed.
+    ranked within their source in the order of a hash of ``doc_id``.
     """
     spark, shares = docs.sparkSession, whole_shares(weights, cycle)
     length = sum(shares.values())
@@ -83,7 +82,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float], block: int =
         "slot_source string, cycle_block long, slot long, share long",
     )
     per_source = spark.createDataFrame(list(shares.items()), "share_source string, share long")
-    docs = docs.drop("mix_slot", "in_mix")
+    docs = docs.select("doc_id", "source")
     placed = ranked(docs.withColumn("mix_order", F.xxhash64("doc_id")), "source", ["mix_order", "doc_id"], "mix_rank")
     placed = (
         placed.join(F.broadcast(per_source), F.col("source").eqNullSafe(F.col("share_source")), "left")
@@ -97,7 +96,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float], block: int =
     end = _first_missing_slot(docs, slots, block, length)
     return (
         placed.crossJoin(F.broadcast(end)).withColumn("in_mix", F.coalesce(F.col("mix_slot") < F.col("end"), F.lit(False)))
-        .select(*docs.columns, "mix_slot", "in_mix")
+        .select("doc_id", "source", "mix_slot", "in_mix")
     )
 
 

@@ -162,16 +162,20 @@ def redact(docs: DataFrame) -> DataFrame:
     column ``n_chars`` is set to the new length. Other columns, and texts
     without personal data, stay as they are.
     """
-    spans = find_personal_data(docs).where("size(spans) > 0").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "redacted_id")
-    joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("redacted_id")), "left").drop("redacted_id")
+    name = max(docs.columns, key=len) + "_spans"  # longer than any column, so a new one
+    spans = (
+        find_personal_data(docs).where("size(spans) > 0").dropDuplicates(["doc_id"])
+        .select(F.col("doc_id").alias(f"{name}_id"), F.col("spans").alias(name))
+    )
+    joined = docs.join(spans, docs["doc_id"].eqNullSafe(F.col(f"{name}_id")), "left").drop(f"{name}_id")
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _ in blocks(batches, "text"):
             texts = [
                 _replaced(text, found) if text and found else text
-                for text, found in zip(rows.column("text").to_pylist(), rows.column("spans").to_pylist(), strict=True)
+                for text, found in zip(rows.column("text").to_pylist(), rows.column(name).to_pylist(), strict=True)
             ]
-            rows = rows.drop_columns("spans")
+            rows = rows.drop_columns(name)
             yield rows.set_column(rows.schema.get_field_index("text"), rows.schema.field("text"), pa.array(texts, rows.schema.field("text").type))
 
     redacted = joined.mapInArrow(replace, docs.schema)

@@ -58,13 +58,13 @@ def range_counts(size: int, percent: int) -> tuple[tuple[int, int], ...]:
     """``(class, hash ranges)`` under which a set of this size is listed.
 
     A set is listed in its own class and in the classes of larger sets that
-    may be similar. With one range more than two sets have differences, they
-    agree in one range at least.
+    may be similar. There are a quarter more ranges than two sets may have
+    differences, so that ranges with few shingles can be left out.
     """
     own, last = size_class(size)[0], size_class(size * 100 // percent)[0]
     found, high = [], size_class(size)[1]
     for number in range(own, last + 1):
-        found.append((number, most_differences(2 * high, percent) + 1))
+        found.append((number, (most_differences(2 * high, percent) + 1) * 5 // 4))
         high = size_class(high + 1)[1]
     return tuple(found)
 
@@ -82,14 +82,26 @@ def small_set_bound(percent: int) -> int:
 
 
 def range_keys(hashes: np.ndarray, percent: int) -> list[np.ndarray]:
-    """A key for each hash range of each class, from the sorted hashes in it."""
+    """A key for the fullest hash ranges of each class, from the sorted hashes in them.
+
+    Each difference between two similar sets spoils one range at most. Every
+    set lists one range more than it may have differences, and all others that
+    are as full. Of two sets, take the one that stops at fuller ranges: one of
+    its ranges is unspoilt, and the other set lists this range too. Ranges
+    with one or two shingles, which a common phrase may fill, are thus rarely
+    listed.
+    """
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(hashes))))
-    keys = []
-    for number, count in range_counts(len(hashes), percent):
+    size, keys = len(hashes), []
+    differences = most_differences(size + size * 100 // percent, percent)
+    for number, count in range_counts(size, percent):
         edges = np.arange(1, count, dtype=np.uint64) * np.uint64((1 << 64) // count)
-        cuts = np.concatenate(([0], np.searchsorted(hashes, edges), [len(hashes)]))
-        places = np.arange(count, dtype=np.uint64) + np.uint64(number << 32)
-        keys.append(mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ mix(places)))
+        cuts = np.concatenate(([0], np.searchsorted(hashes, edges), [size]))
+        full = np.diff(cuts)
+        least = np.sort(full)[-min(differences + 1, count)]
+        listed = np.flatnonzero(full >= least)
+        places = listed.astype(np.uint64) + np.uint64(number << 32)
+        keys.append(mix((sums[cuts[listed + 1]] - sums[cuts[listed]]) ^ mix(places)))
     return keys
 
 

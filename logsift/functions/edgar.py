@@ -85,7 +85,7 @@ _THEIR_VALUES = "".join(str(int(c)) for c in _OTHER_DIGITS)
 
 def _ascii_digits(text: Column) -> Column:
     """The text with decimal digits of any script as 0-9."""
-    return F.when(text.rlike(r"[^\x00-\x7F]"), F.translate(text, _OTHER_DIGITS, _THEIR_VALUES)).otherwise(text)
+    return F.when(F.octet_length(text) > F.length(text), F.translate(text, _OTHER_DIGITS, _THEIR_VALUES)).otherwise(text)
 
 
 def _clock_ok(t: Column) -> Column:

@@ -78,7 +78,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         files.groupBy("block").agg(F.max(F.col("block_start") + F.size("ids")).alias("n"))
         .select("block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     )
-    return files.join(starts, "block").select("doc_id", (F.col("before") + F.col("block_start")).alias("start"), "ids")
+    return files.join(F.broadcast(starts), "block").select("doc_id", (F.col("before") + F.col("block_start")).alias("start"), "ids")
 
 
 def token_digests(tokens: DataFrame) -> DataFrame:

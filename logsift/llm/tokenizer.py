@@ -13,6 +13,10 @@ REMEMBERED_WORDS = 1_000_000
 
 #: A single space between two other characters always starts a new token.
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: Latin letters, and ASCII punctuation.
+_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ɏ", r"!-/:-@\[-`{-~"
+#: Words of Latin letters and then punctuation, perhaps the first of a line.
+_SIMPLE_WORD = re.compile(f"(\n?)([{_LETTERS}]+)([{_MARKS}]*)")
 _LOADED: dict[int, Encoder] = {}
 
 
@@ -32,24 +36,31 @@ def encoder(content: str) -> Encoder:
 class Encoder:
     """Encodes texts word by word with a byte-level BPE tokenizer.
 
-    Such a tokenizer never joins what stands before and after a single space,
-    so the ids of a text are those of its words, each with the space before
-    it. Words recur, and each distinct one is encoded once.
+    Such a tokenizer never joins what stands before and after the start of
+    white space, so the ids of a text are those of its words, each with the
+    space or line end before it. Words recur, and each distinct one is encoded
+    once.
     """
 
     def __init__(self, content: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_str(content)
         self._words: dict[str, bytes] = {}
-        self._line_end = self._tokenizer.encode("\n", add_special_tokens=False).ids[0]
+        self._line_end = self._encode(["\n"])[0]
+        # Runs of letters are never split, so they only need the byte alphabet, not the search for tokens' ends.
+        in_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        letters = re.findall(f"[ \n{_LETTERS}]", "".join(map(chr, range(0x250))))
+        self._alphabet = {ord(x): in_bytes(x)[0][0] for x in letters}
+        self._letters = Tokenizer.from_str(content)
+        self._letters.pre_tokenizer = pre_tokenizers.Split(self._alphabet[ord("\n")], "isolated")
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without special tokens added."""
-        split = [t.split(" ") for t in texts]
+        split = [t.replace("\n", " \n").replace("\n \n", "\n\n").split(" ") for t in texts]
         new = set().union(*(words[1:] for words in split))
-        fresh = new - self._words.keys()
+        fresh = {w for w in new if w not in self._words}  # a set difference would go through all remembered words
         if len(self._words) + len(fresh) > REMEMBERED_WORDS:
             self._words, fresh = {}, new
         self._learn(fresh)
@@ -67,20 +78,36 @@ class Encoder:
         return found
 
     def _learn(self, new: set[str]) -> None:
-        """Encode words, but for those that begin or end with white space.
-
-        Words without white space go into one text with line ends between
-        them, where a line end is a token of its own.
-        """
-        plain = [w for w in new if w.split(None, 1) == [w]]
-        if plain:
-            ids = np.frombuffer(self._encode(["\n".join(" " + w for w in plain) + "\n"])[0], np.uint32)
-            ends = np.flatnonzero(ids == self._line_end)
-            starts = np.concatenate(([0], ends[:-1] + 1)) * 4
-            whole = ids.tobytes()
-            self._words.update({w: whole[a:b] for w, a, b in zip(plain, starts.tolist(), (ends * 4).tolist(), strict=True)})
-        others = [w for w in new.difference(plain) if w and not w[0].isspace() and not w[-1].isspace()]
-        self._words.update(zip(others, self._encode([" " + w for w in others]), strict=True))
+        """Encode words, but for those that end with white space, or begin with any but a line end."""
+        simple, others = [], []
+        for word in new:
+            if match := _SIMPLE_WORD.fullmatch(word):
+                simple.append((word, *match.groups()))
+            elif word and not word[-1].isspace() and (word[0] == "\n" or not word[0].isspace()):
+                others.append(word)
+        self._words.update(zip(others, self._encode([w if w[0] == "\n" else " " + w for w in others]), strict=True))
+        inner = list({letters for _, line_end, letters, _ in simple if not line_end and letters not in self._words})
+        self._words.update(zip(inner, self._encode_letters([" " + x for x in inner]), strict=True))
+        first = list({letters for _, line_end, letters, _ in simple if line_end})
+        firsts = dict(zip(first, self._encode_letters(first), strict=True))
+        marks = list({x[3] for x in simple})
+        after = dict(zip(marks, self._encode(marks), strict=True))
+        for word, line_end, letters, mark in simple:
+            if line_end:
+                self._words[word] = self._line_end + firsts[letters] + after[mark]
+            elif mark:
+                self._words[word] = self._words[letters] + after[mark]
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """The ids of runs of letters, encoded as one text with line ends between them."""
+        if not words:
+            return []
+        text = ("\n".join(words) + "\n").translate(self._alphabet)
+        whole = self._letters.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        ids = np.array(whole, np.uint32)
+        ends = np.flatnonzero(ids == np.frombuffer(self._line_end, np.uint32)[0])
+        starts, joined = np.concatenate(([0], ends[:-1] + 1)) * 4, ids.tobytes()
+        return [joined[a:b] for a, b in zip(starts.tolist(), (ends * 4).tolist(), strict=True)]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.llm.ranking import ranked
+from logsift.llm.storage import stored
 from logsift.llm.textscan import blocks
 from logsift.llm.tokenizer import encoder, read_tokenizer
 
@@ -60,7 +61,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, sequence: i
     sequence (``plan_patterns``), and the pieces of each length, ranked by
     document, then take the patterns' places for that length in turn.
     """
-    pieces = cut_documents(docs, tokenizer, end_id, sequence).withColumn("steps", F.ceil(F.col("length") / STEP))
+    # Stored, since ranking reads its input twice and encoding is what costs most.
+    pieces = stored(cut_documents(docs, tokenizer, end_id, sequence), "pieces").withColumn("steps", F.ceil(F.col("length") / STEP))
     placed = ranked(pieces, "steps", ["doc_id", "start"], "rank")
     counts = {int(r.steps): int(r.n) for r in placed.groupBy("steps").agg(F.count("*").alias("n")).collect()}
     places = docs.sparkSession.createDataFrame(

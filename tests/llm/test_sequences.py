@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from logsift.llm import mixing, neighbours, packing, token_files
+from logsift.llm.tokenizer import encoder, read_tokenizer
 
 TEXTS = ["Some words here", None, "", "a  b \n c\td ", " é　x", "word " * 3000, "same", "same", "x <|endoftext|> y"]
 
@@ -33,6 +34,16 @@ def documents(spark):
     return spark.createDataFrame([(i * 3, t, 1, 2) for i, t in enumerate(TEXTS)], "doc_id long, text string, rank int, ids int")
 
 
+def test_word_wise_ids_are_those_of_whole_texts(tokenizer):
+    from tokenizers import Tokenizer
+
+    pick = random.Random(5)
+    parts = ["a", "Bé", " ", "  ", "\n", "\n\n", "'s", "'", ".", "_", "x2", "don't", "\t", "\r\n", "×", "日本", "\xa0", "ɏ", "Ċ", "Ж", "<|endoftext|>"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 12))) for _ in range(5000)]
+    whole = Tokenizer.from_file(tokenizer).encode_batch(texts, add_special_tokens=False)
+    assert [x.tolist() for x in encoder(read_tokenizer(tokenizer)).ids(texts)] == [x.ids for x in whole]
+
+
 def test_token_files_round_trip(spark, tokenizer, tmp_path):
     token_files.write_token_files(documents(spark), str(tmp_path / "ids"), tokenizer, end_id=2)
     rows = sorted(token_files.read_token_files(spark, str(tmp_path / "ids")).collect(), key=lambda r: r.doc_id)

@@ -68,8 +68,10 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float], block: int =
     ``mix_slot``, the place of the document's block of ``block``
     documents in the mix, and ``in_mix``: whether every source still has
     blocks for its slots up to there. Documents with ``in_mix`` hold the
-    target weights; later ones wait for another epoch. Sources without a
-    positive weight have a null slot and aren't in the mix.
+    target weights. After them, the slots of a source that has run out stay
+    empty, so that the others go on in proportion to their own weights. A
+    source's last block may have fewer documents. Sources without a positive
+    weight have a null slot and aren't in the mix.
 
     The schedule of one cycle is made on the driver; its length is
     ``cycle``, or the number of sources if there are more. Documents are
@@ -101,8 +103,8 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float], block: int =
 
 
 def _first_missing_slot(docs: DataFrame, slots: DataFrame, block: int, length: int) -> DataFrame:
-    """One row: the first slot for which its source has no whole block left."""
-    blocks = docs.groupBy("source").agg(F.floor(F.count("*") / block).alias("blocks"))
+    """One row: the first slot for which its source has no block left."""
+    blocks = docs.groupBy("source").agg(F.ceil(F.count("*") / block).alias("blocks"))
     runs = F.floor(F.coalesce("blocks", F.lit(0)) / F.col("share"))
     left = F.coalesce("blocks", F.lit(0)) % F.col("share")
     turn = runs + F.when(F.col("cycle_block") < left, 1).otherwise(0)

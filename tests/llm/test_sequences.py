@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from logsift.llm import mixing, neighbours, packing, token_files
 from logsift.llm.tokenizer import encoder, read_tokenizer
 
@@ -100,6 +101,15 @@ def test_mix_holds_weights_until_a_source_ends(spark):
     assert mixing.mix_sources(empty, mixing.tempered_weights(empty)).count() == 0
 
 
+def test_small_sources_cost_the_others_no_documents(spark):
+    sources = ["a"] * 300 + ["b"] * 101 + [None] * 3 + ["c"]
+    docs = spark.createDataFrame([(i, f"text {i}", s) for i, s in enumerate(sources)], "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_by_source(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text, r.source) for r in mixed) == [(i, f"text {i}", s) for i, s in enumerate(sources)]
+    slots = mixing.mix_sources(docs, {"a": 0.5, "b": 0.4, None: 0.05, "c": 0.05}, cycle=20).where("source in ('a', 'b')").orderBy("mix_slot").collect()
+    assert 70 <= sum(r.source == "b" for r in slots[:180]) <= 90
+
+
 def test_neighbours_of_grouped_vectors(spark):
     make = np.random.default_rng(4)
     vectors = make.normal(size=(40, 16))[make.integers(0, 40, 1500)] + 0.4 * make.normal(size=(1500, 16))

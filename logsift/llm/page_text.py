@@ -22,6 +22,8 @@ _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+
 
 #: Elements whose text is never shown, or is no text.
 SILENT = frozenset("script style noscript template title textarea select option button svg iframe object audio video canvas".split())
+#: Silent elements that hold plain characters up to their own closing tag, whatever looks like markup in them.
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in ("script", "style", "textarea", "title", "iframe")}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
@@ -84,15 +86,21 @@ def page_blocks(source: str) -> list[Block]:
         found[-1].parts.append(text)
         found[-1].linked += len(text) * top.link
 
-    for m in _MARKUP.finditer(source):
+    seen = 0
+    while m := _MARKUP.search(source, seen):
+        seen = m.end()
         closing, tag, rest = (m[1], m[2], m[3]) if m[2] else (m[4], m[5], m[6])
         tag = (tag or "").lower()
+        if tag in RAW_END and not closing and not rest.endswith("/"):
+            end = RAW_END[tag].search(source, seen)
+            if end or not skip:
+                seen = end.end() if end else len(source)
         if skip:
             if closing and tag == skip:
-                skip, at = "", m.end()
+                skip, at = "", seen
             continue
         add(source[at : m.start()])
-        at = m.end()
+        at = seen
         if not tag:
             continue
         if tag == "br":
@@ -104,7 +112,7 @@ def page_blocks(source: str) -> list[Block]:
             if depth:
                 del stack[depth:]
         elif tag in SILENT:
-            skip = "" if rest.endswith("/") else tag
+            skip = "" if rest.endswith("/") or tag in RAW_END else tag
         elif tag not in VOID:
             if tag in BLOCKS and stack[-1].tag not in BLOCKS:  # a paragraph ends where the next block begins
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag in BLOCKS), 0)

@@ -141,6 +141,14 @@ def test_page_text_keeps_the_article(spark):
     assert got[1] == want and got[2] == want and got[3] == got[4] == ""
 
 
+@pytest.mark.parametrize("silent", [
+    "<script>for(i=0;i<n;i++){f(i)}</script>", "<SCRIPT>a='<!--';b<c</Script >", "<style>a{content:'<b'}</style>", "<textarea>x<y \"</textarea>",
+    "<svg><style>a{b:'<c'}</style><path d='M0'/></svg>", "<noscript><title>1<n</title></noscript>", "<script src='a.js'></script>"])
+def test_page_text_goes_on_after_silent_elements(silent):
+    page = "<article><p>Words before it, in a sentence.</p>{}<p>Words after it, in a sentence.</p></article><script>g()</script><p>"
+    assert page_text.main_text(page.format(silent)) == "Words before it, in a sentence.\nWords after it, in a sentence."
+
+
 def test_label_blocks_is_the_cheapest_labelling():
     pick = random.Random(2)
     for _ in range(60):

@@ -30,13 +30,22 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "head header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Words in the class, id or role of an element that holds no article text.
+#: Whole class names, ids and roles of elements that hold no article text. Parts of names prove nothing: "has-sidebar" is often the whole page.
 OTHER_NAMES = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disclaimer footer header login menu "
-    "modal nav navbar navigation newsletter notice notification pagination popup promo promoted related replies reply respond search share "
-    "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement banner breadcrumb breadcrumbs cookie cookies consent disclaimer footer header login menu "
+    "modal nav navbar navigation newsletter notice notification pagination popup promo promoted related search share "
+    "sharing sidebar signup social sponsor sponsored subscribe toolbar widget "
+    "ad-banner ad-container ad-slot ad-wrapper adsbygoogle cookie-banner cookie-bar cookie-consent cookie-notice login-form main-menu main-nav "
+    "main-navigation nav-links nav-menu newsletter-signup page-footer post-navigation related-articles related-posts search-form share-buttons "
+    "site-footer site-header site-nav site-navigation social-links social-share widget-area".split()
 )
-OTHER_TAGS = frozenset("nav aside footer form dialog menu".split())
+#: The same for readers' remarks, each of which may be an article element.
+REMARK_NAMES = frozenset(
+    "comment comments replies reply respond comment-form comment-list comment-respond comments-area comments-list comments-section".split())
+#: Elements that hold no article text, even around an article element.
+OTHER_TAGS = frozenset("nav aside footer dialog menu".split())
+#: Elements that hold the article, whatever their names say.
+HOLDERS = frozenset("html body main article".split())
 
 #: What a block's features add to the log-odds that it is article text.
 WEIGHTS = {"bias": 0.3, "article": 5.0, "outside": -6.0, "other": -12.0, "links": -4.0, "length": 0.35, "sentence": 0.8, "heading": 0.5}
@@ -63,13 +72,20 @@ class _Element:
     number: int
     article: bool
     other: bool
+    apart: bool
     link: bool
 
 
+def _names_article(name: str) -> bool:
+    """Whether a class name, id or role is that of an article: "article-body", but not "article-sidebar"."""
+    words = set(re.split(r"[^a-z]+", name))
+    return bool(words & {"article", "main"}) and not words & (OTHER_NAMES | REMARK_NAMES)
+
+
 def page_blocks(source: str) -> list[Block]:
     """The blocks of a page in order, with decoded text and single spaces."""
     found: list[Block] = []
-    stack = [_Element("", 0, False, False, False)]
+    stack = [_Element("", 0, False, False, False, False)]
     number, at, fresh, skip = 0, 0, True, ""
 
     def add(raw: str) -> None:
@@ -80,7 +96,7 @@ def page_blocks(source: str) -> list[Block]:
         if fresh:
             parent = next(e for e in reversed(stack) if e.tag in BLOCKS or not e.tag)
             holder = stack[stack.index(parent) - 1].number if parent.tag[:1] in ("p", "h", "l") and len(stack) > 1 else parent.number
-            found.append(Block(holder, top.article, top.other, parent.tag in ("h1", "h2", "h3", "h4", "h5", "h6")))
+            found.append(Block(holder, top.article, top.other or top.apart, parent.tag in ("h1", "h2", "h3", "h4", "h5", "h6")))
             fresh = False
         text = html.unescape(raw)
         found[-1].parts.append(text)
@@ -122,10 +138,14 @@ def page_blocks(source: str) -> list[Block]:
                 stack.pop()
             number += 1
             top = stack[-1]
-            names = {w for x in _NAMES.findall(rest) for w in re.split(r"[^a-z]+", "".join(x).lower())}
-            article = top.article or tag in ("article", "main") or bool(names & {"article", "main"})
-            other = top.other or tag in OTHER_TAGS or tag == "header" and not top.article or bool(names & OTHER_NAMES)
-            stack.append(_Element(tag, number, article, other, top.link or tag == "a"))
+            names = {re.sub("[-_]+", "-", w).rstrip("-0123456789") for x in _NAMES.findall(rest) for w in "".join(x).lower().split()}
+            article = top.article or tag in ("article", "main") or any(map(_names_article, names))
+            marks = set() if tag in HOLDERS else names | {tag}
+            apart = top.apart or tag in OTHER_TAGS or bool(marks & REMARK_NAMES)
+            # The nearest element counts: an article or main element ends what those around it say.
+            inherited = top.other and tag not in ("article", "main") and "main" not in names
+            other = inherited or tag == "form" or bool(marks & OTHER_NAMES - ({"header"} if top.article else set()))
+            stack.append(_Element(tag, number, article, other, apart, top.link or tag == "a"))
     if not skip:
         add(source[at:])
     for block in found:

@@ -149,6 +149,17 @@ def test_page_text_goes_on_after_silent_elements(silent):
     assert page_text.main_text(page.format(silent)) == "Words before it, in a sentence.\nWords after it, in a sentence."
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'>{}</body>", "<body class=search><div>{}</div></body>", "<div class='content no-sidebar'>{}</div>",
+    "<article class='post has-comments'>{}</article>", "<form id=login><main class=menu>{}</main></form>", "<div class=widget><article>{}</article></div>",
+    "<article>{}<ul class='related'><li>Another story, told at some length.</ul></article>",
+    "<main>{}<ol class=comment-list><li class=comment><article class=comment-body>A long remark by a reader, to be left out.</article></ol></main>",
+    "<main>{}</main><div class='site-footer'>Written by us, in this town.</div><div id=sidebar_2>Other things to read, every day.</div>"])
+def test_page_text_goes_by_whole_names(page):
+    body = "<div class='entry-header'><h1>A heading</h1></div><p>Some words of the article, long enough to be a sentence.</p>"
+    assert page_text.main_text(page.format(body)) == "A heading\nSome words of the article, long enough to be a sentence."
+
+
 def test_label_blocks_is_the_cheapest_labelling():
     pick = random.Random(2)
     for _ in range(60):

@@ -10,6 +10,7 @@ surroundings need their suffixes sorted.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from logsift.llm.textscan import Texts, blocks, groups, mix, prefix_sums, span_h
 
 #: Bytes of an anchor.
 ANCHOR = 40
-#: An anchor with more different surroundings than this is replaced by the windows themselves.
+#: The windows of an anchor with more different surroundings than this are counted instead of sorted.
 MOST_KINDS = 20_000
 #: Rows whose suffixes are sorted together, at least.
 SORTED_ROWS = 4000
@@ -146,7 +147,10 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True)
     )
     alone = kinds.where("kinds = 1").select(
         "anchor", "kind", F.lit(0).alias("low"), F.col("windows").alias("high"), F.lit(False).alias("earlier"))
-    compared = _compare_kinds(docs, kinds.where("kinds > 1"), length)
+    compared = _compare_kinds(docs, kinds.where(F.col("kinds").between(2, MOST_KINDS)), length)
+    many = kinds.where(F.col("kinds") > MOST_KINDS)
+    if not many.isEmpty():
+        compared = compared.union(_count_windows(docs, many, length))
     copied = kinds.where("kinds > 1 and copies > 1").select(
         "anchor", "kind", F.lit(0).alias("low"), F.col("windows").alias("high"), F.lit(False).alias("earlier"))
     repeated = alone.union(compared).union(copied)
@@ -184,36 +188,77 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True)
     return docs.join(cuts, "doc_id", "left").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
+def _with_kinds(docs: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The documents where kinds of span occur first, with these spans."""
+    return docs.join(kinds.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "anchor", "kind")).alias("spans")), "doc_id")
+
+
+def _kind_texts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[list[tuple[int, dict[str, int], bytes]]]:
+    """Document, span and bytes of each kind in rows of ``_with_kinds``."""
+    for rows, texts in blocks(batches, "text"):
+        found = []
+        for i, (doc_id, spans) in enumerate(zip(rows.column("doc_id").to_pylist(), rows.column("spans").to_pylist(), strict=True)):
+            text = texts.raw(i)
+            found += [(doc_id, s, text[s["start"] : s["start"] + s["windows"] + length - 1]) for s in spans]
+        yield found
+
+
+def _count_windows(docs: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
+    """What ``_compare_kinds`` returns, for anchors with any number of kinds.
+
+    Equal windows are counted by a digest of 16 bytes, combined before they
+    are shuffled. Those that repeat are then joined back to their kinds, so
+    that no task has to hold all copies of a window.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _kind_texts(batches, length):
+            for first in range(0, len(found), 500):
+                rows = [
+                    (hashlib.blake2b(span[k : k + length], digest_size=16).digest(), doc_id, s["start"] + k, s["anchor"], s["kind"], k)
+                    for doc_id, s, span in found[first : first + 500] for k in range(s["windows"])
+                ]
+                digests, *numbers = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(digests, pa.binary()), *(pa.array(c, pa.int64()) for c in numbers)],
+                    names=["digest", "doc_id", "start", "anchor", "kind", "at"],
+                )
+
+    windows = _with_kinds(docs, kinds).mapInArrow(read, "digest binary, doc_id long, start long, anchor long, kind long, at long")
+    # Stored, so that the join can split the copies of one window among tasks.
+    repeated = stored(
+        windows.groupBy("digest").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first"))
+        .where("copies > 1").select("digest", "first"),
+        "windows",
+    )
+    later = F.struct("doc_id", "start") > F.col("first")
+    flags = F.when(later, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))
+    place = F.row_number().over(Window.partitionBy("anchor", "kind", "earlier").orderBy("at"))
+    return (
+        windows.join(repeated, "digest").select("anchor", "kind", "at", F.explode(flags).alias("earlier"))
+        .withColumn("run", F.col("at") - place).groupBy("anchor", "kind", "earlier", "run")
+        .agg(F.min("at").cast("int").alias("low"), (F.max("at") + 1).cast("int").alias("high"))
+        .select("anchor", "kind", "low", "high", "earlier")
+    )
+
+
 def _compare_kinds(docs: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
     """Runs of windows in a kind of span that occur in another kind too.
 
     The text of each kind is taken from its first occurrence. Kinds of one
-    anchor go to one task; if they are very many, each window goes to a task
-    by its own hash instead.
+    anchor go to one task.
     """
-    wanted = kinds.groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "windows", "anchor", "kind", (F.col("kinds") > MOST_KINDS).alias("many"))).alias("spans"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in blocks(batches, "text"):
-            out: list[tuple] = []
-            for i, (doc_id, found) in enumerate(zip(rows.column("doc_id").to_pylist(), rows.column("spans").to_pylist(), strict=True)):
-                text = texts.raw(i)
-                for s in found:
-                    span = text[s["start"] : s["start"] + s["windows"] + length - 1]
-                    if s["many"]:
-                        parts = window_hashes(prefix_sums(np.frombuffer(span, np.uint8)), length).view(np.int64).tolist()
-                        out += [(part, doc_id, s["start"] + k, k, s["anchor"], s["kind"], span[k : k + length]) for k, part in enumerate(parts)]
-                    else:
-                        out.append((s["anchor"], doc_id, s["start"], 0, s["anchor"], s["kind"], span))
-            columns = list(zip(*out, strict=True)) or [()] * 7
+        for found in _kind_texts(batches, length):
+            columns = list(zip(*((s["anchor"], doc_id, s["start"], s["kind"], span) for doc_id, s, span in found), strict=True)) or [()] * 5
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c, pa.int64()) for c in columns[:6]), pa.array(columns[6], pa.binary())],
-                names=["part", "doc_id", "start", "skipped", "anchor", "kind", "span"],
+                [*(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.binary())],
+                names=["anchor", "doc_id", "start", "kind", "span"],
             )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in groups(batches, ["part"], SORTED_ROWS):
+        for table in groups(batches, ["anchor"], SORTED_ROWS):
             table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
             spans = table.column("span").to_pylist()
             sizes = np.array([len(x) for x in spans])
@@ -223,13 +268,13 @@ def _compare_kinds(docs: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
             first = np.concatenate(([0], np.cumsum(counts)))
             at = np.arange(first[-1]) - np.repeat(first[:-1] - begins[:-1], counts)
             earlier, other = previous_factors(ranks[at], at)
-            skipped, rows, low, high, flags = table.column("skipped").to_numpy(), [], [], [], []
+            rows, low, high, flags = [], [], [], []
             for flag, found in ((True, earlier), (False, other)):
                 for i in np.unique(np.repeat(np.arange(len(spans)), counts)[found]).tolist():
                     for run in runs(found[first[i] : first[i + 1]]):
                         rows.append(i)
-                        low.append(run["low"] + skipped[i])
-                        high.append(run["high"] + skipped[i])
+                        low.append(run["low"])
+                        high.append(run["high"])
                         flags.append(flag)
             picked = table.select(["anchor", "kind"]).take(pa.array(rows, pa.int64())).combine_chunks()
             yield pa.RecordBatch.from_arrays(
@@ -238,8 +283,7 @@ def _compare_kinds(docs: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
             )
 
     return (
-        docs.join(wanted, "doc_id").mapInArrow(
-            read, "part long, doc_id long, start long, skipped long, anchor long, kind long, span binary")
-        .repartition("part").sortWithinPartitions("part")
+        _with_kinds(docs, kinds).mapInArrow(read, "anchor long, doc_id long, start long, kind long, span binary")
+        .repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(compare, "anchor long, kind long, low int, high int, earlier boolean")
     )

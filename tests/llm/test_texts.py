@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from logsift.llm import page_text, personal_data, quality_model, quality_rules
+from logsift.llm import page_text, personal_data, quality_model, quality_rules, repeats
 from logsift.llm.repeats import remove_repeats
 from logsift.llm.similar_texts import similar_documents
 
@@ -56,12 +56,8 @@ def test_similar_documents_match_all_pairs(spark, width, percent):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
-@pytest.mark.parametrize("keep_first", [False, True])
-def test_repeats_match_all_windows(spark, keep_first):
-    pick = random.Random(3)
-    passages = ["".join(pick.choice("abcdé ") for _ in range(n)) for n in (60, 199, 200, 201, 260, 500)]
-    texts = [None, "", "x" * 900] + [
-        "".join(pick.choice([pick.choice(passages), f"{pick.random()}"]) for _ in range(pick.randint(0, 8))) for _ in range(60)]
+def without_repeats(texts, keep_first):
+    """Bytes removed and digest of the rest, by looking at every window of 200 bytes."""
     raw, seen = [(t or "").encode() for t in texts], {}
     for i, text in enumerate(raw):
         for at in range(len(text) - 199):
@@ -70,9 +66,36 @@ def test_repeats_match_all_windows(spark, keep_first):
     for places in seen.values():
         for i, at in places[keep_first:] if len(places) > 1 else ():
             gone[i][at : at + 200] = b"\1" * 200
-    want = {i: (sum(g), hashlib.sha256(bytes(c for c, x in zip(t, g, strict=True) if not x)).hexdigest()) for i, (t, g) in enumerate(zip(raw, gone, strict=True))}
+    return {i: (sum(g), hashlib.sha256(bytes(c for c, x in zip(t, g, strict=True) if not x)).hexdigest()) for i, (t, g) in enumerate(zip(raw, gone, strict=True))}
+
+
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_repeats_match_all_windows(spark, keep_first):
+    pick = random.Random(3)
+    passages = ["".join(pick.choice("abcdé ") for _ in range(n)) for n in (60, 199, 200, 201, 260, 500)]
+    texts = [None, "", "x" * 900] + [
+        "".join(pick.choice([pick.choice(passages), f"{pick.random()}"]) for _ in range(pick.randint(0, 8))) for _ in range(60)]
+    got = remove_repeats(documents(spark, texts), 200, keep_first).withColumn("sha", F.sha2("kept", 256)).collect()
+    assert {r.doc_id: (r.n_removed, r.sha) for r in got} == without_repeats(texts, keep_first)
+
+
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_copies_of_a_passage_never_meet_in_one_group(spark, monkeypatch, keep_first):
+    whole_groups = repeats.groups
+
+    def small_groups(batches, keys, least_rows):
+        for table in whole_groups(batches, keys, least_rows):
+            assert max(Counter(table.column(keys[0]).to_pylist()).values()) <= 20
+            yield table
+
+    monkeypatch.setattr(repeats, "groups", small_groups)
+    monkeypatch.setattr(repeats, "MOST_KINDS", 20)
+    pick = random.Random(8)
+    own = ["".join(pick.choices("abcdefgh", k=300)) for _ in range(80)]
+    passage = "".join(pick.choices("ijklmnop", k=230))
+    texts = [a + passage + b for a, b in zip(own[:40], own[40:], strict=True)] + [f"{passage[:215]}-{passage[9:]}", "x" * 500]
     got = remove_repeats(documents(spark, texts), 200, keep_first).withColumn("sha", F.sha2("kept", 256)).collect()
-    assert {r.doc_id: (r.n_removed, r.sha) for r in got} == want
+    assert {r.doc_id: (r.n_removed, r.sha) for r in got} == without_repeats(texts, keep_first)
 
 
 def test_quality_rules_count_as_plain_code(spark):

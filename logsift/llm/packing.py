@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logsift.llm.ranking import ranked
 from logsift.llm.storage import stored
-from logsift.llm.textscan import blocks
+from logsift.llm.textscan import blocks, groups
 from logsift.llm.tokenizer import encoder, read_tokenizer
 
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -21,12 +22,15 @@ PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 STEP = 16
 #: How much more sequences than the least possible the plan may use, before rounding.
 GAP = 0.001
+#: Pieces that are packed together where sequences follow an order.
+RANGE = 16_384
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, sequence: int) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, sequence: int, order: str | None = None) -> DataFrame:
     """Each document's ids with ``end_id`` after them, cut every ``sequence`` ids.
 
-    Returns ``doc_id, start, length, ids_crc32, doc_tokens`` for each piece. A
+    Returns ``doc_id, start, length, ids_crc32, doc_tokens`` for each piece, and with
+    ``order`` that column of its document as ``ordered``. A
     null or empty text has one piece that holds only ``end_id``.
     """
     content = read_tokenizer(tokenizer)
@@ -34,20 +38,26 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, sequence: int) -
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_texts = encoder(content)
         for rows, _ in blocks(batches, "text"):
-            pieces = []
+            pieces, owners = [], []
             found = encode_texts.ids([t or "" for t in rows.column("text").to_pylist()])
-            for doc_id, x in zip(rows.column("doc_id").to_pylist(), found, strict=True):
+            for i, (doc_id, x) in enumerate(zip(rows.column("doc_id").to_pylist(), found, strict=True)):
                 ids = np.append(x, end_id).astype("<u4")
                 for start in range(0, len(ids), sequence):
                     piece = ids[start : start + sequence]
                     pieces.append((doc_id, start, len(piece), zlib.crc32(piece), len(ids)))
+                    owners.append(i)
             columns = [pa.array(x, pa.int64()) for x in zip(*pieces, strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+            if order:
+                columns.append(rows.column("ordered").take(pa.array(owners)))
+                names.append("ordered")
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, PIECE)
+    extra = [F.col(order).cast("long").alias("ordered")] if order else []
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *extra).mapInArrow(cut, PIECE + ", ordered long" * bool(order))
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, sequence: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, sequence: int = 2048, order: str | None = None) -> DataFrame:
     """Pack all documents into sequences of at most ``sequence`` tokens with little padding.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
@@ -60,7 +70,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, sequence: i
     corpus, goes to the driver. It plans patterns of lengths that fill a
     sequence (``plan_patterns``), and the pieces of each length, ranked by
     document, then take the patterns' places for that length in turn.
+
+    With ``order``, the name of a whole-number column, sequences follow it:
+    each run of ``RANGE`` pieces in that order is planned and packed by itself.
     """
+    if order:
+        return _pack_in_order(stored(cut_documents(docs, tokenizer, end_id, sequence, order), "pieces"), sequence)
     # Stored, since ranking reads its input twice and encoding is what costs most.
     pieces = stored(cut_documents(docs, tokenizer, end_id, sequence), "pieces").withColumn("steps", F.ceil(F.col("length") / STEP))
     placed = ranked(pieces, "steps", ["doc_id", "start"], "rank")
@@ -80,6 +95,45 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, sequence: i
     )
 
 
+def _pack_in_order(pieces: DataFrame, sequence: int) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in groups(batches, ["run"]):
+            table = table.combine_chunks()
+            edges = np.flatnonzero(np.diff(table.column("run").to_numpy(), prepend=-1, append=-1)).tolist()
+            for low, high in zip(edges[:-1], edges[1:], strict=True):
+                run = table.slice(low, high - low)
+                number, offset = pack_run(run.column("length").to_numpy(), sequence)
+                run = run.append_column("number", pa.array(number, pa.int64())).append_column("offset", pa.array(offset, pa.int64()))
+                yield from run.to_batches()
+
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    in_runs = (
+        ranked(pieces.withColumn("whole", F.lit(0)), "whole", ["ordered", "doc_id", "start"], "rank")
+        .select(*columns, "rank", F.floor(F.col("rank") / RANGE).alias("run"))
+    )
+    packed = stored(
+        in_runs.repartition("run").sortWithinPartitions("run", "rank").mapInArrow(pack, PIECE + ", rank long, run long, number long, offset long"), "packed")
+    before = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = packed.groupBy("run").agg((F.max("number") + 1).alias("n")).select("run", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    return packed.join(firsts, "run").select(*columns, (F.col("first") + F.col("number")).alias("sequence_id"), "offset")
+
+
+def pack_run(lengths: np.ndarray, sequence: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of each piece; sequences are numbered by their first piece, and hold pieces in order."""
+    steps = -(-lengths // STEP)
+    number = np.zeros(len(lengths), np.int64)
+    same = {k: np.flatnonzero(steps == k) for k in np.unique(steps).tolist()}
+    for k, low, high, each, first, _ in pattern_places(plan_patterns(Counter(steps.tolist()), -(-sequence // STEP))):
+        number[same[k][low:high]] = first + np.arange(high - low) // each
+    _, first, number = np.unique(number, return_index=True, return_inverse=True)
+    number = np.argsort(np.argsort(first))[number]
+    by_sequence = np.argsort(number, kind="stable")
+    ends = np.cumsum(lengths[by_sequence]) - lengths[by_sequence]
+    offset = np.empty_like(ends)
+    offset[by_sequence] = ends - ends[np.searchsorted(number[by_sequence], number[by_sequence])]
+    return number, offset
+
+
 def plan_patterns(counts: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
     """Patterns of lengths, and how often to use each, that hold ``counts`` pieces of each length.
 

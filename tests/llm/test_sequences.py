@@ -53,9 +53,11 @@ def test_token_files_round_trip(spark, tokenizer, tmp_path):
     assert [r.start for r in rows] == [sum(map(len, want[:i])) for i in range(len(want))]
 
 
-def test_packing_places_every_id_once(spark, tokenizer):
+@pytest.mark.parametrize("order", [None, "rank"])
+def test_packing_places_every_id_once(spark, tokenizer, monkeypatch, order):
+    monkeypatch.setattr(packing, "RANGE", 4)
     ids, sequences, covered = token_ids(tokenizer, 1), defaultdict(list), defaultdict(list)
-    for r in packing.pack_documents(documents(spark), tokenizer, end_id=1, sequence=2048).collect():
+    for r in packing.pack_documents(documents(spark), tokenizer, end_id=1, sequence=2048, order=order).collect():
         own = ids[r.doc_id // 3]
         assert r.doc_tokens == len(own)
         assert r.ids_crc32 == zlib.crc32(np.array(own[r.start : r.start + r.length], "<u4").tobytes())
@@ -67,7 +69,14 @@ def test_packing_places_every_id_once(spark, tokenizer):
             assert start == end
             end += length
         assert end == total if total else end <= 2048
-    assert packing.pack_documents(documents(spark).where("false"), tokenizer).count() == 0
+    assert packing.pack_documents(documents(spark).where("false"), tokenizer, order=order).count() == 0
+
+
+def test_sequences_interleave_sources(spark, tokenizer):
+    docs = spark.createDataFrame([(i, "word " * 400, "a" if i < 300 else "b") for i in range(600)], "doc_id long, text string, source string")
+    packed = corpus_pipeline.pack_sequences(spark, corpus_pipeline.mix_by_source(spark, docs, ""), "").orderBy("sequence_id", "offset").collect()
+    assert len(packed) == 600
+    assert all(40 <= sum(r.doc_id < 300 for r in packed[i : i + 100]) <= 60 for i in range(0, 600, 100))
 
 
 def test_plan_holds_all_pieces_in_few_sequences():

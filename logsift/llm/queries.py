@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.llm import (
-    mixing, neighbours, packing, page_text, personal_data, quality_model, quality_rules, repeats, similar_texts, token_files,
+    mixing, neighbours, packing, page_text, personal_data, quality_model, quality_rules, ranked_search, repeats, similar_texts,
+    token_counts, token_files,
 )
 from logsift.session import fresh_dir
 
@@ -92,3 +93,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur more than once."""
     left = repeats.remove_repeats(table(spark, data_dir, "documents"), length=200, keep_first=False)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see which of them the corpus gives away."""
+    return ranked_search.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k=10)
+
+
+def token_counts_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's bytes and tokens, and whether it has more than 512 tokens."""
+    return token_counts.count_tokens(table(spark, data_dir, "documents"), tokenizer_path(), limit=512)

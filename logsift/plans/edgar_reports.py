@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions.edgar import RECORD_FIELDS, edgar_instant, edgar_record
 from logsift.operators import edgar as edgar_ops
-from logsift.operators import histograms, reports, sequences, sketches
+from logsift.operators import histograms, readers, reports, sequences, sketches
 from logsift.operators.clf import unpack
 from logsift.sources.archives import unzip_archives as unzip
 from logsift.sources.edgar_days import read_day_sources
@@ -226,3 +226,15 @@ def ip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of sessions by hits per session (power-of-two buckets), with mean duration."""
     return sequences.session_lengths(ip_sessions(spark, data_dir))
+
+
+# ---------------------------------------------------------------- readers
+
+def reader_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company and day: requests, views by people (no robots, index pages or failures), and readers."""
+    return readers.company_views(readers.reader_days(edgar_records(spark, data_dir)))
+
+
+def related_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every company, the ten others whose filings the same readers view on the same day."""
+    return readers.related_companies(readers.reader_days(edgar_records(spark, data_dir)), TOP_K)

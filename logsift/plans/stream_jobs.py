@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logsift.plans.edgar_reports import edgar_records
 from logsift.session import fresh_dir
 from logsift.sources.tables import table_path
 from logsift.streaming import edgar_stream as es
@@ -59,6 +60,12 @@ def stream_minute_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return _running(spark, es.minute_hits(_parsed(spark, data_dir)), "stream-minutes", ["window_start"])
 
 
+def stream_company_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's requests in the feed beside its daily average in the stored logs."""
+    usual = es.usual_requests(edgar_records(spark, data_dir))
+    return _running(spark, es.company_interest(_parsed(spark, data_dir), usual), "stream-interest", ["cik"])
+
+
 def stream_windowed_hits_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute counts finalised under a ten-minute lateness limit."""
     base = fresh_dir(spark, "stream-windows")

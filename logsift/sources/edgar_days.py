@@ -79,6 +79,21 @@ def archive_days(archives: DataFrame, first=None, last=None) -> DataFrame:
     return out.where(ok).select("path", "server", "day")
 
 
+def day_logs(lines: DataFrame, archives: DataFrame) -> DataFrame:
+    """The log of each server and day: ``server, day, source, path, version``.
+
+    ``source`` is ``csv`` or ``zip`` as in :func:`read_day_sources`.
+    ``version`` changes when the log does: the number of lines of an unzipped
+    file, or the bytes of an archive.  Contents aren't read.
+    """
+    counts = lines.groupBy("path").agg(F.count(F.lit(1)).alias("line_no")).withColumn("value", F.col("path"))
+    csv = csv_lines(counts).select("server", "day", F.lit("csv").alias("source"), F.col("value").alias("path"),
+                                   F.col("line_no").cast("string").alias("version"))
+    sizes = archives.select("path", F.col("length").cast("string").alias("version"))
+    zipped = archive_days(archives).join(csv, ["server", "day"], "left_anti").join(sizes, "path")
+    return csv.unionByName(zipped.select("server", "day", F.lit("zip").alias("source"), "path", "version"))
+
+
 def read_raw_tree(spark, root: str) -> tuple[DataFrame, DataFrame]:
     """A folder of raw EDGAR logs as ``(lines, archives)`` in the staged-table shapes.
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from logsift.functions.edgar import HEADER, RECORD_FIELDS, edgar_instant
 from logsift.operators import edgar as edgar_ops
-from logsift.session import path_exists
+from logsift.session import path_exists, staged
 
 log = logging.getLogger(__name__)
 
@@ -227,6 +227,24 @@ def late_share(parsed: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS,
     )
 
 
+def usual_requests(records: DataFrame) -> DataFrame:
+    """``cik, usual``: each company's stored requests per file day, over all days that have any."""
+    per_day = staged(records.groupBy("cik", "day").agg(F.count(F.lit(1)).alias("n")), "company-days")
+    days = per_day.agg(F.count_distinct("day")).first()[0]
+    return staged(per_day.groupBy("cik").agg((F.sum("n") / F.lit(days)).alias("usual")), "company-history")
+
+
+def company_interest(parsed: DataFrame, usual: DataFrame) -> DataFrame:
+    """Running count of accepted lines per company, beside its usual requests a day and their ratio.
+
+    ``usual`` is a stored table as from :func:`usual_requests`, read again in
+    every micro-batch.  A company that it lacks has 0, and no ratio.
+    """
+    counts = parsed.where(F.col("ok")).groupBy("cik").agg(F.count(F.lit(1)).alias("n"))
+    both = counts.join(usual, "cik", "left").select("cik", "n", F.coalesce("usual", F.lit(0.0)).alias("usual"))
+    return both.withColumn("ratio", F.when(F.col("usual") > 0, F.col("n") / F.col("usual")))
+
+
 def late_lines(parsed: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Accepted lines that arrived more than ``late_after_seconds`` after their own time."""
     instant = edgar_instant(F.col("date"), F.col("time"))
@@ -342,25 +360,24 @@ def read_deduplicated(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- preview
 
-PREVIEW_SCHEMA = (
-    "kind string, seq bigint, received_at timestamp_ntz, ok boolean, raw string, ip string, date date, "
-    "time string, zone string, cik string, accession string, filename string, response_code int, "
-    "content_size double, idx boolean, browser string"
-)
+PREVIEW_SCHEMA = f"kind string, seq bigint, received_at timestamp_ntz, {PARSED_SCHEMA}"
 
 
 def preview_batch_writer(out_dir: str, n: int = 3):
     """A ``foreachBatch`` function showing the first ``n`` parsed, accepted and rejected rows.
 
     The rows are printed to the console, as a live preview, and kept per
-    micro-batch so that they can be read back.
+    micro-batch so that they can be read back.  Rows go by ``seq``; plain
+    lines, which have none, go in the order in which they were read.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        place = F.row_number().over(Window.partitionBy("ok").orderBy("seq"))
-        heads = batch.withColumn("place", place).where(F.col("place") <= n).drop("place").orderBy("seq").collect()
+        order = "seq" if "seq" in batch.columns else "_line"
+        place = F.row_number().over(Window.partitionBy("ok").orderBy(order))
+        numbered = batch.withColumn("_line", F.monotonically_increasing_id()).withColumn("place", place)
+        heads = [r.asDict() for r in numbered.where(F.col("place") <= n).orderBy(order).collect()]
         # The first rows of all are among the first of each kind.
         views = {"parsed": heads, "accepted": [r for r in heads if r["ok"]], "rejected": [r for r in heads if not r["ok"]]}
-        rows = [(kind, *(r[c] for c in PARSED_COLUMNS)) for kind, found in views.items() for r in found[:n]]
+        rows = [(kind, *map(r.get, PARSED_COLUMNS)) for kind, found in views.items() for r in found[:n]]
         shown = batch.sparkSession.createDataFrame(rows, PREVIEW_SCHEMA)
         log.info("batch %s, first %s rows of each kind", batch_id, n)
         shown.show(3 * n, truncate=False)

@@ -44,3 +44,15 @@ def test_preview_shows_first_rows_of_each_kind(spark, tmp_path):
     got = {(r["kind"], r["seq"]) for r in es.read_previews(spark, str(tmp_path)).collect()}
     assert got == {("parsed", 0), ("parsed", 1), ("parsed", 2), ("accepted", 0), ("accepted", 2), ("accepted", 3),
                    ("rejected", 1), ("rejected", 5)}
+
+
+def test_preview_of_plain_lines(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.log").write_text("\n".join([GOOD, "junk", GOOD.replace("200.0", "404.0"), GOOD, GOOD, HEADER]))
+    stream = es.parse_feed(es.read_text_stream(spark, str(tmp_path / "landing")))
+    query = stream.writeStream.foreachBatch(es.preview_batch_writer(str(tmp_path / "out"))).option(
+        "checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start()
+    query.awaitTermination()
+    got = Counter((r["kind"], r["response_code"], r["seq"]) for r in es.read_previews(spark, str(tmp_path / "out")).collect())
+    assert got == {("parsed", 200, None): 1, ("parsed", None, None): 1, ("parsed", 404, None): 1,
+                   ("accepted", 200, None): 2, ("accepted", 404, None): 1, ("rejected", None, None): 2}

@@ -10,7 +10,9 @@ import pytest
 
 from logsift.functions.edgar import HEADER
 from logsift.operators import edgar as edgar_ops
+from logsift.plans import stream_jobs
 from logsift.streaming import edgar_stream as es
+from tests import brute
 
 
 def _stage(feed_rows, folder, parts):
@@ -91,6 +93,33 @@ def test_keyed_running_counts_across_batches(spark, feed_rows, tmp_path):
     assert got == {r["response_code"]: r["count"] for r in exp}
 
 
+def test_company_interest_survives_restart(spark, feed_rows, tmp_path):
+    feed = Counter(f["cik"] for ok, f in (brute.edgar_parse(r["value"]) for r in feed_rows) if ok)
+    ciks = sorted(feed)
+    # Made-up history of four days: one company's requests, another's on one day, and one that the feed lacks.
+    history = [(day, ciks[0]) for day in "1234" for _ in range(int(day))] + [("2", ciks[1]), ("3", "none")]
+    usual = es.usual_requests(spark.createDataFrame(history, "day string, cik string"))
+    _stage(feed_rows, tmp_path / "all", 4)
+    (tmp_path / "feed").mkdir()
+    for part in range(4):
+        name = f"part-{part:03d}.parquet"
+        (tmp_path / "feed" / name).write_bytes((tmp_path / "all" / name).read_bytes())
+        stream = es.company_interest(es.parse_feed(es.read_feed_stream(spark, str(tmp_path / "feed"))), usual)
+        es.run_to_updates(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    mean = {ciks[0]: 2.5, ciks[1]: 0.25}
+    got = {tuple(r) for r in es.read_latest(spark, str(tmp_path / "out"), stream.schema, ["cik"]).collect()}
+    assert got == {(cik, n, mean.get(cik, 0.0), n / mean[cik] if cik in mean else None) for cik, n in feed.items()}
+
+
+def test_company_interest_over_stored_logs(spark, data_dir):
+    logs = [(day, f["cik"]) for _, day, _, _, _, ok, f in brute.edgar_parsed(data_dir) if ok]
+    days, history = len({day for day, _ in logs}), Counter(cik for _, cik in logs)
+    lines = pq.read_table(f"{data_dir}/edgar_feed.parquet")["value"].to_pylist()
+    feed = Counter(f["cik"] for ok, f in map(brute.edgar_parse, lines) if ok)
+    got = {r.cik: (r.n, r.usual, r.ratio) for r in stream_jobs.stream_company_interest(spark, data_dir).collect()}
+    assert got == {cik: (n, history[cik] / days, n / (history[cik] / days) if history[cik] else None) for cik, n in feed.items()}
+
+
 def test_dedup_keeps_first_arrival_across_batches(spark, feed_rows, tmp_path):
     # Made-up resends: the first rows are sent again after the last one, with new sequence numbers.
     last = max(r["seq"] for r in feed_rows)

@@ -131,6 +131,16 @@ def clf_size_to_long(size: Column) -> Column:
     )
 
 
+def line_shape(line: Column) -> Column:
+    """A line with each word replaced by ``9``, if it is a whole number, or by ``a``; the word ``-`` stays.
+
+    Words are what ASCII white space, brackets and double quotes separate.
+    """
+    inner = r'[^ \t\n\x0B\f\r\[\]"]'
+    numbers = F.regexp_replace(line, rf"(?<!{inner})[+-]?[0-9]++(?!{inner})", "9")
+    return F.regexp_replace(numbers, rf"(?<!{inner})(?![-9](?!{inner})){inner}++", "a")
+
+
 def clf_record(parts: Column) -> Column:
     """Struct ``ok`` plus the nine typed fields, from the array of :func:`clf_parts`.
 

@@ -150,6 +150,30 @@ def edgar_record(line: Column, strict: bool = False, matched: Column | None = No
     return F.struct(ok.alias("ok"), *[F.when(ok, c).alias(n) for n, c in values.items()])
 
 
+def edgar_reject_reason(line: Column) -> Column:
+    """The first field, in header order, that breaks its rule in the production grammar; null for a good line.
+
+    ``field count`` stands for a line that isn't cut into 15 fields.
+    """
+    fields = edgar_split(line)
+    text = [F.get(fields, i) for i in range(len(LENIENT_FIELDS))]
+    digits = {i: _ascii_digits(text[i]) for i in (1, 2, 7, 8)}
+    converts = {
+        "date": F.year(digits[1].try_cast("date")) >= 1,
+        "time": _clock_ok(digits[2]),
+        "code": F.substring_index(digits[7], ".", 1).try_cast("int").isNotNull(),
+        "size": (digits[8] == "") | digits[8].try_cast("double").isNotNull(),
+    }
+    reason = F.when(F.coalesce(F.size(fields) != len(LENIENT_FIELDS), F.lit(True)), "field count")
+    for value, (name, pattern) in zip(text, LENIENT_FIELDS, strict=True):
+        end = "$" if name == LENIENT_FIELDS[-1][0] else r"\z"
+        good = value.rlike(f"(?d)^{_java_field(pattern)}{end}")
+        if name in converts:
+            good = good & F.coalesce(converts[name], F.lit(False))
+        reason = reason.when(~good, name)
+    return reason
+
+
 def edgar_instant(date: Column, time: Column) -> Column:
     """Wall-clock ``timestamp_ntz`` of a record's own date and time."""
     time = _ascii_digits(time)

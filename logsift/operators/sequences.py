@@ -49,6 +49,40 @@ def late_lines(
     return r.where(latest > F.col(ts)).select(group, order, ts, lag.cast("bigint").alias("lag_seconds"))
 
 
+def missing_history(records: DataFrame, key: str = "request", ts: str = "date_time") -> DataFrame:
+    """What became of each key that was answered 404: never served, gone, or served again.
+
+    A key is served when the answer is 200 or 304; other answers than these
+    and 404 don't count.  Output: ``key``; ``not_found``, its 404 records;
+    ``last_served``, the latest time it was served, or null;
+    ``failures_since``, its 404 records later than that, or all of them;
+    ``missing_since``, the earliest of those, or null; and ``state``.
+
+    Records are first counted per second, then seconds are compared within a
+    key's day, and days within a key.  So no task holds more of a popular key
+    than one day's seconds or its days.
+    """
+    code = F.col("response_code")
+    seconds = records.where(code.isin(200, 304, 404)).groupBy(key, ts).agg(
+        F.count_if(code == 404).cast("bigint").alias("_missing"), F.bool_or(code != 404).alias("_served"))
+    day = Window.partitionBy(key, "_day")
+    served = F.max(F.when(F.col("_served"), F.col(ts))).over(day)
+    seconds = seconds.withColumn("_day", F.to_date(ts)).withColumn("_last", served)
+    since = (F.col("_missing") > 0) & (F.col("_last").isNull() | (F.col(ts) > F.col("_last")))
+    days = seconds.groupBy(key, "_day").agg(
+        F.max("_last").alias("_last"), F.sum("_missing").alias("_missing"),
+        F.coalesce(F.sum(F.when(since, F.col("_missing"))), F.lit(0)).alias("_since"), F.min(F.when(since, F.col(ts))).alias("_first"))
+    # Only the day on which the key was last served, and later ones, tell what happened since.
+    days = days.withColumn("_end", F.max("_last").over(Window.partitionBy(key)))
+    later = F.col("_end").isNull() | (F.col("_day") >= F.to_date("_end"))
+    out = days.groupBy(key).agg(
+        F.sum("_missing").alias("not_found"), F.max("_end").alias("last_served"),
+        F.coalesce(F.sum(F.when(later, F.col("_since"))), F.lit(0)).alias("failures_since"),
+        F.min(F.when(later, F.col("_first"))).alias("missing_since"))
+    state = F.when(F.col("last_served").isNull(), "never served").when(F.col("failures_since") > 0, "gone").otherwise("served again")
+    return out.where(F.col("not_found") > 0).withColumn("state", state)
+
+
 def sessions(
     records: DataFrame, key: str, instant: str, gap_seconds: int = 1800,
 ) -> DataFrame:

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.functions.clf import RECORD_FIELDS, RECORD_GRAMMARS, TIERS, UNPARSED
+from logsift.functions.clf import RECORD_FIELDS, RECORD_GRAMMARS, TIERS, UNPARSED, line_shape
 from logsift.operators import clf as clf_ops
 from logsift.operators import histograms, reports, sequences, sketches
+from logsift.session import staged
 from logsift.sources.tables import read_access_lines
 
 ALL_TIERS = (*TIERS, UNPARSED)
@@ -83,6 +84,12 @@ def rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return clf_ops.rejects(parse_tiered(spark, data_dir)).select("path", "line_no", "tier", "raw")
 
 
+def reject_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines by shape, with an example: the most frequent shapes are worth a grammar of their own."""
+    shaped = rejects(spark, data_dir).select(line_shape(F.col("raw")).alias("shape"), "raw")
+    return shaped.groupBy("shape").agg(F.count(F.lit(1)).alias("n"), F.min("raw").alias("example"))
+
+
 def parse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: total lines, accepted records and rejected lines."""
     return reports.line_summary(parse_tiered(spark, data_dir))
@@ -254,7 +261,14 @@ def not_found_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def not_found_ratio_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resources in 100 equal bins of 404 ratio between the observed extremes."""
-    return histograms.equal_width_histogram(not_found_ratio(spark, data_dir), "ratio", 100)
+    # The extremes come first, so the ratios are stored, and lines are parsed once.
+    ratios = staged(not_found_ratio(spark, data_dir).select("ratio"), "not-found-ratios")
+    return histograms.equal_width_histogram(ratios, "ratio", 100)
+
+
+def missing_resource_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each resource answered 404 never existed, disappeared or came back, and since when it is missing."""
+    return sequences.missing_history(clf_records(spark, data_dir))
 
 
 def top_not_found(spark: SparkSession, data_dir: str) -> DataFrame:

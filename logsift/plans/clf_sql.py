@@ -237,11 +237,30 @@ SELECT bins.bin,
        (SELECT count(*) FROM b WHERE b.bin = bins.bin)::BIGINT AS n
 FROM bins, s ORDER BY bins.bin"""
 
+MISSING_RESOURCE_HISTORY_SQL = PARSED_CTE + """
+, served AS (SELECT request, max(date_time) AS last_served FROM records WHERE response_code IN (200, 304) GROUP BY request)
+SELECT r.request, count(*)::BIGINT AS not_found, any_value(s.last_served) AS last_served,
+       count_if(s.last_served IS NULL OR r.date_time > s.last_served)::BIGINT AS failures_since,
+       min(r.date_time) FILTER (s.last_served IS NULL OR r.date_time > s.last_served) AS missing_since,
+       CASE WHEN any_value(s.last_served) IS NULL THEN 'never served'
+            WHEN max(r.date_time) > any_value(s.last_served) THEN 'gone' ELSE 'served again' END AS state
+FROM records r LEFT JOIN served s USING (request) WHERE r.response_code = 404 GROUP BY r.request"""
+
+REJECT_SHAPES_SQL = PARSED_CTE + f"""
+, cut AS (SELECT raw, regexp_extract_all(raw, '[^{_WS}\\[\\]"]+|[{_WS}\\[\\]"]') AS parts FROM parsed WHERE NOT ok)
+SELECT coalesce(array_to_string(list_transform(parts, lambda p:
+         CASE WHEN p = '-' OR regexp_full_match(p, '[{_WS}\\[\\]"]') THEN p
+              WHEN regexp_full_match(p, '[+-]?[0-9]+') THEN '9' ELSE 'a' END), ''), '') AS shape,
+       count(*)::BIGINT AS n, min(raw) AS example
+FROM cut GROUP BY 1"""
+
 READ_LINES_SQL = "SELECT path, line_no, value FROM access_lines"
 
 # Query name -> reference SQL.
 CLF_SQL = {
     "clf_read_lines": READ_LINES_SQL,
+    "clf_missing_resource_history": MISSING_RESOURCE_HISTORY_SQL,
+    "clf_reject_shapes": REJECT_SHAPES_SQL,
     "clf_parse_basic": PARSE_BASIC_SQL,
     "clf_parse_multiword": PARSE_MULTIWORD_SQL,
     "clf_parse_with_protocol": PARSE_WITH_PROTOCOL_SQL,

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.functions.edgar import RECORD_FIELDS, edgar_instant, edgar_record
+from logsift.functions.edgar import RECORD_FIELDS, edgar_instant, edgar_record, edgar_reject_reason
 from logsift.operators import edgar as edgar_ops
 from logsift.operators import histograms, readers, reports, sequences, sketches
 from logsift.operators.clf import unpack
 from logsift.sources.archives import unzip_archives as unzip
-from logsift.sources.edgar_days import read_day_sources
+from logsift.sources.edgar_days import read_day_sources, spread_archives
 from logsift.sources.tables import read_edgar_archives, read_edgar_lines
 
 KEY_COLUMNS = ("server", "day", "source", "line_no")
@@ -48,7 +48,7 @@ def parse_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unzip_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the ``.csv`` members of every staged archive."""
-    return unzip(read_edgar_archives(spark, data_dir))
+    return unzip(spread_archives(read_edgar_archives(spark, data_dir).select("path", "content")))
 
 
 def day_sources(spark: SparkSession, data_dir: str, first=None, last=None) -> DataFrame:
@@ -74,6 +74,12 @@ def rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.where(~F.col("ok")).select(*KEY_COLUMNS, "raw")
 
 
+def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines by the first field that breaks its rule, with an example."""
+    lines = rejects(spark, data_dir).select(edgar_reject_reason(F.col("raw")).alias("reason"), "raw")
+    return lines.groupBy("reason").agg(F.count(F.lit(1)).alias("n"), F.min("raw").alias("example"))
+
+
 def server_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per server and file day: source, non-header lines, accepted and rejected."""
     p = parsed_lines(spark, data_dir)

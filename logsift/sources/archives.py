@@ -2,8 +2,8 @@
 
 Spark's text source does not read zip, so archives arrive as binary rows
 (``path``, ``content``), for example from ``spark.read.format("binaryFile")``.
-Each archive is opened inside a task with ``mapInArrow``; members are
-streamed line by line and emitted in bounded Arrow batches, so an archive of
+Each archive is opened inside a task with ``mapInArrow``; members are read,
+cut into lines and handed on in blocks of bounded size, so an archive of
 hundreds of megabytes never becomes one Python list.  Parallelism is one
 task per group of archives: a zip member cannot be split.
 """
@@ -29,37 +29,36 @@ _ARROW_SCHEMA = pa.schema([
 ])
 
 
-def member_lines(stream: io.BufferedIOBase) -> Iterator[str]:
-    """Lines of a byte stream split at LF or CRLF, terminators removed.
+#: Bytes of a member that are read at once.
+BLOCK_BYTES = 1 << 20
+
+
+def member_lines(stream: io.BufferedIOBase, size: int = BLOCK_BYTES) -> Iterator[list[str]]:
+    """Lines of a byte stream split at LF or CRLF, terminators removed, in lists of about ``size`` bytes.
 
     No line follows a final terminator; a lone CR stays in its line.  The
     line count is the number of terminators, plus one when the data does not
     end with one (so empty data is one empty line).  Bytes are decoded as
     UTF-8, undecodable bytes replaced.
     """
-    empty = True
-    for raw in stream:
+    begun, empty = [], True
+    while block := stream.read(size):
         empty = False
-        if raw.endswith(b"\n"):
-            raw = raw[:-2] if raw.endswith(b"\r\n") else raw[:-1]
-        yield raw.decode("utf-8", errors="replace")
-    if empty:
-        yield ""
-
-
-def _unzip_batches(batches: Iterator[pa.RecordBatch], suffix: str, batch_rows: int) -> Iterator[pa.RecordBatch]:
-    cols: dict[str, list] = {"path": [], "member": [], "line_no": [], "value": []}
-
-    def flush() -> pa.RecordBatch:
-        batch = pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
-        for v in cols.values():
-            v.clear()
-        return batch
-
+        cut = block.rfind(b"\n") + 1
+        if cut:
+            whole = b"".join([*begun, block[:cut]]).decode("utf-8", errors="replace")
+            yield whole.replace("\r\n", "\n").split("\n")[:-1]
+            begun = []
+        begun.append(block[cut:])
+    rest = b"".join(begun)
+    if rest or empty:
+        yield [rest.decode("utf-8", errors="replace")]
+
+
+def _unzip_batches(batches: Iterator[pa.RecordBatch], suffix: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        paths = batch.column("path").to_pylist()
         contents = batch.column("content")
-        for i, path in enumerate(paths):
+        for i, path in enumerate(batch.column("path").to_pylist()):
             blob = contents[i].as_py()
             if blob is None:
                 continue
@@ -68,18 +67,17 @@ def _unzip_batches(batches: Iterator[pa.RecordBatch], suffix: str, batch_rows: i
                     if info.is_dir() or not info.filename.endswith(suffix):
                         continue
                     with zf.open(info) as member:
-                        for n, line in enumerate(member_lines(member), start=1):
-                            cols["path"].append(path)
-                            cols["member"].append(info.filename)
-                            cols["line_no"].append(n)
-                            cols["value"].append(line)
-                            if len(cols["value"]) >= batch_rows:
-                                yield flush()
-    if cols["value"]:
-        yield flush()
-
-
-def unzip_archives(archives: DataFrame, suffix: str = ".csv", batch_rows: int = 8192) -> DataFrame:
+                        before = 0
+                        for lines in member_lines(member):
+                            n = len(lines)
+                            yield pa.RecordBatch.from_arrays([
+                                pa.repeat(pa.scalar(path, pa.string()), n), pa.repeat(info.filename, n),
+                                pa.array(range(before + 1, before + n + 1), pa.int64()), pa.array(lines, pa.string()),
+                            ], schema=_ARROW_SCHEMA)
+                            before += n
+
+
+def unzip_archives(archives: DataFrame, suffix: str = ".csv") -> DataFrame:
     """One row per line of every archive member whose name ends in ``suffix``.
 
     Input: ``path`` and ``content`` (binary) columns.  Output: ``path``,
@@ -87,6 +85,6 @@ def unzip_archives(archives: DataFrame, suffix: str = ".csv", batch_rows: int =
     members, such as notes, give no rows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _unzip_batches(batches, suffix, batch_rows)
+        return _unzip_batches(batches, suffix)
 
     return archives.select("path", "content").mapInArrow(run, LINE_SCHEMA)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsift.sources.archives import unzip_archives
-from logsift.sources.tables import dealt
+from logsift.sources.tables import LF_LINES, dealt, without_cr
 
 CSV_PATH = r"^([^/]+)/log([0-9]{8})\.csv$"
 ZIP_PATH = r"^([^/]+)/([0-9]{4})/Qtr([1-4])/log([0-9]{8})\.zip$"
@@ -121,29 +121,62 @@ def read_raw_tree(spark, root: str) -> tuple[DataFrame, DataFrame]:
     return lines.withColumn("path", _with_server(F.col("path"), base)), archives
 
 
+def read_folders(spark, folders: list[str]) -> DataFrame:
+    """The lines of each server's log for each day, from one folder a server, as in :func:`read_day_sources`.
+
+    A folder ``S`` holds ``S/logYYYYMMDD.csv`` files, archives
+    ``S/YYYY/QtrQ/logYYYYMMDD.zip``, or both.  A file that is there wins over
+    the archive, even if it is empty.  Lines aren't numbered.
+    """
+    servers = [f.rstrip("/").rsplit("/", 1)[-1] for f in folders]
+    if len(set(servers)) < len(servers):
+        raise ValueError("two folders have the same name")
+    below = {"recursiveFileLookup": "true"}
+    archives = spark.read.format("binaryFile").options(pathGlobFilter="log*.zip", **below).load(folders)
+    lines = spark.read.options(pathGlobFilter="log*.csv", **below, **LF_LINES).text(folders)
+    # Reading skips empty files; Spark's own list of the files has them.
+    listing = spark.createDataFrame([(path,) for path in lines.inputFiles()], "path string")
+    csv_path = F.regexp_extract("path", r"([^/]+/log[0-9]{8}\.csv)$", 1).alias("path")
+    zip_path = F.regexp_extract("path", r"([^/]+/[0-9]{4}/Qtr[1-4]/log[0-9]{8}\.zip)$", 1).alias("path")
+    known = F.substring_index("path", "/", 1).isin(servers)
+    return read_day_sources(
+        lines.select(F.col("_metadata.file_path").alias("path"), F.lit(0).alias("line_no"), without_cr("value").alias("value"))
+        .withColumn("path", csv_path).where(known),
+        archives.select(zip_path, "content").where(known), csv_paths=listing.select(csv_path).where(known),
+    ).drop("line_no")
+
+
 def _with_server(path: Column, base: str) -> Column:
     inside = path.rlike(r"^(log[0-9]{8}\.csv|[0-9]{4}/Qtr[1-4]/[^/]+)$")
     return F.when(inside, F.concat(F.lit(base.rsplit("/", 1)[-1] + "/"), path)).otherwise(path)
 
 
-def read_day_sources(lines: DataFrame, archives: DataFrame, first=None, last=None) -> DataFrame:
+def spread_archives(archives: DataFrame) -> DataFrame:
+    """Archives dealt over as many tasks as the session shuffles to, which Spark then leaves as they are.
+
+    Compressed bytes are the cheapest form of the data to move, and a zip
+    member cannot be split.  Each archive's lines are parsed in the task that
+    unzips them.
+    """
+    return archives.repartition(int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
+
+
+def read_day_sources(lines: DataFrame, archives: DataFrame, first=None, last=None, csv_paths: DataFrame | None = None) -> DataFrame:
     """Every line of every server-day in ``[first, last]``: ``server, day, source, line_no, value``.
 
     ``source`` is ``csv`` for an unzipped file (line numbers as stored,
     repeats and headers kept) or ``zip`` for an archive's ``.csv`` members
     (lines numbered from 1).  Bounds are inclusive; ``None`` is open.
+    ``csv_paths`` lists the unzipped files in ``path`` where some of them may
+    hold no line; by default they are taken from ``lines``.
     """
     csv = csv_lines(lines, first, last)
-    csv_days = csv.select("server", "day").distinct()
+    listed = csv if csv_paths is None else csv_lines(csv_paths.selectExpr("path", "0 AS line_no", "'' AS value"), first, last)
+    csv_days = listed.select("server", "day").distinct()
     listing = archive_days(archives, first, last)
     use_zip = listing.join(csv_days, ["server", "day"], "left_anti")
     chosen = archives.select("path", "content").join(use_zip, "path")
-    # Archives are dealt over as many tasks as the session shuffles to, which
-    # Spark then leaves as they are: compressed bytes are the cheapest form of the data to move, and a
-    # zip member cannot be split.  Each archive's lines are parsed in the task
-    # that unzips them.
-    chosen = chosen.repartition(int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
-    zipped = unzip_archives(chosen.select("path", "content")).select(
+    zipped = unzip_archives(spread_archives(chosen.select("path", "content"))).select(
         F.regexp_extract("path", ZIP_PATH, 1).alias("server"),
         _day(F.regexp_extract("path", ZIP_PATH, 4)).alias("day"),
         F.lit("zip").alias("source"), "line_no", "value",

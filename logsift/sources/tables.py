@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SCHEMAS = {
@@ -22,6 +22,15 @@ SCHEMAS = {
 }
 
 
+#: Options of the text source: lines end at LF only, not at a CR inside them.
+LF_LINES = {"lineSep": "\n"}
+
+
+def without_cr(line: str) -> Column:
+    """A line without the CR that a CRLF leaves at its end."""
+    return F.when(F.col(line).endswith("\r"), F.expr(f"left({line}, length({line}) - 1)")).otherwise(F.col(line))
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of one staged table in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -66,7 +75,7 @@ def read_edgar_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_lines(spark: SparkSession, paths: str | Sequence[str], base: str | None = None, names: str | None = None) -> DataFrame:
     """Raw text log files as ``path``, ``line_no``, ``value`` (gzip read too).
 
-    Lines are read with Spark's splittable text source.  Line numbers are
+    Lines are read with Spark's splittable text source and end at LF or CRLF.  Line numbers are
     1-based within each file: rows keep file order inside a split, so a
     row's number is its position inside its split plus the lines of the
     file's earlier splits.  The per-split counts are one row per split,
@@ -78,8 +87,8 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], base: str | None
     if isinstance(paths, str):
         paths = [paths]
     reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", names) if names else spark.read
-    raw = reader.text(list(paths)).select(
-        "value",
+    raw = reader.options(**LF_LINES).text(list(paths)).select(
+        without_cr("value").alias("value"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_id"),

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from logsift.functions.edgar import HEADER, RECORD_FIELDS, edgar_instant
 from logsift.operators import edgar as edgar_ops
 from logsift.session import path_exists, staged
+from logsift.sources.tables import LF_LINES, without_cr
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +67,7 @@ def read_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     r = spark.readStream
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.text(path)
+    return r.options(**LF_LINES).text(path).select(without_cr("value").alias("value"))
 
 
 def read_socket_lines(spark: SparkSession, host: str = "localhost", port: int = 8890) -> DataFrame:

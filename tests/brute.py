@@ -103,6 +103,18 @@ def edgar_parse(line, strict=False):
                       browser=g[14] if g[14] else "not_found")
 
 
+def edgar_reject_reason(line):
+    """The first field that makes a line fail, found by putting it in a good line."""
+    fields = line.split(",")
+    if len(fields) != len(LENIENT_FIELDS):
+        return "field count"
+    good = "1.2.3.abc,2024-04-01,10:00:00,500.0,1.0,0001-24-1,a.htm,200.0,10.0,0.0,0.0,0.0,1.0,0.0,".split(",")
+    for i, (name, _) in enumerate(LENIENT_FIELDS):
+        if not edgar_parse(",".join([*good[:i], fields[i], *good[i + 1:]]))[0]:
+            return name
+    return None
+
+
 # ---------------------------------------------------------------- EDGAR day sources
 
 def _read(data_dir, name):

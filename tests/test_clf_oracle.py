@@ -10,6 +10,8 @@ from tests.oracle import duck, rows_of, same_rows
 
 JOBS = {
     "clf_read_lines": clf_reports.read_lines,
+    "clf_missing_resource_history": clf_reports.missing_resource_history,
+    "clf_reject_shapes": clf_reports.reject_shapes,
     "clf_parse_basic": clf_reports.parse_basic,
     "clf_parse_multiword": clf_reports.parse_multiword,
     "clf_parse_with_protocol": clf_reports.parse_with_protocol,

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from logsift.functions.edgar import RECORD_FIELDS
+from logsift.functions.edgar import RECORD_FIELDS, edgar_reject_reason
 from logsift.plans import batch, edgar_reports as E
 from tests import brute
 
@@ -49,6 +49,30 @@ def test_records_and_rejects(spark, data_dir, py):
     assert tuple(summ) == (len(parsed), len(records), len(parsed) - len(records))
 
 
+def test_reject_reasons(spark, data_dir, py):
+    parsed, _ = py(data_dir)
+    want = defaultdict(list)
+    for *_, raw, ok, _ in parsed:
+        if not ok:
+            want[brute.edgar_reject_reason(raw)].append(raw)
+    got = {r["reason"]: (r["n"], r["example"]) for r in E.reject_reasons(spark, data_dir).collect()}
+    assert got == {reason: (len(lines), min(lines)) for reason, lines in want.items()} and None not in got
+
+
+def test_reject_reason_of_each_field(spark):
+    # Made-up lines: one field at a time is broken, by its pattern or by its value.
+    good = "1.2.3.abc,2024-04-01,10:00:00,500.0,1.0,0001-24-1,a.htm,200.0,10.0,0.0,0.0,0.0,1.0,0.0,"
+    bad = [(0, "1.2.3.4"), (1, "2024-02-30"), (1, "0000-01-01"), (2, "24:00:00"), (3, "-1"), (4, ""), (5, "a b"), (6, "a/b"),
+           (7, "99999999999"), (7, "x"), (8, "."), (9, "2.0"), (10, "y"), (11, "0.0\n"), (12, "20.0"), (13, ""), (14, "WIN")]
+    lines = [good, good + ",", ""]
+    for at, value in bad:
+        fields = good.split(",")
+        lines.append(",".join([*fields[:at], value, *fields[at + 1:]]))
+    lines.append(lines[-1].replace("a.htm", "a?b"))
+    rows = spark.createDataFrame([(x,) for x in lines], "raw string").select("raw", edgar_reject_reason(F.col("raw")).alias("reason"))
+    assert {r.raw: r.reason for r in rows.collect()} == {x: brute.edgar_reject_reason(x) for x in lines}
+
+
 def test_server_day_summary(spark, data_dir, py):
     parsed, _ = py(data_dir)
     want = Counter()
@@ -279,3 +303,34 @@ def test_raw_tree_reads_like_the_staged_tables(spark, tmp_path):
                  for r in read_day_sources(lines, archives).collect())
     assert got == [("2024-04-01", "csv", 1, HEADER), ("2024-04-01", "csv", 2, a),
                    ("2024-04-02", "zip", 1, HEADER), ("2024-04-02", "zip", 2, b)]
+
+
+def test_folders_with_files_or_archives_only(spark, tmp_path):
+    import io
+    import zipfile
+
+    # Made-up EDGAR lines for the test.
+    line = "1.2.3.abc,2024-04-01,10:00:00,500.0,{},0001-24-1,a.htm,200.0,10.0,0.0,0.0,0.0,1.0,0.0,"
+
+    def archive(path, *ciks):
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w") as zf:
+            zf.writestr("x.csv", "".join(line.format(c) + "\r\n" for c in ciks))
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(packed.getvalue())
+
+    archive("zips/2024/Qtr2/log20240401.zip", 1, 2)
+    archive("zips/2024/Qtr1/log20240402.zip", 3)  # not the day's quarter
+    for name in ("files", "both"):
+        (tmp_path / name / "old").mkdir(parents=True)
+        (tmp_path / name / "old" / "log20240401.csv").write_text(line.format(4) + "\n")  # not directly in the folder
+    (tmp_path / "files" / "log20240401.csv").write_bytes(f"{line.format(5)}\r\n{line.format(6)}\r{line.format(6)}\n{line.format(7)}".encode())
+    archive("both/2024/Qtr2/log20240401.zip", 8)
+    archive("both/2024/Qtr2/log20240402.zip", 9)
+    (tmp_path / "both" / "log20240401.csv").write_bytes(b"")  # an empty file is still the day's log
+    for names, want in ((["zips"], {"zips zip 1", "zips zip 2"}), (["files"], {"files csv 5", "files csv 7"}),
+                        (["zips", "files", "both"], {"zips zip 1", "zips zip 2", "files csv 5", "files csv 7", "both zip 9"})):
+        got = batch.ingest_folders(spark, [str(tmp_path / n) for n in names], str(tmp_path / f"out-{len(names)}-{names[0]}"))
+        assert {f"{r.server} {r.source} {r.cik}" for r in got.collect()} == want
+    with pytest.raises(ValueError, match="same name"):
+        batch.ingest_folders(spark, [str(tmp_path / "both"), str(tmp_path / "both")], str(tmp_path / "twice"))

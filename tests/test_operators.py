@@ -121,7 +121,7 @@ def test_read_lines_numbers_lines_in_text_and_gzip(spark, tmp_path):
     lines_a = [f"line {i}" for i in range(1, 2001)] + ["", "  trailing\t"]
     plain.write_text("\n".join(lines_a) + "\n")
     with gzip.open(tmp_path / "logs" / "b.log.gz", "wt") as fh:
-        fh.write("first\nsecond\n")
+        fh.write("first\r\nse\rcond\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
         df = read_lines(spark, str(tmp_path / "logs"), base=str(tmp_path))
@@ -129,7 +129,7 @@ def test_read_lines_numbers_lines_in_text_and_gzip(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     want = {("logs/a.log", i + 1): v for i, v in enumerate(lines_a)}
-    want.update({("logs/b.log.gz", 1): "first", ("logs/b.log.gz", 2): "second"})
+    want.update({("logs/b.log.gz", 1): "first", ("logs/b.log.gz", 2): "se\rcond"})
     assert got == want
 
 
@@ -145,7 +145,9 @@ def test_member_lines_terminators():
     from logsift.sources.archives import member_lines
 
     def lines(data: bytes):
-        return list(member_lines(io.BytesIO(data)))
+        found = [[x for block in member_lines(io.BytesIO(data), size) for x in block] for size in (1, 2, 3, 100)]
+        assert all(x == found[0] for x in found)
+        return found[0]
 
     assert lines(b"") == [""]
     assert lines(b"a\r\nb\n") == ["a", "b"]
@@ -153,6 +155,7 @@ def test_member_lines_terminators():
     assert lines(b"a\r\n\r\n") == ["a", ""]
     assert lines(b"a\rb\r") == ["a\rb\r"]
     assert lines("é\n".encode()) == ["é"]
+    assert lines(b"\n\r\r\nlong line\xff\n") == ["", "\r", "long line\ufffd"]
 
 
 def test_unzip_skips_notes_and_keeps_empty_members(spark, tmp_path):

@@ -174,6 +174,30 @@ def edgar_reject_reason(line: Column) -> Column:
     return reason
 
 
+# The tolerant grammar's differences: shorter address ends, any file name, any
+# text in fields that no record keeps, upper-case browsers.
+TOLERANT_OVERRIDES = {
+    "ip": r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\w{1,3}", "extention": r"(?s).+", "norefer": r"(?s).*", "noagent": r"(?s).*",
+    "find": r"(?s).*", "crawler": r"(?s).*", "browser": r"[A-Za-z]{0,3}",
+}
+
+
+def tolerant_split(line: Column) -> Column:
+    """A line's fields where commas between double quotes don't count, the quotes removed and the browser in lower case."""
+    # A line never holds a LF, which stands for quoted commas until the line is cut.
+    parts = F.transform(F.split(line, '"'), lambda part, i: F.when(i % 2 == 1, F.translate(part, ",", "\n")).otherwise(part))
+    fields = F.transform(F.split(F.array_join(parts, ""), ","), lambda field: F.translate(field, "\n", ","))
+    return F.transform(fields, lambda field, i: F.when(i == len(LENIENT_FIELDS) - 1, F.lower(field)).otherwise(field))
+
+
+def tolerant_match(fields: Column) -> Column:
+    """Whether the fields of :func:`tolerant_split` keep to the tolerant grammar."""
+    good = F.size(fields) == len(LENIENT_FIELDS)
+    for i, (name, pattern) in enumerate(LENIENT_FIELDS):
+        good = good & F.get(fields, i).rlike(f"^{_java_field(TOLERANT_OVERRIDES.get(name, pattern))}\\z")
+    return F.coalesce(good, F.lit(False))
+
+
 def edgar_instant(date: Column, time: Column) -> Column:
     """Wall-clock ``timestamp_ntz`` of a record's own date and time."""
     time = _ascii_digits(time)

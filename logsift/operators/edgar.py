@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.functions.edgar import HEADER, RECORD_FIELDS, edgar_match, edgar_record, edgar_split
+from logsift.functions.edgar import (
+    HEADER, RECORD_FIELDS, edgar_match, edgar_record, edgar_split, tolerant_match, tolerant_split,
+)
 from logsift.operators.clf import unpack
 
 
@@ -18,6 +20,14 @@ def drop_header(lines: DataFrame, header: str = HEADER, value_col: str = "value"
     return lines.where(~F.col(value_col).eqNullSafe(F.lit(header)))
 
 
+def recover_rejects(rejects: DataFrame, raw: str = "raw") -> DataFrame:
+    """Parse rejected lines again with the tolerant grammar: the input columns, ``recovered``, then 11 typed columns."""
+    keep = rejects.columns
+    cut = rejects.select(*keep, tolerant_split(F.col(raw)).alias("_f"))
+    cut = cut.select(*keep, "_f", tolerant_match(F.col("_f")).alias("_m"))
+    return unpack(cut, keep, edgar_record(F.col(raw), matched=F.col("_m"), fields=F.col("_f"))).withColumnRenamed("ok", "recovered")
+
+
 def parse_edgar(
     lines: DataFrame, strict: bool = False, value_col: str = "value", keep_raw: bool = False,
 ) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsift.functions.edgar import edgar_instant
+
 #: More requests than this on one day make an address a robot on that day.
 ROBOT_REQUESTS = 50
 
@@ -29,6 +31,32 @@ def reader_days(records: DataFrame, robot_requests: int = ROBOT_REQUESTS) -> Dat
     return asked.withColumn("views", F.when(robot, F.lit(0).cast("bigint")).otherwise(F.col("views")))
 
 
+def people_requests(records: DataFrame, robot_requests: int = ROBOT_REQUESTS) -> DataFrame:
+    """The records of everyone who isn't a robot on the record's day.
+
+    Every task keeps at most one request more than the limit of an address
+    and day before they meet, which is enough to know a robot.
+    """
+    day = Window.partitionBy("ip", "date")
+    first = records.withColumn("_place", F.row_number().over(day.orderBy("time"))).where(F.col("_place") <= robot_requests + 1)
+    return first.withColumn("_place", F.max("_place").over(day)).where(F.col("_place") <= robot_requests).drop("_place")
+
+
+def index_followups(people: DataFrame, seconds: int = 1800) -> DataFrame:
+    """Per company: landings on index pages, and how many led to a document of the same filing.
+
+    A landing is followed if the same address successfully asks for anything
+    but an index page under the same ``accession`` at that time or up to
+    ``seconds`` later.  ``people`` are those of :func:`people_requests`.
+    """
+    instant = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), edgar_instant(F.col("date"), F.col("time")))
+    seen = people.where(F.col("response_code") == 200).select("ip", "accession", "cik", "idx", instant.alias("instant"))
+    after = Window.partitionBy("ip", "accession").orderBy("instant").rangeBetween(0, seconds)
+    landings = seen.withColumn("read", F.bool_or(~F.col("idx")).over(after)).where("idx")
+    out = landings.groupBy("cik").agg(F.count(F.lit(1)).alias("landings"), F.count_if("read").cast("bigint").alias("followed"))
+    return out.withColumn("share", F.col("followed") / F.col("landings"))
+
+
 def company_views(days: DataFrame) -> DataFrame:
     """Per company and day: all requests, views by people, and how many people.
 

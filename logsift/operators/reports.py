@@ -138,6 +138,35 @@ def not_found_ratio(records: DataFrame, key: str, code: str = "response_code") -
     return out.withColumn("ratio", F.col("not_found") / F.col("total"))
 
 
+def monthly_report(records: DataFrame, group: str = "site") -> DataFrame:
+    """Per group and calendar month: load, volume, distinct resources, busiest day and the most missed resource.
+
+    Records are counted per day and per resource in one pass, and a month is
+    put together from these counts.  The busiest day is the earliest of
+    equals, and ``top_missing`` the smallest of equals, null if nothing was
+    missing.
+    """
+    day, missing = F.to_date("date_time"), F.col("response_code") == 404
+    views = F.inline(F.array(F.struct(F.col("_date").alias("day"), F.lit(None).cast("string").alias("resource")),
+                             F.struct(F.lit(None).cast("date").alias("day"), F.col("request").alias("resource"))))
+    counts = (
+        records.select(group, day.alias("_date"), "request", missing.cast("int").alias("_missing"), "content_size")
+        .select(group, F.trunc("_date", "month").alias("month"), "_missing", "content_size", views)
+        .groupBy(group, "month", "day", "resource")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("_missing").alias("missing"), F.sum(F.col("content_size").cast("decimal(20,0)")).alias("bytes"))
+    )
+    per_day = F.col("day").isNotNull()
+    missed = F.when(F.col("missing") > 0, F.struct(-F.col("missing"), "resource"))
+    return counts.groupBy(group, "month").agg(
+        F.sum(F.when(per_day, F.col("n"))).alias("requests"),
+        F.sum(F.when(per_day, F.col("missing"))).alias("not_found"),
+        F.sum(F.when(per_day, F.col("bytes"))).cast("decimal(38,0)").alias("bytes"),
+        F.count("resource").alias("resources"),
+        F.min_by("day", F.when(per_day, F.struct(-F.col("n"), "day"))).alias("busiest_day"),
+        F.min_by("resource", F.when(~per_day, missed)).alias("top_missing"),
+    )
+
+
 def field_domains(records: DataFrame, fields: Iterable[str], numeric: Iterable[str] = ()) -> DataFrame:
     """Sorted distinct values of several fields: ``field``, ``value`` as text.
 

@@ -49,6 +49,30 @@ def late_lines(
     return r.where(latest > F.col(ts)).select(group, order, ts, lag.cast("bigint").alias("lag_seconds"))
 
 
+def quiet_spans(records: DataFrame, group: str = "site", ts: str = "date_time", k: int = 10) -> DataFrame:
+    """The ``k`` longest spans without any record between two records, per group.
+
+    Output: ``group``, ``rank``, ``quiet_from``, ``quiet_until`` and
+    ``seconds``; equal spans rank by their start.  A day's spans are compared
+    within the day, so only its longest ones and its last record meet those
+    of the group's other days.
+    """
+    times = records.select(group, ts).distinct().withColumn("_day", F.unix_date(F.to_date(ts)))
+    day = Window.partitionBy(group, "_day")
+    times = times.withColumn("_from", F.lag(ts).over(day.orderBy(ts))).withColumn("_last", F.max(ts).over(day))
+    length = F.timestamp_diff("SECOND", F.col("_from"), F.col(ts))
+    # A day's first record has no span yet, and leads the day's list.
+    longest = day.orderBy(length.desc_nulls_first(), ts)
+    times = times.withColumn("_place", F.row_number().over(longest)).where(F.col("_place") <= k + 1)
+    before = F.max("_last").over(Window.partitionBy(group).orderBy("_day").rangeBetween(Window.unboundedPreceding, -1))
+    spans = times.select(group, F.coalesce("_from", before).alias("quiet_from"), F.col(ts).alias("quiet_until"))
+    spans = spans.where(F.col("quiet_from").isNotNull()).withColumn(
+        "seconds", F.timestamp_diff("SECOND", F.col("quiet_from"), F.col("quiet_until")))
+    order = Window.partitionBy(group).orderBy(F.col("seconds").desc(), "quiet_from")
+    ranked = spans.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select(group, "rank", "quiet_from", "quiet_until", "seconds")
+
+
 def missing_history(records: DataFrame, key: str = "request", ts: str = "date_time") -> DataFrame:
     """What became of each key that was answered 404: never served, gone, or served again.
 

@@ -205,9 +205,25 @@ def top_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_k(hits_per_request(spark, data_dir), [F.col("n").desc(), F.col("request")], TOP_K)
 
 
+def _site_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted records with their web server, the first folder of ``path``."""
+    return clf_records(spark, data_dir).withColumn("site", F.substring_index("path", "/", 1))
+
+
+def monthly_site_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web server and month: requests, 404s, bytes, distinct resources, busiest day, most missed resource."""
+    return reports.monthly_report(_site_records(spark, data_dir))
+
+
+def outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web server's ten longest spans without any request: it was probably down."""
+    return sequences.quiet_spans(_site_records(spark, data_dir), k=TOP_K)
+
+
 def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records stamped earlier than a record above them in the same file."""
-    return sequences.late_lines(clf_records(spark, data_dir))
+    # Stamps are read twice, so they are stored, and lines are parsed once.
+    return sequences.late_lines(staged(clf_records(spark, data_dir).select("path", "line_no", "date_time"), "stamps"))
 
 
 # ---------------------------------------------------------------- sizes

@@ -254,6 +254,26 @@ SELECT coalesce(array_to_string(list_transform(parts, lambda p:
        count(*)::BIGINT AS n, min(raw) AS example
 FROM cut GROUP BY 1"""
 
+_SITES = PARSED_CTE + "\n, sites AS (SELECT split_part(path, '/', 1) AS site, * FROM records)"
+
+OUTAGES_SQL = _SITES + """
+, t AS (SELECT DISTINCT site, date_time FROM sites),
+s AS (SELECT site, lag(date_time) OVER (PARTITION BY site ORDER BY date_time) AS quiet_from, date_time AS quiet_until FROM t),
+r AS (SELECT *, date_diff('second', quiet_from, quiet_until)::BIGINT AS seconds FROM s WHERE quiet_from IS NOT NULL)
+SELECT site, CAST(row_number() OVER (PARTITION BY site ORDER BY seconds DESC, quiet_from) AS INTEGER) AS rank,
+       quiet_from, quiet_until, seconds FROM r QUALIFY rank <= 10"""
+
+MONTHLY_SITE_REPORT_SQL = _SITES + """
+, m AS (SELECT *, CAST(date_trunc('month', date_time) AS DATE) AS month FROM sites),
+d AS (SELECT site, month, CAST(date_time AS DATE) AS busiest_day FROM m GROUP BY site, month, busiest_day
+      QUALIFY row_number() OVER (PARTITION BY site, month ORDER BY count(*) DESC, busiest_day) = 1),
+q AS (SELECT site, month, request AS top_missing FROM m WHERE response_code = 404 GROUP BY site, month, request
+      QUALIFY row_number() OVER (PARTITION BY site, month ORDER BY count(*) DESC, request) = 1),
+t AS (SELECT site, month, count(*)::BIGINT AS requests, count_if(response_code = 404)::BIGINT AS not_found,
+             sum(content_size)::DECIMAL(38, 0) AS bytes, count(DISTINCT request)::BIGINT AS resources FROM m GROUP BY ALL)
+SELECT site, month, requests, not_found, bytes, resources, busiest_day, top_missing
+FROM t LEFT JOIN d USING (site, month) LEFT JOIN q USING (site, month)"""
+
 READ_LINES_SQL = "SELECT path, line_no, value FROM access_lines"
 
 # Query name -> reference SQL.
@@ -261,6 +281,8 @@ CLF_SQL = {
     "clf_read_lines": READ_LINES_SQL,
     "clf_missing_resource_history": MISSING_RESOURCE_HISTORY_SQL,
     "clf_reject_shapes": REJECT_SHAPES_SQL,
+    "clf_outages": OUTAGES_SQL,
+    "clf_monthly_site_report": MONTHLY_SITE_REPORT_SQL,
     "clf_parse_basic": PARSE_BASIC_SQL,
     "clf_parse_multiword": PARSE_MULTIWORD_SQL,
     "clf_parse_with_protocol": PARSE_WITH_PROTOCOL_SQL,

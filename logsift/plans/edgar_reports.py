@@ -241,6 +241,11 @@ def reader_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return readers.company_views(readers.reader_days(edgar_records(spark, data_dir)))
 
 
+def index_followups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company, how often people who land on a filing's index page open a document of it within half an hour."""
+    return readers.index_followups(readers.people_requests(edgar_records(spark, data_dir)))
+
+
 def related_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every company, the ten others whose filings the same readers view on the same day."""
     return readers.related_companies(readers.reader_days(edgar_records(spark, data_dir)), TOP_K)

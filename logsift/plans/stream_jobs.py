@@ -66,6 +66,11 @@ def stream_company_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _running(spark, es.company_interest(_parsed(spark, data_dir), usual), "stream-interest", ["cik"])
 
 
+def stream_robot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that make more than 50 requests on one day, with the line that took them over the limit."""
+    return _running(spark, es.robot_alerts(_parsed(spark, data_dir)), "stream-robots", ["ip", "date"])
+
+
 def stream_windowed_hits_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute counts finalised under a ten-minute lateness limit."""
     base = fresh_dir(spark, "stream-windows")

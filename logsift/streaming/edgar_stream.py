@@ -11,14 +11,18 @@ from __future__ import annotations
 import logging
 import os
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from logsift.functions.edgar import HEADER, RECORD_FIELDS, edgar_instant
 from logsift.operators import edgar as edgar_ops
+from logsift.operators.readers import ROBOT_REQUESTS
 from logsift.session import path_exists, staged
 from logsift.sources.tables import LF_LINES, without_cr
 
@@ -359,6 +363,43 @@ def read_deduplicated(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_latest(spark, out_dir, schema, ["value"]).select("seq", "received_at", "value")
 
 
+# ---------------------------------------------------------------- robots
+
+ALERT_SCHEMA = "ip string, date date, seq bigint, received_at timestamp_ntz"
+
+
+def robot_alerts(parsed: DataFrame, requests: int = ROBOT_REQUESTS) -> DataFrame:
+    """Addresses that make more than ``requests`` requests on one day, with the line that took them over the limit.
+
+    Resent lines don't count, and lines count by ``seq``, in whatever order
+    they arrive.  An address's state on a day is its first lines, one more
+    than ``requests`` at most: what comes after them can't change the result.
+    An alert is sent again if an earlier line turns up.
+    """
+    first = requests + 1
+    arrived = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("received_at"))
+    lines = parsed.where("ok").select("ip", "date", "seq", arrived.alias("micros"), "raw")
+
+    def count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        texts, *arrivals = state.get if state.exists else ([], [], [])
+        known = dict(zip(texts, zip(*arrivals, strict=True), strict=True))
+        before = sorted(known.values())[first - 1:]
+        for batch in batches:
+            for seq, micros, raw in zip(batch["seq"].tolist(), batch["micros"].tolist(), batch["raw"], strict=True):
+                known[raw] = min(known.get(raw, (seq, micros)), (seq, micros))
+            known = dict(sorted(known.items(), key=lambda line: line[1])[:first])
+        state.update((list(known), [seq for seq, _ in known.values()], [micros for _, micros in known.values()]))
+        last = sorted(known.values())[first - 1:]
+        if last != before:
+            yield pd.DataFrame({"ip": [key[0]], "date": [key[1]], "seq": [last[0][0]], "micros": [last[0][1]]})
+
+    alerts = lines.groupBy("ip", "date").applyInPandasWithState(
+        count, "ip string, date date, seq bigint, micros bigint", "texts array<string>, seqs array<bigint>, micros array<bigint>",
+        "update", GroupStateTimeout.NoTimeout)
+    received = F.timestamp_add("MICROSECOND", F.col("micros"), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return alerts.select("ip", "date", "seq", received.alias("received_at"))
+
+
 # ---------------------------------------------------------------- preview
 
 PREVIEW_SCHEMA = f"kind string, seq bigint, received_at timestamp_ntz, {PARSED_SCHEMA}"

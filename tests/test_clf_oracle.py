@@ -10,6 +10,8 @@ from tests.oracle import duck, rows_of, same_rows
 
 JOBS = {
     "clf_read_lines": clf_reports.read_lines,
+    "clf_outages": clf_reports.outages,
+    "clf_monthly_site_report": clf_reports.monthly_site_report,
     "clf_missing_resource_history": clf_reports.missing_resource_history,
     "clf_reject_shapes": clf_reports.reject_shapes,
     "clf_parse_basic": clf_reports.parse_basic,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -73,6 +74,37 @@ def test_reject_reason_of_each_field(spark):
     assert {r.raw: r.reason for r in rows.collect()} == {x: brute.edgar_reject_reason(x) for x in lines}
 
 
+def plain_recovery(raw):
+    """The record that the tolerant grammar makes of a line, by making a good line of it first."""
+    fields, field, quoted = [], "", False
+    for c in raw:
+        if c == '"':
+            quoted = not quoted
+        elif c == "," and not quoted:
+            fields, field = [*fields, field], ""
+        else:
+            field += c
+    fields.append(field)
+    if len(fields) != 15 or not fields[6] or not re.fullmatch("[A-Za-z]{0,3}", fields[14]):
+        return None
+    end = re.fullmatch(r"(.*\.)(\w{1,3})", fields[0])
+    ok, f = brute.edgar_parse(",".join([
+        end[1] + "abc" if end else "", *fields[1:6], "x", *fields[7:10], "0", "0", "0", "0", fields[14].lower()]))
+    return {**f, "ip": fields[0], "filename": fields[6]} if ok else None
+
+
+def test_recovered_rejects(spark, data_dir, py, tmp_path):
+    parsed, _ = py(data_dir)
+    want = Counter()
+    for *origin, raw, ok, _ in parsed:
+        if not ok:
+            f = plain_recovery(raw)
+            want[*origin, raw, f is not None, *(f[c] if f else None for c in RECORD_FIELDS)] += 1
+    got = batch.edgar_recover_rejects(spark, data_dir, str(tmp_path / "out"))
+    assert got.columns == ["server", "day", "source", "line_no", "raw", "recovered", *RECORD_FIELDS]
+    assert Counter(map(tuple, got.collect())) == want and {key[5] for key in want} == {True, False}
+
+
 def test_server_day_summary(spark, data_dir, py):
     parsed, _ = py(data_dir)
     want = Counter()

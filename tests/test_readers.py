@@ -35,6 +35,22 @@ def plain_related(days, k=10):
             for cik, found in peers.items() for rank, (n, peer) in enumerate(sorted(found)[:k], 1)}
 
 
+def plain_followups(records, limit=50, seconds=1800):
+    load = Counter((r["ip"], r["date"]) for r in records)
+    views, landings = defaultdict(list), []
+    for r in records:
+        if load[r["ip"], r["date"]] <= limit and r["response_code"] == 200:
+            at = dt.datetime.combine(r["date"], dt.time.fromisoformat(r["time"]))
+            if r["idx"]:
+                landings.append((r["cik"], r["ip"], r["accession"], at))
+            else:
+                views[r["ip"], r["accession"]].append(at)
+    found = defaultdict(list)
+    for cik, ip, accession, at in landings:
+        found[cik].append(any(0 <= (v - at).total_seconds() <= seconds for v in views[ip, accession]))
+    return {(cik, len(x), sum(x), sum(x) / len(x)) for cik, x in found.items()}
+
+
 def check(records, got_views, got_related, limit=50, k=10):
     views, days = plain_views(records, limit)
     rows = got_views.collect()
@@ -49,6 +65,7 @@ def test_staged_logs(spark, data_dir):
     assert views.columns == ["cik", "date", "requests", "views", "readers"]
     assert related.columns == ["cik", "rank", "peer", "together", "share"]
     check(records, views, related)
+    assert {tuple(r) for r in edgar_reports.index_followups(spark, data_dir).collect()} == plain_followups(records)
 
 
 def test_busy_days(spark):
@@ -65,6 +82,21 @@ def test_busy_days(spark):
     assert {r.ip: r.views for r in days.where("ip in ('at', 'over')").collect()} == {"at": 5, "over": 0}
 
 
+def test_landings_that_are_followed(spark):
+    # Made-up requests around midnight, few of each kind, so that all distances occur.
+    pick = random.Random(6)
+    start, records = dt.datetime(2024, 3, 1, 23, 0), []
+    for _ in range(1200):
+        at = start + dt.timedelta(minutes=pick.choice([0, 1, 15, 30, 45, 60, 75]), seconds=pick.choice([0, 0, 1]))
+        records.append({"ip": f"10.0.0.{pick.randrange(150)}", "date": at.date(), "time": at.time().isoformat(), "cik": str(pick.randrange(5)),
+                        "accession": str(pick.randrange(4)), "response_code": pick.choice([200, 200, 200, 404]), "idx": pick.random() < 0.4})
+    df = spark.createDataFrame([tuple(r.values()) for r in records],
+                               "ip string, date date, time string, cik string, accession string, response_code int, idx boolean")
+    got = readers.index_followups(readers.people_requests(df, robot_requests=6))
+    want = plain_followups(records, limit=6)
+    assert {tuple(r) for r in got.collect()} == want and any(0 < x[3] < 1 for x in want)
+
+
 def test_no_records(spark):
     empty = spark.createDataFrame([], "ip string, date date, cik string, response_code int, idx boolean")
     days = readers.reader_days(empty)

@@ -120,6 +120,39 @@ def test_company_interest_over_stored_logs(spark, data_dir):
     assert got == {cik: (n, history[cik] / days, n / (history[cik] / days) if history[cik] else None) for cik, n in feed.items()}
 
 
+def plain_alerts(rows, limit):
+    """``(ip, date) -> (seq, received_at)`` of the line after ``limit`` distinct ones."""
+    first, lines = {}, {}
+    for r in sorted(rows, key=lambda r: r["seq"]):
+        first.setdefault(r["value"], (r["seq"], r["received_at"]))
+    for value, arrival in first.items():
+        ok, f = brute.edgar_parse(value)
+        if ok:
+            lines.setdefault((f["ip"], f["date"]), []).append(arrival)
+    return {key: sorted(found)[limit] for key, found in lines.items() if len(found) > limit}
+
+
+def test_robot_alerts(spark, data_dir, feed_rows):
+    got = {(r.ip, r.date): (r.seq, r.received_at) for r in stream_jobs.stream_robot_alerts(spark, data_dir).collect()}
+    assert got == plain_alerts(feed_rows, 50)
+
+
+def test_robot_alerts_survive_restart_and_disorder(spark, feed_rows, tmp_path):
+    # Later lines come first, and the first lines are sent again at the end.
+    last = feed_rows[-1]["seq"]
+    rows = feed_rows[len(feed_rows) // 2:] + feed_rows[: len(feed_rows) // 2]
+    rows += [dict(r, seq=last + 1 + i) for i, r in enumerate(feed_rows[:40])]
+    _stage(rows, tmp_path / "all", 3)
+    (tmp_path / "feed").mkdir()
+    for part in ("part-000.parquet", "part-001.parquet", "part-002.parquet"):
+        (tmp_path / "feed" / part).write_bytes((tmp_path / "all" / part).read_bytes())
+        stream = es.robot_alerts(es.parse_feed(es.read_feed_stream(spark, str(tmp_path / "feed"))), requests=2)
+        es.run_to_updates(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    got = es.read_latest(spark, str(tmp_path / "out"), stream.schema, ["ip", "date"]).collect()
+    want = plain_alerts(rows, 2)
+    assert {(r.ip, r.date): (r.seq, r.received_at) for r in got} == want and want
+
+
 def test_dedup_keeps_first_arrival_across_batches(spark, feed_rows, tmp_path):
     # Made-up resends: the first rows are sent again after the last one, with new sequence numbers.
     last = max(r["seq"] for r in feed_rows)

@@ -68,17 +68,27 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _located(spark: SparkSession, path: str):
+    """A path and its (possibly remote) file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (possibly remote) file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether ``path`` exists."""
+    fs, p = _located(spark, path)
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, not a folder or a pattern."""
+    fs, p = _located(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
 def local_path(path: str) -> str:
     """A ``file:`` URI as a plain local path; other paths unchanged."""
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-__all__ = ["build_session", "shared_dir", "fresh_dir", "staged", "path_exists", "local_path", "DEFAULT_CONF"]
+__all__ = ["build_session", "shared_dir", "fresh_dir", "staged", "path_exists", "is_file", "local_path", "DEFAULT_CONF"]

@@ -9,7 +9,6 @@ works for interactive use (``read_socket_lines``) but cannot be replayed.
 from __future__ import annotations
 
 import logging
-import os
 import uuid
 from collections.abc import Iterator
 
@@ -23,7 +22,7 @@ from pyspark.sql.types import StructType
 from logsift.functions.edgar import HEADER, RECORD_FIELDS, edgar_instant
 from logsift.operators import edgar as edgar_ops
 from logsift.operators.readers import ROBOT_REQUESTS
-from logsift.session import path_exists, staged
+from logsift.session import is_file, path_exists, staged
 from logsift.sources.tables import LF_LINES, without_cr
 
 log = logging.getLogger(__name__)
@@ -41,15 +40,14 @@ LATE_AFTER_SECONDS = 600
 
 # ---------------------------------------------------------------- sources
 
-def feed_location(path: str) -> str:
+def feed_location(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts.
 
     The stream source reads folders and glob patterns, not a single file; a
     single staged file is addressed by a pattern that matches only its name.
     """
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
-        head, name = os.path.split(path.rstrip("/"))
+    if is_file(spark, path):
+        head, name = path.rstrip("/").rsplit("/", 1)
         return f"{head}/[{name[0]}]{name[1:]}"
     return path
 
@@ -59,7 +57,7 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     r = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(feed_location(path))
+    return r.parquet(feed_location(spark, path))
 
 
 def read_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions.clf import RECORD_FIELDS, RECORD_GRAMMARS, TIERS, UNPARSED, line_shape
 from logsift.operators import clf as clf_ops
-from logsift.operators import histograms, reports, sequences, sketches
+from logsift.operators import histograms, links, reports, sequences, sketches
 from logsift.session import staged
 from logsift.sources.tables import read_access_lines
 
@@ -287,6 +287,17 @@ def missing_resource_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.missing_history(clf_records(spark, data_dir))
 
 
+def misspelt_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every resource that is missing, the working one that its link probably meant, if any is near."""
+    asked = clf_records(spark, data_dir).select("request", "date_time", "response_code").where(F.col("response_code").isin(200, 304, 404))
+    asked = staged(asked, "asked-resources")
+    history = sequences.missing_history(asked).where(F.col("state") != "served again")
+    broken = staged(history.select("request", "not_found"), "broken-links")
+    served = asked.where(F.col("response_code") != 404).groupBy("request").agg(F.count(F.lit(1)).alias("served"))
+    working = served.join(broken, "request", "left_anti").withColumnRenamed("request", "suggestion")
+    return broken.join(links.nearest_texts(broken, working), "request", "left").select("request", "not_found", "suggestion", "distance")
+
+
 def top_not_found(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten resources with the most 404 records, ties by resource."""
     nf = reports.not_found_requests(clf_records(spark, data_dir))

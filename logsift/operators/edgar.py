@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions.edgar import (
-    HEADER, RECORD_FIELDS, edgar_match, edgar_record, edgar_split, tolerant_match, tolerant_split,
+    HEADER, edgar_match, edgar_record, edgar_split, tolerant_match, tolerant_split,
 )
 from logsift.operators.clf import unpack
 
@@ -45,5 +45,5 @@ def parse_edgar(
     )
     rec = edgar_record(F.col("_line"), strict, matched=F.col("_m"), fields=F.col("_f"))
     if keep_raw:
-        rec = F.struct(F.col("_line").alias("raw"), *[rec.getField(n) for n in ("ok", *RECORD_FIELDS)])
+        staged, keep = staged.withColumn("raw", F.col("_line")), [*keep, "raw"]
     return unpack(staged, keep, rec)

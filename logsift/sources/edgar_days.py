@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from logsift.sources.archives import unzip_archives
 from logsift.sources.tables import LF_LINES, dealt, without_cr
 
-CSV_PATH = r"^([^/]+)/log([0-9]{8})\.csv$"
+CSV_PATH = r"^[^/]+/log(?!0000)[0-9]{8}\.csv$"
 ZIP_PATH = r"^([^/]+)/([0-9]{4})/Qtr([1-4])/log([0-9]{8})\.zip$"
 SOURCE_COLUMNS = ("server", "day", "source", "line_no", "value")
 
@@ -51,12 +51,11 @@ def csv_lines(lines: DataFrame, first=None, last=None) -> DataFrame:
     if day is not None:
         # A plain suffix test on the file name reaches the scan as a pushed filter.
         lines = lines.where(p.endswith(f"/log{day:%Y%m%d}.csv"))
-    out = lines.select(
-        F.regexp_extract(p, CSV_PATH, 1).alias("server"),
-        _day(F.regexp_extract(p, CSV_PATH, 2)).alias("day"),
-        "line_no", "value",
-    )
-    return out.where((F.col("server") != "") & _in_range(F.col("day"), first, last))
+    # One pattern for each line; the rest is plain cutting, as the name's end has a fixed length.
+    digits = [F.substring(p, start, size) for start, size in ((-12, 4), (-8, 2), (-6, 2))]
+    out = lines.where(p.rlike(CSV_PATH)).select(
+        F.substring_index(p, "/", 1).alias("server"), F.concat_ws("-", *digits).try_cast("date").alias("day"), "line_no", "value")
+    return out.where(_in_range(F.col("day"), first, last))
 
 
 def archive_days(archives: DataFrame, first=None, last=None) -> DataFrame:

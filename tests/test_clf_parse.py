@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from logsift.functions.clf import RECORD_FIELDS
+from logsift.functions.clf import RECORD_FIELDS, line_shape
 from logsift.operators import clf as ops
+from logsift.plans import clf_reports
 from tests import brute
 
 
@@ -93,3 +94,42 @@ def test_day_ignores_session_zone(spark):
         assert df.select(F.to_date("date_time").cast("string")).first()[0] == "2024-01-05"
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+# Made-up lines, and what the two draft grammars make of them: request and protocol, or None for a rejected line.
+DRAFTS = [
+    ('h - u [05/Jan/2024:23:30:00 -0600] "GET a/b.html HTTP/1.0" 200 77', ("a/b.html", "HTTP/1.0"), ("a/b.html", "HTTP/1.0")),
+    ('h - u [05/Jan/2024:23:30:00 -0600] "GET two words HTTP/1.0" 200 77', None, ("two words", "HTTP/1.0")),
+    ('h - u [05/Jan/2024:23:30:00 -0600] "GET a 1350.0" 200 77', ("a", "1350.0"), None),
+    ('h - u [05/Jan/2024:23:30:00 -0600] "GET a xhtTpx" 200 77', ("a", "xhtTpx"), ("a", "xhtTpx")),
+    ('h - u [05/Jan/2024:23:30:00 -0600] "GET a HTTP/1.0" 200 77 "-" "agent"', ("a", "HTTP/1.0"), None),
+    ('h - u [05/Jan/2024:23:30:00 -0600] "GET a HTTP/1.0" 2000 77', None, None),
+    ('h - u [31/Feb/2024:23:30:00 -0600] "GET a HTTP/1.0" 200 77', None, None),
+    ('h u [05/Jan/2024:23:30:00 -0600] "GET a HTTP/1.0" 200 77', None, None),
+]
+
+
+@pytest.mark.parametrize(("grammar", "column"), [("basic", 1), ("multiword", 2)])
+def test_draft_grammars(spark, grammar, column):
+    df = spark.createDataFrame([(i, row[0]) for i, row in enumerate(DRAFTS)], "line_no int, value string")
+    for r in ops.parse_clf(df, grammar).collect():
+        want = DRAFTS[r["line_no"]][column]
+        assert ((r["request"], r["protocol"]) if r["ok"] else None) == want, DRAFTS[r["line_no"]][0]
+        if r["ok"]:
+            assert (r["host"], r["client_id"], r["user_id"], r["method"]) == ("h", "-", "u", "GET")
+            assert (str(r["date_time"]), r["response_code"], r["content_size"]) == ("2024-01-05 23:30:00", 200, 77)
+
+
+def test_line_shapes(spark):
+    # Made-up lines.
+    shapes = {
+        "local 780 index.html": "a 9 a", "": "", "-": "-", "--": "a", "-1 +23 4-5 ٣": "9 9 a a", "9 -9- 9a": "9 a a", "a  b\t": "a  a\t",
+        'x - - [31/Feb/2024:01:02:03 -0700] "GET a.gif HTTP/1.0" 200 -': 'a - - [a 9] "a a a" 9 -', "a]b[[7": "a]a[[9", "é\xa0b": "a",
+    }
+    df = spark.createDataFrame([(x,) for x in shapes], "line string").select("line", line_shape(F.col("line")).alias("shape"))
+    assert {r["line"]: r["shape"] for r in df.collect()} == shapes
+
+
+def test_estimated_requests_are_near_the_exact_number(spark, sf001):
+    exact = clf_reports.unique_requests(spark, sf001).first()[0]
+    assert abs(clf_reports.approx_unique_requests(spark, sf001).first()[0] - exact) <= 0.05 * exact

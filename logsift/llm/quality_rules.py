@@ -16,12 +16,14 @@ SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 
-#: For each measured rate, how far above its upper quartile a text may always be.
-LEAST_MARGIN = {"symbol_rate": 0.1, "dup_line_rate": 0.4}
-#: Quartile distances above the upper quartile where a rate becomes an outlier.
-FENCE = 4.0
-#: Groups with fewer texts use the sketch of their whole language.
-LEAST_GROUP = 200
+#: For each measure, the least distance from the median at which a text can be an outlier.
+LEAST_REACH = {"symbol_rate": 0.1, "dup_line_rate": 0.4, "word_length": 1.25}
+#: Where outliers begin otherwise: so many times the distance from the median to the nearer quartile.
+FENCE = 12.0
+#: A source's own sketch counts as much as its language's when it has so many texts.
+EVEN_TEXTS = 200
+#: The mean word length of texts with fewer words varies more, and may.
+STEADY_WORDS = 100
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
@@ -74,22 +76,34 @@ def _count_repeats(counted: DataFrame) -> DataFrame:
 
 
 def adaptive_limits(measured: DataFrame) -> DataFrame:
-    """The highest rates allowed for each ``lang`` and ``source``.
-
-    A limit is the upper quartile plus ``FENCE`` quartile distances, or plus
-    ``LEAST_MARGIN`` if that is more. It needs one sketch for each rate and group.
+    """The limits of each measure for each ``lang`` and ``source``, as ``least_`` and ``most_`` columns.
+
+    Texts are usual around the median, as far as ``FENCE`` times the distance
+    to the nearer quartile. Junk on one side moves neither much while it makes
+    up less than half. What a source's sketch and its language's say is mixed
+    by their numbers of texts. A source can widen its language's limits, at
+    most to double their distance, but not narrow them, so that neither a
+    source full of junk nor one full of copies sets its own rules. Language
+    sketches are merged from those of the sources.
     """
-    rates = list(LEAST_MARGIN)
-    groups = measured.groupBy("lang", "source").agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(r).alias(r) for r in rates))
-    languages = groups.groupBy(F.col("lang").alias("whole_lang")).agg(*(F.kll_merge_agg_double(r).alias(f"whole_{r}") for r in rates))
+    names = list(LEAST_REACH)
+    groups = measured.groupBy("lang", "source").agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(x).alias(x) for x in names))
+    languages = groups.groupBy(F.col("lang").alias("whole_lang")).agg(*(F.kll_merge_agg_double(x).alias(f"whole_{x}") for x in names))
     both = groups.join(languages, F.col("lang").eqNullSafe(F.col("whole_lang")))
+    own = F.col("n") / (F.col("n") + EVEN_TEXTS)
+
+    def usual(name: str, sketch: str) -> tuple[Column, Column]:
+        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+        return middle, F.greatest(FENCE * F.least(middle - low, high - middle), F.lit(LEAST_REACH[name]))
 
-    def limit(rate: str) -> Column:
-        sketch = F.when(F.col("n") >= LEAST_GROUP, F.col(rate)).otherwise(F.col(f"whole_{rate}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (high + F.greatest(FENCE * (high - low), F.lit(LEAST_MARGIN[rate]))).alias(f"most_{rate}")
+    def limits(name: str) -> list[Column]:
+        (middle, reach), (whole_middle, whole_reach) = usual(name, name), usual(name, f"whole_{name}")
+        shift = own * (middle - whole_middle)
+        mixed = own * reach + (1 - own) * whole_reach
+        up, down = (F.greatest(whole_reach, F.least(mixed + x, 2 * whole_reach)) for x in (shift, -shift))
+        return [(whole_middle - down).alias(f"least_{name}"), (whole_middle + up).alias(f"most_{name}")]
 
-    return both.select(F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *map(limit, rates))
+    return both.select(F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *(c for x in names for c in limits(x)))
 
 
 def judge_quality(docs: DataFrame, least_words: int = 20, most_repeated: int = 30) -> DataFrame:
@@ -99,8 +113,9 @@ def judge_quality(docs: DataFrame, least_words: int = 20, most_repeated: int = 3
     are ignored, and null languages and sources are groups like others. A text
     fails outright (``base_failed``) with fewer than ``least_words`` words or
     more than ``most_repeated`` percent of them in repeated windows. Of the
-    others, those with a rate above the limit of their language and source are
-    not ``kept`` either. Returns one row for each row of ``docs``.
+    others, those with a measure outside the limits of their language and source
+    (``adaptive_limits``) are not ``kept`` either. Returns one row for each row
+    of ``docs``.
     """
     measured = measure_texts(docs.select("doc_id", "text", "lang", "source")).drop("text")
 
@@ -109,18 +124,22 @@ def judge_quality(docs: DataFrame, least_words: int = 20, most_repeated: int = 3
 
     measured = stored(
         measured.withColumn("symbol_rate", rate("n_symbols", "word_chars")).withColumn("dup_line_rate", rate("n_dup_lines", "n_lines"))
+        .withColumn("word_length", rate("word_chars", "n_words"))
         .withColumn("base_failed", (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))),
         "measured",
     )
     same = F.col("lang").eqNullSafe(F.col("limit_lang")) & F.col("source").eqNullSafe(F.col("limit_source"))
     within = F.lit(True)
-    for r in LEAST_MARGIN:
-        within &= F.col(r) <= F.col(f"most_{r}")
+    for x in LEAST_REACH:
+        least, most = F.col(f"least_{x}"), F.col(f"most_{x}")
+        n_words = F.greatest(F.lit(1), F.least("n_words", F.lit(STEADY_WORDS)))
+        more = (most - least) / 2 * (F.sqrt(STEADY_WORDS / n_words) - 1) if x == "word_length" else F.lit(0.0)
+        within &= F.col(x).between(least - more, most + more)
     return (
         measured.join(adaptive_limits(measured.where("not base_failed")), same, "left")
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(within, F.lit(True)))
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-                "n_lines", *LEAST_MARGIN)
+                "n_lines", *LEAST_REACH)
     )
 
 

@@ -120,6 +120,33 @@ def test_quality_rules_drop_outliers_of_their_source(spark):
     assert {r.doc_id for r in quality_rules.keep_good_documents(docs).collect()} == set(range(60))
 
 
+@pytest.mark.parametrize("share", [0.3, 0.8])
+def test_a_source_full_of_junk_does_not_set_its_own_limits(spark, share):
+    pick = random.Random(6)
+
+    def text(lang, junk):
+        words = ["".join(pick.choices("etaoins", k=pick.randint(2, 8) + 4 * (lang == "de"))) for _ in range(60)]
+        return " ".join(w + "%%&" * junk for w in words)
+
+    # Each language has a clean source, one with junk, and one that is mostly copies of a text of long words.
+    copied = " ".join(f"longerword{i}" for i in range(30))
+    rows = [(lang, source, source == "b" and i < 300 * share, source == "c" and i < 250) for lang in ("en", "de") for source in "aaabc" for i in range(300)]
+    docs = spark.createDataFrame(
+        [(i, copied if copy else text(lang, junk), lang, source) for i, (lang, source, junk, copy) in enumerate(rows)],
+        "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in quality_rules.keep_good_documents(docs).collect()}
+    assert {i for i, (_, _, junk, copy) in enumerate(rows) if not junk and not copy} <= kept
+    assert not kept & {i for i, (_, _, junk, _) in enumerate(rows) if junk}
+
+
+def test_limits_follow_the_language(spark):
+    rows = [(lang, "s", 0.0, 0.0, middle + i / 100) for lang, middle in (("en", 4.0), (None, 7.0)) for i in range(100)]
+    limits = quality_rules.adaptive_limits(spark.createDataFrame(rows, "lang string, source string, symbol_rate double, dup_line_rate double, word_length double"))
+    found = {r.limit_lang: r for r in limits.collect()}
+    assert found["en"].least_word_length < 4 < 5 < found["en"].most_word_length < 9 < found[None].most_word_length
+    assert found["en"].most_symbol_rate == pytest.approx(0.1)
+
+
 def test_quality_model_tells_held_out_texts(spark):
     pick = random.Random(5)
     good = [" ".join("".join(pick.choice("etaoins") for _ in range(pick.randint(2, 9))) for _ in range(pick.randint(20, 90))) + "." for _ in range(120)]

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import heapq
+from collections import Counter
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.llm.ranking import ranked
 
-#: Weights are rounded to shares of so many blocks, after which the schedule repeats.
-CYCLE = 4096
+#: Slots after which the schedule repeats, at least and at most.
+SHORTEST, LONGEST = 1 << 14, 1 << 20
 
 
 def tempered_weights(docs: DataFrame, power: float = 0.8) -> dict[str | None, float]:
@@ -24,43 +26,51 @@ def tempered_weights(docs: DataFrame, power: float = 0.8) -> dict[str | None, fl
     return {source: n**power for source, n in counts.items()}
 
 
-def whole_shares(weights: dict[str | None, float], cycle: int) -> dict[str | None, int]:
-    """Blocks of each source in a cycle: the weights rounded by largest remainder, 1 at least."""
+def exact_shares(weights: dict[str | None, float], longest: int = LONGEST) -> dict[str | None, Fraction]:
+    """The weights as exact shares of the mix, which add up to 1.
+
+    A source whose share is below one block in ``longest`` gets that much,
+    so that its documents are in the mix at all.
+    """
     named = {s: Fraction(w) for s, w in weights.items() if w > 0}
-    total, cycle = sum(named.values()), max(cycle, len(named))
-    spare = cycle - len(named)
-    exact = {s: w / total * spare for s, w in named.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s is not None, s or ""))
-    for s in by_rest[: cycle - sum(shares.values())]:
-        shares[s] += 1
-    return shares
+    total, least = sum(named.values()), Fraction(1, max(longest, 2 * len(named)))
+    raised = {s for s, w in named.items() if w < least * total}
+    rest = sum(w for s, w in named.items() if s not in raised)
+    return {s: least if s in raised else w / rest * (1 - least * len(raised)) for s, w in named.items()}
+
 
+def cycle_length(shares: dict[str | None, Fraction], shortest: int = SHORTEST) -> int:
+    """Slots in which every source has a block."""
+    return max(shortest, *(-(-x.denominator // x.numerator) for x in shares.values())) if shares else 0
 
-def schedule(shares: dict[str | None, int]) -> list[tuple[str | None, int, int]]:
+
+def schedule(shares: dict[str | None, Fraction], cycle: int) -> list[tuple[str | None, int, int]]:
     """``(source, block, slot)`` for one cycle, by earliest deadline first.
 
-    Block k of a source with weight w may run from slot ``floor(k / w)`` on and
+    Block k of a source with share w may run from slot ``floor(k / w)`` on and
     must run before slot ``ceil((k + 1) / w)``. One block runs in each slot.
-    As the weights sum to 1, every block meets its deadline, and after any
-    number of slots each source is less than one block off its weight.
+    As the shares sum to 1, every block meets its deadline, and after any
+    number of slots each source is less than one block off its exact share.
     """
-    cycle, slots = sum(shares.values()), []
-    names = sorted(shares, key=lambda s: (s is not None, s or ""))
-    waiting = [(0, i, 0) for i in range(len(names))]
+    slots, names = [], sorted(shares, key=lambda s: (s is not None, s or ""))
+    parts = [shares[s].as_integer_ratio() for s in names]
+    released: dict[int, list[tuple[int, int, int]]] = {0: [(-(-q // p), i, 0) for i, (p, q) in enumerate(parts)]}
     ready: list[tuple[int, int, int]] = []
     for slot in range(cycle):
-        while waiting and waiting[0][0] <= slot:
-            _, i, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(k + 1) * cycle // shares[names[i]]), i, k))
+        for block in released.pop(slot, ()):
+            heapq.heappush(ready, block)
         _, i, k = heapq.heappop(ready)
         slots.append((names[i], k, slot))
-        if k + 1 < shares[names[i]]:
-            heapq.heappush(waiting, ((k + 1) * cycle // shares[names[i]], i, k + 1))
+        p, q = parts[i]
+        following, start = (-(-(k + 2) * q // p), i, k + 1), (k + 1) * q // p
+        if start <= slot + 1:
+            released.setdefault(slot + 1, []).append(following)
+        elif start < cycle:
+            released.setdefault(start, []).append(following)
     return slots
 
 
-def mix_sources(docs: DataFrame, weights: dict[str | None, float], block: int = 8, cycle: int = CYCLE) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: dict[str | None, float], block: int = 8, shortest: int = SHORTEST) -> DataFrame:
     """Give each document a slot, so that sources interleave by their weights.
 
     ``docs`` needs ``doc_id`` and ``source``; other columns are ignored, and a
@@ -73,16 +83,20 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float], block: int =
     source's last block may have fewer documents. Sources without a positive
     weight have a null slot and aren't in the mix.
 
-    The schedule of one cycle is made on the driver; its length is
-    ``cycle``, or the number of sources if there are more. Documents are
-    ranked within their source in the order of a hash of ``doc_id``.
+    The schedule of one cycle is made on the driver. It has ``shortest``
+    slots, or as many as give the smallest source a block, and its size doesn't
+    depend on the number of documents. In the first cycle each source is
+    less than a block off its weight, and each repetition can add as much.
+    Documents are ranked within their source in the order of a hash of
+    ``doc_id``.
     """
-    spark, shares = docs.sparkSession, whole_shares(weights, cycle)
-    length = sum(shares.values())
-    slots = spark.createDataFrame(
-        [(s, k, slot, shares[s]) for s, k, slot in schedule(shares)],
-        "slot_source string, cycle_block long, slot long, share long",
-    )
+    spark, exact = docs.sparkSession, exact_shares(weights)
+    length = cycle_length(exact, shortest)
+    planned = schedule(exact, length)
+    shares = Counter(source for source, _, _ in planned)
+    columns = [pa.array(x) for x in zip(*((s, k, slot, shares[s]) for s, k, slot in planned), strict=True)] or [pa.array([])] * 4
+    types = {"slot_source": pa.string(), "cycle_block": pa.int64(), "slot": pa.int64(), "share": pa.int64()}
+    slots = spark.createDataFrame(pa.table([c.cast(t) for c, t in zip(columns, types.values(), strict=True)], names=list(types)))
     per_source = spark.createDataFrame(list(shares.items()), "share_source string, share long")
     docs = docs.select("doc_id", "source")
     placed = ranked(docs.withColumn("mix_order", F.xxhash64("doc_id")), "source", ["mix_order", "doc_id"], "mix_rank")

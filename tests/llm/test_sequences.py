@@ -91,18 +91,23 @@ def test_plan_holds_all_pieces_in_few_sequences():
         assert sum(uses for _, uses in plan) <= 1.02 * sum(k * m for k, m in counts.items()) / 64 + 3
 
 
-def test_schedule_is_never_a_block_off():
-    shares = mixing.whole_shares({"a": 0.6, "b": 0.3, None: 0.07, "c": 0.03, "none": 0}, 500)
-    ran = Counter()
-    for source, block, slot in mixing.schedule(shares):
-        assert ran[source] == block
+@pytest.mark.parametrize("weights", [
+    {"a": 0.6, "b": 0.3, None: 0.07, "c": 0.03, "none": 0}, {"big": 0.997, **{f"s{i}": 0.003 / 5000 * (1 + i % 3) for i in range(5000)}}])
+def test_schedule_is_never_a_block_off_the_exact_weights(weights):
+    shares = mixing.exact_shares(weights)
+    cycle = mixing.cycle_length(shares, 500)
+    assert sum(shares.values()) == 1 and all(abs(shares[s] - w / sum(weights.values())) < 0.001 for s, w in weights.items() if w)
+    ran, exact = Counter(), {s: float(w) for s, w in shares.items()}
+    for source, block, slot in mixing.schedule(shares, cycle):
+        assert ran[source] == block and abs(block - slot * exact[source]) < 1 + 1e-6
         ran[source] += 1
-        assert all(abs(ran[s] - (slot + 1) * n / 500) < 1 for s, n in shares.items())
+        assert abs(ran[source] - (slot + 1) * exact[source]) < 1 + 1e-6
+    assert all(abs(ran[s] - cycle * w) < 1 + 1e-6 and ran[s] for s, w in exact.items())
 
 
 def test_mix_holds_weights_until_a_source_ends(spark):
     rows = [(i, "big" if i % 4 else None, 1) for i in range(400)]
-    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, share int"), {"big": 1.0, None: 1.0}, block=4, cycle=10).collect()
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, share int"), {"big": 1.0, None: 1.0}, block=4, shortest=10).collect()
     assert sorted(r.doc_id for r in mixed) == list(range(400))
     assert Counter(r.source for r in mixed if r.in_mix) == {"big": 100, None: 100}
     assert set(Counter(r.mix_slot for r in mixed).values()) == {4}
@@ -115,7 +120,7 @@ def test_small_sources_cost_the_others_no_documents(spark):
     docs = spark.createDataFrame([(i, f"text {i}", s) for i, s in enumerate(sources)], "doc_id long, text string, source string")
     mixed = corpus_pipeline.mix_by_source(spark, docs, "").collect()
     assert sorted((r.doc_id, r.text, r.source) for r in mixed) == [(i, f"text {i}", s) for i, s in enumerate(sources)]
-    slots = mixing.mix_sources(docs, {"a": 0.5, "b": 0.4, None: 0.05, "c": 0.05}, cycle=20).where("source in ('a', 'b')").orderBy("mix_slot").collect()
+    slots = mixing.mix_sources(docs, {"a": 0.5, "b": 0.4, None: 0.05, "c": 0.05}, shortest=20).where("source in ('a', 'b')").orderBy("mix_slot").collect()
     assert 70 <= sum(r.source == "b" for r in slots[:180]) <= 90
 
 

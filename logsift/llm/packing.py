@@ -17,44 +17,85 @@ from logsift.llm.textscan import blocks, groups
 from logsift.llm.tokenizer import encoder, read_tokenizer
 
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+#: Pieces that lie side by side in one sequence, led by the first one's place in the corpus.
+BUNDLE = f"first_doc long, first_start long, size long, pieces array<struct<{PIECE.replace(' ', ':').replace(',:', ', ')}, at:long>>"
 
 #: Lengths are planned in steps of so many tokens.
 STEP = 16
+#: Documents with fewer tokens are bundled, to so many at most.
+SHORT = 256
 #: How much more sequences than the least possible the plan may use, before rounding.
 GAP = 0.001
-#: Pieces that are packed together where sequences follow an order.
+#: Bundles that are packed together where sequences follow an order.
 RANGE = 16_384
 
 
+def bundle_pieces(lengths: list[int], sequence: int) -> list[list[tuple[int, int, int]]]:
+    """Cut documents of these lengths into ``(document, start, length)``, in bundles that are planned as one.
+
+    A document of ``SHORT`` tokens or more is cut every ``sequence`` tokens,
+    and each piece is a bundle. Shorter ones, whose lengths would lose too much
+    when rounded up to whole steps, follow each other in a bundle. It ends with
+    the first document that fills a step exactly, or else by cutting the one
+    that reaches beyond ``SHORT`` tokens, which goes on in the next bundle.
+    Only the last bundle may end within a step.
+    """
+    bundles, short, size = [], [], 0
+    least = min(SHORT, sequence)
+    for i, length in enumerate(lengths):
+        if length >= least:
+            bundles += [[(i, start, min(sequence, length - start))] for start in range(0, length, sequence)]
+            continue
+        taken = min(length, least - size)
+        short.append((i, 0, taken))
+        size += taken
+        if size == least or size % STEP == 0:
+            bundles.append(short)
+            short, size = [(i, taken, length - taken)] if taken < length else [], length - taken
+    return [*bundles, short] if short else bundles
+
+
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, sequence: int, order: str | None = None) -> DataFrame:
-    """Each document's ids with ``end_id`` after them, cut every ``sequence`` ids.
+    """Each document's ids with ``end_id`` after them, cut into pieces of at most ``sequence`` ids.
 
-    Returns ``doc_id, start, length, ids_crc32, doc_tokens`` for each piece, and with
-    ``order`` that column of its document as ``ordered``. A
-    null or empty text has one piece that holds only ``end_id``.
+    Returns a row for each bundle of pieces (``bundle_pieces``): ``first_doc,
+    first_start, size, pieces``, and with ``order`` that column of its first
+    document as ``ordered``. A null or empty text has one piece that holds only
+    ``end_id``.
     """
     content = read_tokenizer(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_texts = encoder(content)
         for rows, _ in blocks(batches, "text"):
-            pieces, owners = [], []
-            found = encode_texts.ids([t or "" for t in rows.column("text").to_pylist()])
-            for i, (doc_id, x) in enumerate(zip(rows.column("doc_id").to_pylist(), found, strict=True)):
-                ids = np.append(x, end_id).astype("<u4")
-                for start in range(0, len(ids), sequence):
-                    piece = ids[start : start + sequence]
-                    pieces.append((doc_id, start, len(piece), zlib.crc32(piece), len(ids)))
-                    owners.append(i)
+            found = [np.append(x, end_id).astype("<u4") for x in encode_texts.ids([t or "" for t in rows.column("text").to_pylist()])]
+            doc_ids, pieces, firsts = rows.column("doc_id").to_pylist(), [], [0]
+            bundles = bundle_pieces([len(x) for x in found], sequence)
+            for bundle in bundles:
+                at = 0
+                for i, start, length in bundle:
+                    pieces.append((doc_ids[i], start, length, zlib.crc32(found[i][start : start + length]), len(found[i]), at))
+                    at += length
+                firsts.append(len(pieces))
             columns = [pa.array(x, pa.int64()) for x in zip(*pieces, strict=True)]
-            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+            lead, sizes = pa.array(firsts[:-1]), pa.array([sum(length for _, _, length in b) for b in bundles], pa.int64())
+            held = pa.StructArray.from_arrays(columns, names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "at"])
+            out = {
+                "first_doc": columns[0].take(lead), "first_start": columns[1].take(lead), "size": sizes,
+                "pieces": pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), held),
+            }
             if order:
-                columns.append(rows.column("ordered").take(pa.array(owners)))
-                names.append("ordered")
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+                out["ordered"] = rows.column("ordered").take(pa.array([b[0][0] for b in bundles]))
+            yield pa.RecordBatch.from_arrays(list(out.values()), names=list(out))
 
     extra = [F.col(order).cast("long").alias("ordered")] if order else []
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *extra).mapInArrow(cut, PIECE + ", ordered long" * bool(order))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *extra).mapInArrow(cut, BUNDLE + ", ordered long" * bool(order))
+
+
+def _single_pieces(packed: DataFrame) -> DataFrame:
+    """A row for each piece, from bundles with ``sequence_id`` and ``offset``."""
+    return packed.select("sequence_id", "offset", F.explode("pieces").alias("piece")).select(
+        *(f"piece.{x}" for x in ("doc_id", "start", "length", "ids_crc32", "doc_tokens")), "sequence_id", (F.col("offset") + F.col("piece.at")).alias("offset"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, sequence: int = 2048, order: str | None = None) -> DataFrame:
@@ -66,19 +107,20 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, sequence: i
     ``end_id`` after them, lies in exactly one piece; the pieces of a sequence
     follow each other without a gap. An empty table gives no rows.
 
-    Only the histogram of piece lengths, whose size doesn't depend on the
+    Short documents are bundled first, and few of them cut, so that whole
+    steps are full. Only the histogram of bundle lengths, whose size doesn't depend on the
     corpus, goes to the driver. It plans patterns of lengths that fill a
     sequence (``plan_patterns``), and the pieces of each length, ranked by
     document, then take the patterns' places for that length in turn.
 
     With ``order``, the name of a whole-number column, sequences follow it:
-    each run of ``RANGE`` pieces in that order is planned and packed by itself.
+    each run of ``RANGE`` bundles in that order is planned and packed by itself.
     """
     if order:
         return _pack_in_order(stored(cut_documents(docs, tokenizer, end_id, sequence, order), "pieces"), sequence)
     # Stored, since ranking reads its input twice and encoding is what costs most.
-    pieces = stored(cut_documents(docs, tokenizer, end_id, sequence), "pieces").withColumn("steps", F.ceil(F.col("length") / STEP))
-    placed = ranked(pieces, "steps", ["doc_id", "start"], "rank")
+    pieces = stored(cut_documents(docs, tokenizer, end_id, sequence), "pieces").withColumn("steps", F.ceil(F.col("size") / STEP))
+    placed = ranked(pieces, "steps", ["first_doc", "first_start"], "rank")
     counts = {int(r.steps): int(r.n) for r in placed.groupBy("steps").agg(F.count("*").alias("n")).collect()}
     places = docs.sparkSession.createDataFrame(
         pattern_places(plan_patterns(counts, -(-sequence // STEP))),
@@ -86,12 +128,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, sequence: i
     )
     taken = F.col("rank") - F.col("low")
     in_order = Window.partitionBy("sequence_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    return (
+    return _single_pieces(
         placed.join(F.broadcast(places), "steps").where("rank >= low and rank < high")
         .withColumn("sequence_id", F.col("sequence") + F.floor(taken / F.col("each")))
         .withColumn("place", F.col("place") + taken % F.col("each"))
-        .withColumn("offset", F.coalesce(F.sum("length").over(in_order), F.lit(0)))
-        .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+        .withColumn("offset", F.coalesce(F.sum("size").over(in_order), F.lit(0)))
     )
 
 
@@ -102,20 +143,20 @@ def _pack_in_order(pieces: DataFrame, sequence: int) -> DataFrame:
             edges = np.flatnonzero(np.diff(table.column("run").to_numpy(), prepend=-1, append=-1)).tolist()
             for low, high in zip(edges[:-1], edges[1:], strict=True):
                 run = table.slice(low, high - low)
-                number, offset = pack_run(run.column("length").to_numpy(), sequence)
+                number, offset = pack_run(run.column("size").to_numpy(), sequence)
                 run = run.append_column("number", pa.array(number, pa.int64())).append_column("offset", pa.array(offset, pa.int64()))
                 yield from run.to_batches()
 
-    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
     in_runs = (
-        ranked(pieces.withColumn("whole", F.lit(0)), "whole", ["ordered", "doc_id", "start"], "rank")
-        .select(*columns, "rank", F.floor(F.col("rank") / RANGE).alias("run"))
+        ranked(pieces.withColumn("whole", F.lit(0)), "whole", ["ordered", "first_doc", "first_start"], "rank")
+        .select("size", "pieces", "rank", F.floor(F.col("rank") / RANGE).alias("run"))
     )
     packed = stored(
-        in_runs.repartition("run").sortWithinPartitions("run", "rank").mapInArrow(pack, PIECE + ", rank long, run long, number long, offset long"), "packed")
+        in_runs.repartition("run").sortWithinPartitions("run", "rank").mapInArrow(
+            pack, f"size long, {BUNDLE[BUNDLE.index('pieces'):]}, rank long, run long, number long, offset long"), "packed")
     before = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     firsts = packed.groupBy("run").agg((F.max("number") + 1).alias("n")).select("run", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
-    return packed.join(firsts, "run").select(*columns, (F.col("first") + F.col("number")).alias("sequence_id"), "offset")
+    return _single_pieces(packed.join(firsts, "run").withColumn("sequence_id", F.col("first") + F.col("number")))
 
 
 def pack_run(lengths: np.ndarray, sequence: int) -> tuple[np.ndarray, np.ndarray]:

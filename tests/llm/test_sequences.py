@@ -72,6 +72,26 @@ def test_packing_places_every_id_once(spark, tokenizer, monkeypatch, order):
     assert packing.pack_documents(documents(spark).where("false"), tokenizer, order=order).count() == 0
 
 
+@pytest.mark.parametrize("sizes", [(5, 19), (10, 59), (50, 199), (100, 900), (1, 1)])
+def test_bundles_hold_every_token_and_round_up_little(sizes):
+    pick = random.Random(4)
+    lengths = [pick.randint(*sizes) for _ in range(3000)] + [512, 5000]
+    bundles, covered = packing.bundle_pieces(lengths, 2048), defaultdict(int)
+    for i, start, length in (piece for b in bundles for piece in b):
+        assert start == covered[i] and 0 < length <= 2048
+        covered[i] += length
+    assert [covered[i] for i in range(len(lengths))] == lengths
+    full = sum(-(-sum(x[2] for x in b) // packing.STEP) * packing.STEP for b in bundles)
+    assert full <= 1.02 * sum(lengths) + packing.STEP
+
+
+@pytest.mark.parametrize("order", [None, "doc_id"])
+def test_short_documents_leave_little_padding(spark, tokenizer, order):
+    docs = spark.createDataFrame([(i, "word " * (4 + i * 7 % 14)) for i in range(20_000)], "doc_id long, text string")
+    packed = packing.pack_documents(docs, tokenizer, order=order).collect()
+    assert sum(r.length for r in packed) >= 0.98 * 2048 * len({r.sequence_id for r in packed})
+
+
 def test_sequences_interleave_sources(spark, tokenizer):
     docs = spark.createDataFrame([(i, "word " * 400, "a" if i < 300 else "b") for i in range(600)], "doc_id long, text string, source string")
     packed = corpus_pipeline.pack_sequences(spark, corpus_pipeline.mix_by_source(spark, docs, ""), "").orderBy("sequence_id", "offset").collect()

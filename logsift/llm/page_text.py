@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -47,10 +47,23 @@ OTHER_TAGS = frozenset("nav aside footer dialog menu".split())
 #: Elements that hold the article, whatever their names say.
 HOLDERS = frozenset("html body main article".split())
 
+#: Words in names and in short texts that hint at notices and adverts, which the texts around them can outweigh.
+HINT_NAMES = frozenset(
+    "ad adsense adslot ads advert consent cookie cookies dfp gdpr gpt newsletter outbrain promo promoted related share sharing sponsor sponsored "
+    "subscribe subscription taboola".split())
+NOTICE = re.compile(
+    r"\b(?:accept (?:all|cookies)|advertisement|all rights reserved|cookie (?:policy|settings)|(?:we|site) uses? cookies|privacy policy|sign up for|"
+    r"sponsored|subscribe (?:now|to)|terms of (?:use|service))\b", re.I)
+#: Longer texts may speak of such things.
+NOTICE_CHARS = 400
+
 #: What a block's features add to the log-odds that it is article text.
-WEIGHTS = {"bias": 0.3, "article": 5.0, "outside": -6.0, "other": -12.0, "links": -4.0, "length": 0.35, "sentence": 0.8, "heading": 0.5}
+WEIGHTS = {
+    "bias": 0.3, "article": 5.0, "outside": -6.0, "other": -12.0, "links": -4.0, "length": 0.35, "sentence": 0.8, "heading": 0.5,
+    "hint": -8.0, "notice": -4.0,
+}
 #: Cost of giving different labels to blocks that follow each other, and to such blocks of the same parent.
-NEIGHBOUR, SIBLING = 0.4, 1.0
+NEIGHBOUR, SIBLING = 0.6, 1.2
 
 
 @dataclass
@@ -61,6 +74,8 @@ class Block:
     article: bool
     other: bool
     heading: bool
+    boxed: bool = False
+    hint: bool = False
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -74,6 +89,8 @@ class _Element:
     other: bool
     apart: bool
     link: bool
+    boxed: bool = False
+    hint: bool = False
 
 
 def _names_article(name: str) -> bool:
@@ -82,11 +99,27 @@ def _names_article(name: str) -> bool:
     return bool(words & {"article", "main"}) and not words & (OTHER_NAMES | REMARK_NAMES)
 
 
+def _hints(name: str) -> bool:
+    """Whether a part of a class name or id hints at an advert or notice: "dfp-slot", but not "has-ads"."""
+    words = re.split(r"[^a-z]+", name)
+    return words[0] not in ("has", "no", "with", "without", "hide") and not HINT_NAMES.isdisjoint(words)
+
+
 def page_blocks(source: str) -> list[Block]:
-    """The blocks of a page in order, with decoded text and single spaces."""
+    """The blocks of a page in order, with decoded text and single spaces.
+
+    The time is in proportion to the page's length, however broken its markup.
+    A tag that never ends takes the rest of the page with it.
+    """
     found: list[Block] = []
     stack = [_Element("", 0, False, False, False, False)]
     number, at, fresh, skip = 0, 0, True, ""
+    opened: Counter[str] = Counter()
+    unended: set[str] = set()
+
+    def close(depth: int) -> None:
+        opened.subtract(e.tag for e in stack[depth:])
+        del stack[depth:]
 
     def add(raw: str) -> None:
         nonlocal fresh
@@ -94,21 +127,25 @@ def page_blocks(source: str) -> list[Block]:
         if not raw or fresh and not raw.strip():
             return
         if fresh:
-            parent = next(e for e in reversed(stack) if e.tag in BLOCKS or not e.tag)
-            holder = stack[stack.index(parent) - 1].number if parent.tag[:1] in ("p", "h", "l") and len(stack) > 1 else parent.number
-            found.append(Block(holder, top.article, top.other or top.apart, parent.tag in ("h1", "h2", "h3", "h4", "h5", "h6")))
+            depth = next(i for i in range(len(stack) - 1, -1, -1) if stack[i].tag in BLOCKS or not i)
+            parent = stack[depth]
+            holder = stack[depth - 1].number if depth and parent.tag[:1] in ("p", "h", "l") else parent.number
+            heading = parent.tag in ("h1", "h2", "h3", "h4", "h5", "h6")
+            found.append(Block(holder, top.article, top.other or top.apart, heading, top.boxed, top.hint))
             fresh = False
         text = html.unescape(raw)
         found[-1].parts.append(text)
         found[-1].linked += len(text) * top.link
 
-    seen = 0
-    while m := _MARKUP.search(source, seen):
+    seen, last = 0, source.rfind(">")
+    while seen <= last and (m := _MARKUP.search(source, seen)):
         seen = m.end()
         closing, tag, rest = (m[1], m[2], m[3]) if m[2] else (m[4], m[5], m[6])
         tag = (tag or "").lower()
         if tag in RAW_END and not closing and not rest.endswith("/"):
-            end = RAW_END[tag].search(source, seen)
+            end = None if tag in unended else RAW_END[tag].search(source, seen)
+            if not end:
+                unended.add(tag)
             if end or not skip:
                 seen = end.end() if end else len(source)
         if skip:
@@ -124,43 +161,51 @@ def page_blocks(source: str) -> list[Block]:
         if tag in BLOCKS:
             fresh = True
         if closing:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if depth:
-                del stack[depth:]
+            if opened[tag] > 0:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
         elif tag in SILENT:
             skip = "" if rest.endswith("/") or tag in RAW_END else tag
         elif tag not in VOID:
             if tag in BLOCKS and stack[-1].tag not in BLOCKS:  # a paragraph ends where the next block begins
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag in BLOCKS), 0)
                 if stack[depth].tag == "p":
-                    del stack[depth:]
+                    close(depth)
             elif tag in BLOCKS and stack[-1].tag == "p":
-                stack.pop()
+                close(len(stack) - 1)
             number += 1
             top = stack[-1]
             names = {re.sub("[-_]+", "-", w).rstrip("-0123456789") for x in _NAMES.findall(rest) for w in "".join(x).lower().split()}
             article = top.article or tag in ("article", "main") or any(map(_names_article, names))
             marks = set() if tag in HOLDERS else names | {tag}
             apart = top.apart or tag in OTHER_TAGS or bool(marks & REMARK_NAMES)
-            # The nearest element counts: an article or main element ends what those around it say.
-            inherited = top.other and tag not in ("article", "main") and "main" not in names
+            # An article or main element in a marked box may be a teaser, or the article itself if the page has no other.
+            holds = tag in ("article", "main") or "main" in names
+            inherited = top.other and not holds
+            boxed = top.boxed or top.other and holds
+            hint = top.hint or tag not in HOLDERS and any(map(_hints, names))
             other = inherited or tag == "form" or bool(marks & OTHER_NAMES - ({"header"} if top.article else set()))
-            stack.append(_Element(tag, number, article, other, apart, top.link or tag == "a"))
+            stack.append(_Element(tag, number, article, other, apart, top.link or tag == "a", boxed, hint))
+            opened[tag] += 1
     if not skip:
-        add(source[at:])
+        add(re.split("<[a-zA-Z/!?]", source[at:], maxsplit=1)[0])
     for block in found:
         block.text = " ".join("".join(block.parts).split())
     return [b for b in found if b.text]
 
 
-def content_odds(block: Block, marked: bool) -> float:
-    """Log-odds that a block is article text; ``marked``: the page says where its article is."""
+def content_odds(block: Block, marked: bool, free: bool) -> float:
+    """Log-odds that a block is article text.
+
+    ``marked``: the page says where its article is; ``free``: in such a place
+    outside menus, sidebars and the like, so that articles in those are others.
+    """
     size = len(block.text)
     return (
         WEIGHTS["bias"] + WEIGHTS["outside"] * (marked and not block.article) + WEIGHTS["article"] * block.article
-        + WEIGHTS["other"] * block.other + WEIGHTS["heading"] * block.heading
+        + WEIGHTS["other"] * (block.other or block.boxed and free) + WEIGHTS["heading"] * block.heading
         + WEIGHTS["links"] * min(1.0, block.linked / size) + WEIGHTS["length"] * math.log1p(size / 20)
-        + WEIGHTS["sentence"] * (block.text[-1] in ".!?")
+        + WEIGHTS["sentence"] * (block.text[-1] in ".!?") + WEIGHTS["hint"] * block.hint
+        + WEIGHTS["notice"] * (size <= NOTICE_CHARS and min(2, len(NOTICE.findall(block.text))))
     )
 
 
@@ -233,7 +278,8 @@ def main_text(source: str) -> str:
             links.append((last[block.parent], i, SIBLING))
         last[block.parent] = i
     marked = any(b.article for b in found)
-    labels = label_blocks([content_odds(b, marked) for b in found], links)
+    free = any(b.article and not (b.other or b.boxed) for b in found)
+    labels = label_blocks([content_odds(b, marked, free) for b in found], links)
     return "\n".join(b.text for b, content in zip(found, labels, strict=True) if content)
 
 

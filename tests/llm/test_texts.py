@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -210,6 +211,33 @@ def test_page_text_goes_by_whole_names(page):
     assert page_text.main_text(page.format(body)) == "A heading\nSome words of the article, long enough to be a sentence."
 
 
+@pytest.mark.parametrize("extra", [
+    "</article><div class=related-posts><article><p>Another story is told here, at some length.</p></article></div><article>",
+    "</article><div class='sidebar'><article><h2>Another story</h2></article></div><article>",
+    "<div class='dfp-slot'>Buy our fine shoes, they last for many years.</div>", "<div class=x71><p>We use cookies. Read our privacy policy.</p></div>"])
+def test_page_text_leaves_out_teasers_adverts_and_notices(extra):
+    page = f"<body><article><p>Some words of the article, long enough to be a sentence.</p>{extra}<p>More words of the article follow here.</p></article>"
+    want = "Some words of the article, long enough to be a sentence.\nMore words of the article follow here."
+    assert page_text.main_text(page) == want
+    if "</article>" not in extra:
+        assert page_text.main_text(page.replace("article>", "div>")) == want
+
+
+def test_blocks_around_a_doubtful_one_decide():
+    text = "<p>Some words of a long story, in a sentence that goes on for a while.</p>" * 2
+    linked = "<p><a href=/x>See the town.</a></p>"
+    assert "See the town." in page_text.main_text(f"<div>{text}{linked}{text}</div>").split("\n")
+    assert page_text.main_text(f"<div>{linked}</div>") == ""
+
+
+@pytest.mark.parametrize("page", [
+    "<a " * 350_000, "<svg>" + "<script>" * 120_000, "<div>" * 100_000 + "</span>" * 70_000, "<div>x" * 170_000, "<!" * 500_000, "<a '\"" * 200_000 + ">"])
+def test_broken_pages_take_linear_time(page):
+    began = time.process_time()
+    page_text.main_text(page)
+    assert time.process_time() - began < 10
+
+
 def test_label_blocks_is_the_cheapest_labelling():
     pick = random.Random(2)
     for _ in range(60):

@@ -21,10 +21,13 @@ _NUMBERS = re.compile(r"[+0-9][0-9 ().+-]*[0-9]")
 _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+#: Tokens with letters that may identify somebody: codes with digits, and addresses written so that programs miss them.
+_CODE = re.compile(r"(?<![\w.@/-])(?=[A-Za-z-]*[0-9])(?=[0-9-]*[A-Za-z])[A-Za-z0-9]+(?:-[A-Za-z0-9]+)*(?![\w@/])")
+_SPELT = re.compile(r"(?<![\w.+-])[\w.+-]{1,64} ?[(\[{]at[)\]}] ?[\w-]+(?:(?:\.| ?[(\[{]dot[)\]}] ?)[\w-]+)+", re.I)
 #: The two words before an identifier, or one at the start of a line.
 _CUE = re.compile(r"(?:\S{1,40}[ \t]+)?\S{1,40}[ \t]*$")
 
-MENTION = "doc_id long, kind string, start int, end int, value string, cue string, slots long"
+MENTION = "doc_id long, text_hash long, kind string, start int, end int, value string, cue string, slots long"
 
 
 def luhn(digits: str) -> bool:
@@ -59,15 +62,28 @@ def fixed_formats(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def open_numbers(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[None, int, int]]:
-    """Other numbers of 6 to 20 digits that stand alone: identifiers if their context says so."""
-    found = []
+def open_identifiers(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[None, int, int]]:
+    """What else may identify somebody, if its context says so, leftmost first and without overlaps.
+
+    These are numbers of four digits or more that stand alone, codes of
+    letters and digits, and spelt-out addresses like "name (at) example.org".
+    """
+    found = [m.span() for m in _SPELT.finditer(text)] if "at)" in text or "at]" in text or "at}" in text else []
     for m in _NUMBERS.finditer(text):
         start, end = m.span()
-        alone = not text[start - 1 : start].isalnum() and not text[end : end + 1].isalnum()
-        if alone and 6 <= sum(c.isdigit() for c in m.group()) <= 20 and all(end <= s or e <= start for _, s, e in taken):
-            found.append((None, start, end))
-    return found
+        alone = not text[max(0, start - 1) : start].isalnum() and not text[end : end + 1].isalnum()
+        if alone and text[start - 1 : start] != "-" and sum(c.isdigit() for c in m.group()) >= 4:
+            found.append((start, end))
+    found += [m.span() for m in _CODE.finditer(text) if m.end() - m.start() >= 5]
+    free, last, fixed = [], 0, sorted((s, e) for _, s, e in taken)
+    at = 0
+    for start, end in sorted(found, key=lambda x: (x[0], -x[1])):
+        while at < len(fixed) and fixed[at][1] <= start:
+            at += 1
+        if start >= last and not (at < len(fixed) and fixed[at][0] < end):
+            free.append((None, start, end))
+            last = end
+    return free
 
 
 def mentions(docs: DataFrame) -> DataFrame:
@@ -80,47 +96,68 @@ def mentions(docs: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _ in blocks(batches, "text"):
             out: list[tuple] = []
-            for doc_id, text in zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist(), strict=True):
+            for doc_id, text_hash, text in zip(*(rows.column(x).to_pylist() for x in ("doc_id", "text_hash", "text")), strict=True):
                 if not text:
                     continue
                 found, seen = fixed_formats(text), set()
-                for kind, start, end in [*found, *open_numbers(text, found)]:
+                for kind, start, end in [*found, *open_identifiers(text, found)]:
                     before = _CUE.search(text[max(0, start - 90) : start])
                     cue = before.group() if before else ""
                     slots = text.count(cue) if cue and cue not in seen else 0
                     seen.add(cue)
-                    out.append((doc_id, kind, start, end, text[start:end], " ".join(cue.lower().split()), slots))
-            columns = list(zip(*out, strict=True)) or [()] * 7
-            types = (pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.string(), pa.string(), pa.int64())
+                    out.append((doc_id, text_hash, kind, start, end, text[start:end], " ".join(cue.lower().split()), slots))
+            columns = list(zip(*out, strict=True)) or [()] * 8
+            types = (pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.string(), pa.string(), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["doc_id", "kind", "start", "end", "value", "cue", "slots"])
+                [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["doc_id", "text_hash", "kind", "start", "end", "value", "cue", "slots"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(find, MENTION)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(find, MENTION)
 
 
-def trusted_cues(found: DataFrame, rounds: int = 3, least_seeds: int = 3, least_trust: float = 0.8) -> DataFrame:
-    """``cue, cue_kind``: contexts in which a number is personal data.
+def trusted_cues(found: DataFrame, rounds: int = 4, least_seeds: int = 3, least_trust: float = 0.8) -> DataFrame:
+    """``cue, cue_kind``: contexts in which an identifier is personal data.
 
     Cues and the values they introduce form a graph. Values in a fixed format
-    are certain; from them, trust spreads to cues, as the share of a cue's
-    places that hold trusted values, and from cues to their other values, for
-    some rounds. A cue needs ``least_seeds`` different certain values.
+    are the first seeds. In each round, a cue is trusted if seeds hold at least
+    ``least_trust`` of its places, with ``least_seeds`` different ones; the
+    other values behind a trusted cue are then seeds of its kind for the next
+    round, and so teach cues behind which no fixed format ever stood.
     """
     edges = stored(
         found.where("cue <> ''").groupBy("cue", "value").agg(F.max("kind").alias("kind"), F.count("*").alias("n"), F.sum("slots").alias("slots")),
         "cues",
     )
-    certain = F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0)
-    trusted = edges.withColumn("trust", certain)
+    seeds = edges.withColumn("seed", F.col("kind"))
     for step in range(rounds):
-        cues = trusted.groupBy("cue").agg(
-            (F.sum(F.col("trust") * F.col("n")) / F.greatest(F.sum("n"), F.sum("slots"))).alias("cue_trust"),
-            F.count("kind").alias("seeds"), F.mode("kind").alias("cue_kind"),
-        ).where(F.col("seeds") >= least_seeds)
+        held = F.sum(F.when(F.col("seed").isNotNull(), F.col("n")).otherwise(0)) / F.greatest(F.sum("n"), F.sum("slots"))
+        cues = (
+            seeds.groupBy("cue").agg(held.alias("trust"), F.count("seed").alias("seeds"), *(F.count_if(F.col("seed") == k).alias(k) for k in KINDS))
+            .where((F.col("seeds") >= least_seeds) & (F.col("trust") >= least_trust))
+            .select("cue", "trust", F.greatest(*(F.struct(F.col(k).alias("times"), F.lit(k).alias("kind")) for k in KINDS))["kind"].alias("cue_kind"))
+        )
         if step + 1 < rounds:
-            values = edges.join(cues, "cue").groupBy("value").agg(F.max("cue_trust").alias("value_trust"))
-            trusted = edges.join(values, "value", "left").withColumn("trust", F.greatest(certain, F.coalesce("value_trust", F.lit(0.0))))
-    return cues.where(F.col("cue_trust") >= least_trust).select("cue", "cue_kind")
+            cues = stored(cues, "trusted-cues")
+            learned = (
+                edges.where("kind is null").join(cues, "cue").groupBy(F.col("value").alias("known"))
+                .agg(F.max(F.struct("trust", "cue_kind"))["cue_kind"].alias("learned"))
+            )
+            seeds = edges.join(learned, F.col("value") == F.col("known"), "left").withColumn("seed", F.coalesce("kind", "learned"))
+    return cues.select("cue", "cue_kind")
+
+
+def _spans(docs: DataFrame) -> DataFrame:
+    """``found_id, found_hash, spans`` for each different text with personal data."""
+    found = stored(mentions(docs), "mentions")
+    known = found.where("kind is not null").withColumn("fixed", F.lit(True))
+    discovered = (
+        found.where("kind is null").join(trusted_cues(found), "cue").withColumn("kind", F.col("cue_kind")).withColumn("fixed", F.lit(False))
+    )
+    place = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int").alias("place")
+    columns = ["doc_id", "text_hash", "kind", "start", "end", "fixed"]
+    return (
+        known.select(columns).union(discovered.select(columns)).distinct().groupBy(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"))
+        .agg(F.sort_array(F.collect_list(F.struct(place, "start", "end", "kind", "fixed"))).alias("spans"))
+    )
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -132,20 +169,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     and whether the format alone tells. Spans of different kinds may overlap.
     The array is sorted, and empty for a null text or one without such data.
     """
-    found = stored(mentions(docs), "mentions")
-    known = found.where("kind is not null").withColumn("fixed", F.lit(True))
-    discovered = (
-        found.where("kind is null").join(trusted_cues(found), "cue").withColumn("kind", F.col("cue_kind")).withColumn("fixed", F.lit(False))
-    )
-    place = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int").alias("place")
-    columns = ["doc_id", "kind", "start", "end", "fixed"]
-    spans = (
-        known.select(columns).union(discovered.select(columns)).distinct().groupBy(F.col("doc_id").alias("found_id"))
-        .agg(F.sort_array(F.collect_list(F.struct(place, "start", "end", "kind", "fixed"))).alias("spans"))
-    )
     none = F.from_json(F.lit("[]"), "array<struct<place:int,start:int,end:int,kind:string,fixed:boolean>>")
     return (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id")).join(spans, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+        .join(_spans(docs), F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash")), "left")
         .select("doc_id", F.coalesce("spans", none).alias("spans"))
     )
 
@@ -160,14 +187,12 @@ def redact(docs: DataFrame) -> DataFrame:
 
     Overlapping spans are replaced together, by the kind of the first. A
     column ``n_chars`` is set to the new length. Other columns, and texts
-    without personal data, stay as they are.
+    without personal data, stay as they are. Rows may share a ``doc_id``.
     """
     name = max(docs.columns, key=len) + "_spans"  # longer than any column, so a new one
-    spans = (
-        find_personal_data(docs).where("size(spans) > 0").dropDuplicates(["doc_id"])
-        .select(F.col("doc_id").alias(f"{name}_id"), F.col("spans").alias(name))
-    )
-    joined = docs.join(spans, docs["doc_id"].eqNullSafe(F.col(f"{name}_id")), "left").drop(f"{name}_id")
+    spans = _spans(docs).select(F.col("found_id").alias(f"{name}_id"), F.col("found_hash").alias(f"{name}_hash"), F.col("spans").alias(name))
+    same = docs["doc_id"].eqNullSafe(F.col(f"{name}_id")) & (F.xxhash64(docs["text"]) == F.col(f"{name}_hash"))
+    joined = docs.join(spans, same, "left").drop(f"{name}_id", f"{name}_hash")
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _ in blocks(batches, "text"):

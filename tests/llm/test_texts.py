@@ -179,6 +179,26 @@ def test_contexts_find_more_personal_data(spark):
     assert redacted[21] == texts[21] and redacted[22] is None
 
 
+def test_discovered_values_teach_further_contexts(spark):
+    # Made-up identifiers: codes first stand where phone numbers do, then behind a second and third cue of their own.
+    codes = [f"KX-{4000 + 7 * i}" for i in range(30)]
+    texts = [f"Hi. Contact number: +1 (222) 333-44{i:02d} thanks" for i in range(60)] + [f"Hi. Contact number: {c} thanks" for c in codes[:12]]
+    texts += [f"staff badge {c} here" for c in codes[:14]] + [f"our colleague {c} here" for c in codes[4:16]] + ["about KX-9999 rows", "staff badge (none)"]
+    texts += [f"mail me {x}" for x in ["a.b@example.org", "c@example.org", "d@example.org", "e@example.org", "f (at) example.org"]]
+    found = {r.doc_id: [(s.kind, texts[r.doc_id][s.start : s.end]) for s in r.spans] for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        for code in codes[:16]:
+            if code in text:
+                assert found[i] == [("phone", code)], text
+    assert found[texts.index("about KX-9999 rows")] == [] and found[len(texts) - 1] == [("email", "f (at) example.org")]
+
+
+def test_each_text_of_a_repeated_id_is_redacted_by_itself(spark):
+    rows = [(1, "write to a@example.org"), (1, "nothing in this text at all"), (1, None), (None, "b@example.org"), (1, "write to a@example.org")]
+    redacted = personal_data.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(str(r.text) for r in redacted) == ["<EMAIL>", "None", "nothing in this text at all", "write to <EMAIL>", "write to <EMAIL>"]
+
+
 def test_page_text_keeps_the_article(spark):
     page = (
         "<html><head><title>T</title><style>p{{}}</style></head><body><header>Site</header><nav><a href=/>Home</a></nav>"

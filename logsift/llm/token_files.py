@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from logsift.llm.textscan import blocks
 from logsift.llm.tokenizer import encoder, read_tokenizer
 
+SCHEMA = "doc_id long, block int, block_start long, n_ids int, ids array<int>"
+
 #: Integers of a stripe are run-length encoded; readers skip stripes and runs
 #: of rows by their value ranges and by the Bloom filters on ``doc_id``.
 ORC_OPTIONS = {
@@ -32,8 +34,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored, and a
     null text is empty. ``tokenizer`` is the path of a byte-level BPE file.
     Rows lie in ascending ``doc_id`` order over all files, which hold
-    ``doc_id, block, block_start, ids``: the file's number in that order and
-    the ids before the document in its file. An empty table gives files
+    ``doc_id, block, block_start, n_ids, ids``: the file's number in that
+    order, the ids before the document in its file, and those of the document. An empty table gives files
     without rows; ``path`` must not exist.
     """
     content = read_tokenizer(tokenizer)
@@ -52,16 +54,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
                     rows.column("doc_id"),
                     pa.array(np.full(len(found), block, np.int32)),
                     pa.array(start + offsets[:-1].astype(np.int64)),
+                    pa.array(np.diff(offsets).astype(np.int32)),
                     pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids)),
                 ],
-                names=["doc_id", "block", "block_start", "ids"],
+                names=["doc_id", "block", "block_start", "n_ids", "ids"],
             )
             start += int(ends[-1])
 
     (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
         .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-        .mapInArrow(encode, "doc_id long, block int, block_start long, ids array<int>")
+        .mapInArrow(encode, SCHEMA)
         .write.options(**ORC_OPTIONS).orc(path)
     )
 
@@ -69,13 +72,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, ids`` from the files; ``start`` counts the ids of all documents before.
 
-    The number of ids in each file is summed first. There are as many sums as
-    files.
+    The number of ids in each file is summed first, without reading the ids.
+    There are as many sums as files. A filter on ``doc_id`` reaches the scan of
+    the ids, which then skips stripes and runs of rows.
     """
-    files = spark.read.schema("doc_id long, block int, block_start long, ids array<int>").orc(path)
+    files = spark.read.schema(SCHEMA).orc(path)
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        files.groupBy("block").agg(F.max(F.col("block_start") + F.size("ids")).alias("n"))
+        files.groupBy("block").agg(F.max(F.col("block_start") + F.col("n_ids")).alias("n"))
         .select("block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     )
     return files.join(F.broadcast(starts), "block").select("doc_id", (F.col("before") + F.col("block_start")).alias("start"), "ids")

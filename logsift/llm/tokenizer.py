@@ -79,14 +79,15 @@ class Encoder:
 
     def _learn(self, new: set[str]) -> None:
         """Encode words, but for those that end with white space, or begin with any but a line end."""
+        plain = {w for w in new if w.isalpha() and w.isascii()}
         simple, others = [], []
-        for word in new:
+        for word in new - plain:
             if match := _SIMPLE_WORD.fullmatch(word):
                 simple.append((word, *match.groups()))
             elif word and not word[-1].isspace() and (word[0] == "\n" or not word[0].isspace()):
                 others.append(word)
         self._words.update(zip(others, self._encode([w if w[0] == "\n" else " " + w for w in others]), strict=True))
-        inner = list({letters for _, line_end, letters, _ in simple if not line_end and letters not in self._words})
+        inner = list(plain.union(letters for _, line_end, letters, _ in simple if not line_end and letters not in self._words))
         self._words.update(zip(inner, self._encode_letters([" " + x for x in inner]), strict=True))
         first = list({letters for _, line_end, letters, _ in simple if line_end})
         firsts = dict(zip(first, self._encode_letters(first), strict=True))

@@ -51,6 +51,17 @@ def test_token_files_round_trip(spark, tokenizer, tmp_path):
     want = token_ids(tokenizer, 2)
     assert [r.ids for r in rows] == want
     assert [r.start for r in rows] == [sum(map(len, want[:i])) for i in range(len(want))]
+    digests = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in token_files.token_digests(token_files.read_token_files(spark, str(tmp_path / "ids"))).collect()}
+    assert digests == {r.doc_id: (r.start, len(r.ids), zlib.crc32(np.array(r.ids, "<u4").tobytes())) for r in rows}
+    one = token_files.read_token_files(spark, str(tmp_path / "ids")).where("doc_id = 12")
+    assert [(r.doc_id, r.start, r.ids) for r in one.collect()] == [tuple(rows[4])]
+    scans = [x for x in one._jdf.queryExecution().toString().split("== Physical Plan ==")[1].splitlines() if "FileScan orc" in x]
+    assert scans and all("ids:array" not in x or "EqualTo(doc_id,12)" in x for x in scans)
+
+
+def test_empty_token_files(spark, tokenizer, tmp_path):
+    token_files.write_token_files(documents(spark).where("false"), str(tmp_path / "ids"), tokenizer, end_id=2)
+    assert token_files.read_token_files(spark, str(tmp_path / "ids")).count() == 0
 
 
 @pytest.mark.parametrize("order", [None, "rank"])
@@ -135,6 +146,14 @@ def test_mix_holds_weights_until_a_source_ends(spark):
     assert mixing.mix_sources(empty, mixing.tempered_weights(empty)).count() == 0
 
 
+def test_stages_keep_repeated_rows_and_rows_without_an_id(spark):
+    rows = [(1, "a b c d e f", "x", 7), (1, "a b c d e f", "x", 7), (None, "a b c d e f", None, 7), (2, "a b c d e f", "x", 7), (3, None, "y", 7), (4, "", "y", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_slot long")
+    mixed = corpus_pipeline.mix_by_source(spark, docs, "").collect()
+    assert sorted(map(str, [r.doc_id for r in mixed])) == ["1", "1", "2", "3", "4", "None"] and all(r.mix_slot is not None for r in mixed)
+    assert sorted(str(r.doc_id) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == ["1", "1", "3", "4", "None"]
+
+
 def test_small_sources_cost_the_others_no_documents(spark):
     sources = ["a"] * 300 + ["b"] * 101 + [None] * 3 + ["c"]
     docs = spark.createDataFrame([(i, f"text {i}", s) for i, s in enumerate(sources)], "doc_id long, text string, source string")

@@ -7,6 +7,7 @@ import random
 import re
 import time
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from logsift.llm import page_text, personal_data, quality_model, quality_rules, repeats
 from logsift.llm.repeats import remove_repeats
 from logsift.llm.similar_texts import similar_documents
+from logsift.session import shared_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Columns that operators use inside, as extra columns of the input.
@@ -57,6 +59,16 @@ def test_similar_documents_match_all_pairs(spark, width, percent):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_similar_documents_store_less_than_the_texts(spark):
+    pick = random.Random(3)
+    texts = [" ".join(str(pick.randrange(10**6)) for _ in range(400)) for _ in range(1000)]
+    folder = Path(shared_dir(spark))
+    before = set(folder.rglob("*.parquet"))
+    assert similar_documents(documents(spark, [*texts, texts[0]])).where("component_id <> doc_id").count() == 1
+    stored = [f.stat().st_size for f in folder.rglob("*.parquet") if f.is_file() and f not in before]
+    assert sum(stored) < sum(map(len, texts)) / 4
+
+
 def without_repeats(texts, keep_first):
     """Bytes removed and digest of the rest, by looking at every window of 200 bytes."""
     raw, seen = [(t or "").encode() for t in texts], {}

@@ -52,7 +52,8 @@ def nearest_texts(texts: DataFrame, others: DataFrame) -> DataFrame:
     then the smallest.  Returns ``request, suggestion, distance``, without
     those that have none.
     """
-    pairs = _keys(texts.select("request"), "request", MOVES).join(
+    # Spark takes keys for no larger than the texts they come from, and would send all of them to every task.
+    pairs = _keys(texts.select("request"), "request", MOVES).hint("merge").join(
         _keys(others.select("suggestion", "served"), "suggestion", [(0, i, j, 0, 0) for i, j in PAIRS]), "key")
     distance = F.levenshtein("request", "suggestion", MOST_EDITS)
     near = pairs.select("request", "suggestion", "served", distance.alias("distance")).where(F.col("distance") > 0)

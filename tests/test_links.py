@@ -50,6 +50,14 @@ def test_near_texts(spark):
     assert {r.request: (r.suggestion, r.distance) for r in found.collect()} == plain_suggestions(texts, served)
 
 
+def test_keys_are_not_sent_to_every_task(spark):
+    texts = spark.createDataFrame([("a/news.htm",), ("b",)], "request string")
+    others = spark.createDataFrame([("a/news.html", 3)], "suggestion string, served bigint")
+    found = links.nearest_texts(texts, others)
+    assert [tuple(r) for r in found.collect()] == [("a/news.htm", "a/news.html", 1)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_staged_lines(spark, data_dir):
     served, missing, last = Counter(), defaultdict(list), {}
     for r in clf_reports.clf_records(spark, data_dir).select("request", "date_time", "response_code").collect():

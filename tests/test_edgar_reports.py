@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import math
 import re
+import zipfile
 from collections import Counter, defaultdict
 
 import pytest
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions.edgar import RECORD_FIELDS, edgar_reject_reason
 from logsift.plans import batch, edgar_reports as E
+from logsift.sources.tables import SCHEMAS
 from tests import brute
 
 
@@ -289,6 +292,24 @@ def test_daily_ingest_and_rerun_guard(spark, data_dir, py, tmp_path):
         batch.edgar_daily_ingest(spark, data_dir, "2024-04-01", out_dir=out)
 
 
+def test_range_ingest_parses_in_many_tasks(spark, tmp_path):
+    # Made-up logs, all in one part of the input.
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        archive.writestr("log.csv", "no record\n" * 50)
+    lines = [(f"s/log202401{day:02}.csv", n, "no record") for day in range(1, 17) for n in range(50)]
+    zipped = [(f"s/2024/Qtr1/log202402{day:02}.zip", None, 1, content.getvalue()) for day in range(1, 17)]
+    for name, rows in (("edgar_lines", lines), ("edgar_archives", zipped)):
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert batch.edgar_ingest_range(spark, str(tmp_path), out_dir=f"{tmp_path}/out").count() == 0
+    task = F.regexp_extract("_metadata.file_name", "part-([0-9]+)", 1).alias("task")
+    stored = spark.read.parquet(f"{tmp_path}/out/lines").groupBy("source", task).count().collect()
+    for source in ("csv", "zip"):
+        counts = [r["count"] for r in stored if r.source == source]
+        assert sum(counts) == 800
+        assert max(counts) <= 400
+
+
 def test_range_ingest_resumes_without_duplicates(spark, data_dir, py, tmp_path):
     _, records = py(data_dir)
     out = str(tmp_path / "range")

@@ -183,3 +183,10 @@ def test_neighbours_of_grouped_vectors(spark):
     assert set(got) == set(range(0, 1500, 50)) and found >= 0.9 * 5 * 30
     assert got[100] == {i: 100 + i for i in range(1, 6)}
     assert neighbours.nearest_neighbours(table.where("false"), table).count() == 0
+
+
+def test_joins_of_found_vectors_begin_after_the_search(spark):
+    table = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(60)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id = 0"))
+    assert [r.vec_id for r in found.orderBy("rank").collect()] == [1, 2, 3, 4, 5]
+    assert "MapInArrow" not in found._jdf.queryExecution().executedPlan().toString()

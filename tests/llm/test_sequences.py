@@ -12,7 +12,7 @@ import pytest
 
 import corpus_pipeline
 from logsift.llm import mixing, neighbours, packing, token_files
-from logsift.llm.tokenizer import encoder, read_tokenizer
+from logsift.llm.tokenizer import Encoder, encoder, read_tokenizer
 
 TEXTS = ["Some words here", None, "", "a  b \n c\td ", " é　x", "word " * 3000, "same", "same", "x <|endoftext|> y"]
 
@@ -45,6 +45,28 @@ def test_word_wise_ids_are_those_of_whole_texts(tokenizer):
     assert [x.tolist() for x in encoder(read_tokenizer(tokenizer)).ids(texts)] == [x.ids for x in whole]
 
 
+def test_ids_beside_unusual_white_space(tokenizer, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr("logsift.llm.tokenizer.REMEMBERED_BYTES", 20_000)  # so that pieces are forgotten on the way
+    pick = random.Random(6)
+    parts = ["a", "é", "5", ",", "'re", "…", "Ж", " ", "  ", "\n", "\t ", "\x0b", "\x1c", "\0", "\x85", "\xa0", "\u2003", "\u200b", "\u3000", "\u0301", "<|endoftext|>"]
+    texts = ["".join(pick.choices(parts[: pick.choice([14, 21])], k=pick.randint(0, 12))) for _ in range(5000)]  # made up for this test
+    whole = Tokenizer.from_file(tokenizer).encode_batch(texts, add_special_tokens=False)
+    encode = Encoder(read_tokenizer(tokenizer))
+    assert [x.tolist() for i in range(0, 5000, 500) for x in encode.ids(texts[i : i + 500])] == [x.ids for x in whole]
+
+
+def test_known_words_are_not_encoded_again(tokenizer, monkeypatch):
+    encode, asked = Encoder(read_tokenizer(tokenizer)), []
+    first = encode.ids(["Known words,  in  two texts.\n\n", "Words in two texts"])
+    once = encode._encode
+    monkeypatch.setattr(encode, "_encode", lambda pieces: asked.extend(pieces) or once(pieces))
+    again = encode.ids(["Words in two texts", "Known words,  in  two texts.\n\n", "Known texts, two new"])
+    assert [x.tolist() for x in again[:2]] == [x.tolist() for x in first[::-1]]
+    assert asked == [" new"]
+
+
 def test_token_files_round_trip(spark, tokenizer, tmp_path):
     token_files.write_token_files(documents(spark), str(tmp_path / "ids"), tokenizer, end_id=2)
     rows = sorted(token_files.read_token_files(spark, str(tmp_path / "ids")).collect(), key=lambda r: r.doc_id)

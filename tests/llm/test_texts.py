@@ -111,6 +111,17 @@ def test_copies_of_a_passage_never_meet_in_one_group(spark, monkeypatch, keep_fi
     assert {r.doc_id: (r.n_removed, r.sha) for r in got} == without_repeats(texts, keep_first)
 
 
+def test_texts_that_share_only_short_phrases_are_not_sorted(spark, monkeypatch):
+    def no_ranks(data, length):
+        raise AssertionError("no window repeats")
+
+    monkeypatch.setattr(repeats, "suffix_ranks", no_ranks)
+    pick = random.Random(4)
+    phrase = "".join(pick.choices("abcdefgh", k=150))
+    texts = ["".join(pick.choices("ijklmnop", k=300)) + phrase + "".join(pick.choices("ijklmnop", k=300)) for _ in range(40)]
+    assert {r.n_removed for r in remove_repeats(documents(spark, texts), 200, keep_first=False).collect()} == {0}
+
+
 def test_quality_rules_count_as_plain_code(spark):
     texts = [*varied_texts(), "a # b\n a # b\n\n\nc", "é ü ñ " * 9, "|".join("abcdefg") * 4]
     got = quality_rules.judge_quality(documents(spark, texts)).collect()

@@ -122,6 +122,15 @@ def test_texts_that_share_only_short_phrases_are_not_sorted(spark, monkeypatch):
     assert {r.n_removed for r in remove_repeats(documents(spark, texts), 200, keep_first=False).collect()} == {0}
 
 
+def test_removed_runs_end_with_their_text(spark):
+    pick = random.Random(5)
+    a, b = ("".join(pick.choices("abcdefgh", k=250)) for _ in range(2))
+    texts = [a, a, None, "", f"{a}-{b}", b, "short"]
+    got = remove_repeats(documents(spark, texts), 200, keep_first=False).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == {
+        0: (250, 250, 1, b""), 1: (250, 250, 1, b""), 2: (0, 0, 0, b""), 3: (0, 0, 0, b""), 4: (501, 500, 2, b"-"), 5: (250, 250, 1, b""), 6: (5, 0, 0, b"short")}
+
+
 def test_quality_rules_count_as_plain_code(spark):
     texts = [*varied_texts(), "a # b\n a # b\n\n\nc", "é ü ñ " * 9, "|".join("abcdefg") * 4]
     got = quality_rules.judge_quality(documents(spark, texts)).collect()

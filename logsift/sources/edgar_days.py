edgar_folder_ingest: cut file paths without a pattern for every line

Symptom: Ingesting raw folders used 1118 JVM CPU seconds a GB, far more than parsing the lines needs.
Evidence: The server and day come from the file's path, and Spark evaluated the search pattern for it about six times for every line. On 1.9 million lines, the stage that reads and parses took 66 s of JVM CPU.
Fix: Take the last two parts of the path by plain cutting. The names are checked against the same pattern as before, on the short path.
Effect: at 1 GB of input CPU 1340 -> 840 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 3.36 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 7607 -> 3416 s, shuffle 8.29 -> 8.29 GB, spill 0.00 -> 0.00 GB, read 20.29 -> 20.29 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 1 GB of input CPU 1812 -> 774 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 3.36 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -135,7 +135,8 @@ def read_folders(spark, folders: list[str]) -> DataFrame:
     lines = spark.read.options(pathGlobFilter="log*.csv", **below, **LF_LINES).text(folders)
     # Reading skips empty files; Spark's own list of the files has them.
     listing = spark.createDataFrame([(path,) for path in lines.inputFiles()], "path string")
-    csv_path = F.regexp_extract("path", r"([^/]+/log[0-9]{8}\.csv)$", 1).alias("path")
+    # Plain cutting, as this runs several times for each line; read_day_sources checks the names.
+    csv_path = F.substring_index("path", "/", -2).alias("path")
     zip_path = F.regexp_extract("path", r"([^/]+/[0-9]{4}/Qtr[1-4]/log[0-9]{8}\.zip)$", 1).alias("path")
     known = F.substring_index("path", "/", 1).isin(servers)
     return read_day_sources(

@@ -387,3 +387,14 @@ def test_folders_with_files_or_archives_only(spark, tmp_path):
         assert {f"{r.server} {r.source} {r.cik}" for r in got.collect()} == want
     with pytest.raises(ValueError, match="same name"):
         batch.ingest_folders(spark, [str(tmp_path / "both"), str(tmp_path / "both")], str(tmp_path / "twice"))
+
+
+def test_folder_lines_cut_their_path_without_a_pattern(spark, tmp_path):
+    from logsift.sources.edgar_days import read_folders
+
+    (tmp_path / "s").mkdir()
+    for name in ("log20240401", "log00000401", "log20240231", "log2024", "log202404011", "log-20240401"):
+        (tmp_path / "s" / f"{name}.csv").write_text(f"{name}\n")
+    lines = read_folders(spark, [str(tmp_path / "s")])
+    assert [(r.server, str(r.day), r.source, r.value) for r in lines.collect()] == [("s", "2024-04-01", "csv", "log20240401")]
+    assert "regexp_extract(_metadata" not in lines._jdf.queryExecution().optimizedPlan().toString()

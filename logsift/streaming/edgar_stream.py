edgar_stream_robot_alerts: hand over one column for each address's lines

Symptom: Watching the feed for robots used 5796 Python CPU seconds a GB.
Evidence: A profile of the workers shows most of the time in turning columns into pandas for each address and day. The feed has 37,839 of these for 201,634 lines, so five columns each cost far more than counting the lines.
Fix: Pass number, arrival and text of a line as one struct, so three columns are turned into pandas instead of five. The state and its keys stay as they were.
Effect: at 1 GB of input CPU 1040 -> 789 s, shuffle 0.16 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 4622 -> 3508 s, shuffle 0.96 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1041 -> 802 s, shuffle 0.16 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -9,6 +9,7 @@ works for interactive use (``read_socket_lines``) but cannot be replayed.
 from __future__ import annotations
 
 import logging
+import math
 import uuid
 from collections.abc import Iterator
 
@@ -376,15 +377,18 @@ def robot_alerts(parsed: DataFrame, requests: int = ROBOT_REQUESTS) -> DataFrame
     """
     first = requests + 1
     arrived = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("received_at"))
-    lines = parsed.where("ok").select("ip", "date", "seq", arrived.alias("micros"), "raw")
+    # Most addresses have few lines, so the columns handed over for each cost more than the lines in them.
+    lines = parsed.where("ok").select("ip", "date", F.struct("seq", arrived.alias("micros"), "raw").alias("line"))
 
     def count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         texts, *arrivals = state.get if state.exists else ([], [], [])
         known = dict(zip(texts, zip(*arrivals, strict=True), strict=True))
         before = sorted(known.values())[first - 1:]
         for batch in batches:
-            for seq, micros, raw in zip(batch["seq"].tolist(), batch["micros"].tolist(), batch["raw"], strict=True):
-                known[raw] = min(known.get(raw, (seq, micros)), (seq, micros))
+            for line in batch["line"]:
+                # A missing number must stay comparable.
+                arrival = tuple(math.nan if line[c] is None else line[c] for c in ("seq", "micros"))
+                known[line["raw"]] = min(known.get(line["raw"], arrival), arrival)
             known = dict(sorted(known.items(), key=lambda line: line[1])[:first])
         state.update((list(known), [seq for seq, _ in known.values()], [micros for _, micros in known.values()]))
         last = sorted(known.values())[first - 1:]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -137,6 +138,20 @@ def test_robot_alerts(spark, data_dir, feed_rows):
     assert got == plain_alerts(feed_rows, 50)
 
 
+def test_robot_alerts_take_few_columns_and_missing_numbers(spark, tmp_path):
+    # Made-up EDGAR lines for the test, some with equal numbers or without a time of arrival.
+    line = "1.2.3.abc,2024-04-01,10:00:00,500.0,{},0001-24-1,a.htm,200.0,10.0,0.0,0.0,0.0,1.0,0.0,"
+    at = dt.datetime(2024, 4, 1, 10)
+    rows = [(1, at, line.format(1)), (1, None, line.format(1)), (2, None, line.format(2)), (2, at, line.format(3)), (4, at, line.format(4))]
+    spark.createDataFrame(rows, es.FEED_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "feed"))
+    stream = es.robot_alerts(es.parse_feed(es.read_feed_stream(spark, str(tmp_path / "feed"))), requests=3)
+    counted = stream._jdf.queryExecution().analyzed().child()
+    assert {counted.child().output().apply(i).name() for i in range(counted.child().output().size())} == {"ip", "date", "line"}
+    es.run_to_updates(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    got = es.read_latest(spark, str(tmp_path / "out"), stream.schema, ["ip", "date"]).collect()
+    assert [tuple(r) for r in got] == [("1.2.3.abc", dt.date(2024, 4, 1), 4, at)]
+
+
 def test_robot_alerts_survive_restart_and_disorder(spark, feed_rows, tmp_path):
     # Later lines come first, and the first lines are sent again at the end.
     last = feed_rows[-1]["seq"]
